@@ -95,13 +95,10 @@ def calendar_trailing_nsf(features: DataFrame, payments: DataFrame, cfg: RiskCon
     nsf = (
         payments.where(F.col("is_nsf_return") & F.col("account_id").isNotNull() & F.col("payment_month").isNotNull())
         .groupBy("account_id", "payment_month")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("nsf_count"))
     )
-    spread = (
-        nsf.select("account_id", "n", "payment_month", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("k"))
-        .select("account_id", "n", F.add_months("payment_month", F.col("k")).alias("__month"))
-        .groupBy("account_id", "__month")
-        .agg(F.sum("n").cast("bigint").alias("nsf_calendar_3m"))
+    spread = calendar_nsf_counts(nsf).select(
+        "account_id", F.col("payment_month").alias("__month"), F.col("nsf_3m").alias("nsf_calendar_3m")
     )
     f = features.select(
         "balance_id", "account_id", "snapshot_month", "nsf_trailing_3m", F.trunc("snapshot_month", "month").alias("__month")
@@ -117,6 +114,22 @@ def calendar_trailing_nsf(features: DataFrame, payments: DataFrame, cfg: RiskCon
     )
 
 
+def calendar_nsf_counts(nsf_counts: DataFrame, months: int = 3) -> DataFrame:
+    """NSF returns over each calendar month and the months before it, per account.
+
+    Input: (account_id, payment_month, nsf_count). Each count is spread to the
+    `months` months whose window contains it and summed: a bounded explode
+    and an aggregate in place of a range join.
+    """
+    offsets = F.array(*[F.lit(k) for k in range(months)])
+    return (
+        nsf_counts.select("account_id", "nsf_count", F.explode(offsets).alias("__k"), "payment_month")
+        .select("account_id", "nsf_count", F.add_months("payment_month", F.col("__k")).alias("payment_month"))
+        .groupBy("account_id", "payment_month")
+        .agg(F.sum("nsf_count").cast("bigint").alias("nsf_3m"))
+    )
+
+
 def duplicate_statement_months(balances: DataFrame) -> DataFrame:
     """Account-months holding more than one statement, with what differs between them.
 

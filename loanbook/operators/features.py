@@ -10,6 +10,8 @@ one window keyed on `account_id`. Both sides end up hash-partitioned on
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,15 +46,12 @@ FEATURE_COLUMNS = [
 ]
 
 
-def monthly_payments(payments: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
-    """Per account and payment month: settled amount, returns, NSF returns, attempts
-    and the NSF count over this and the account's two previous payment months.
+def payment_totals(payments: DataFrame) -> DataFrame:
+    """Per account and payment month: settled amount, returned and NSF counts, attempts.
 
-    Months without payments are skipped by the trailing count, as rows are
-    counted, not calendar months. A NULL month is kept apart from the ordered
-    months and trails only itself.
+    A plain aggregate, so it runs map-side first and also works as streaming state.
     """
-    monthly = payments.groupBy("account_id", "payment_month").agg(
+    return payments.groupBy("account_id", "payment_month").agg(
         F.sum(F.when(F.col("is_settled"), F.col("payment_amount_cad")).otherwise(F.lit(0)))
         .cast("decimal(38,2)")
         .alias("settled_amount"),
@@ -60,21 +59,61 @@ def monthly_payments(payments: DataFrame, cfg: RiskConfig = RiskConfig()) -> Dat
         F.count_if(F.col("is_nsf_return")).alias("nsf_count"),
         F.count(F.lit(1)).alias("total_payment_attempts"),
     )
+
+
+def trailing_nsf(totals: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
+    """Add the NSF count over this and the account's two previous payment months.
+
+    Months without payments are skipped, as rows are counted, not calendar
+    months. A NULL month is kept apart from the ordered months and trails only
+    itself.
+    """
     trailing = (
         Window.partitionBy("account_id", F.col("payment_month").isNull())
         .orderBy("payment_month")
         .rowsBetween(-(cfg.trailing_nsf_rows - 1), Window.currentRow)
     )
-    return monthly.withColumn("nsf_trailing_3m", F.sum("nsf_count").over(trailing).cast("bigint"))
+    return totals.withColumn("nsf_trailing_3m", F.sum("nsf_count").over(trailing).cast("bigint"))
+
+
+def monthly_payments(payments: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
+    """The monthly payment roll-up of staged payments with the trailing NSF count."""
+    return trailing_nsf(payment_totals(payments), cfg)
+
+
+LAG_SOURCES = ["snapshot_month", "balance_id", "days_past_due", "dpd_bucket", "utilization_rate"]
+
+
+def with_context_rows(balances: DataFrame, since: dt.date) -> DataFrame:
+    """Statements dated on or after `since`, plus each account's last earlier statement.
+
+    The earlier statement is found with a max over a struct, an aggregate that
+    combines map-side, so only one row per account and partition is shuffled
+    instead of the account's whole history. It is flagged `__context` and only
+    feeds the lags of the first kept statement.
+    """
+    recent = balances.where(F.col("snapshot_month") >= F.lit(since)).withColumn("__context", F.lit(False))
+    prior = (
+        balances.where(F.col("snapshot_month") < F.lit(since))
+        .groupBy("account_id")
+        .agg(F.max(F.struct(*LAG_SOURCES)).alias("__p"))
+        .select("account_id", *[F.col(f"__p.{c}").alias(c) for c in LAG_SOURCES], F.lit(True).alias("__context"))
+    )
+    return recent.unionByName(prior, allowMissingColumns=True)
 
 
-def statement_lags(balances: DataFrame) -> DataFrame:
+def statement_lags(balances: DataFrame, since: dt.date | None = None) -> DataFrame:
     """Previous-statement delinquency, roll direction and utilization change.
 
     The previous statement is the previous row in (snapshot_month, balance_id)
     order, however many months back. Roll direction compares days past due,
-    not buckets; the first statement is 'new_account'.
+    not buckets; the first statement is 'new_account'. With `since`, only
+    statements from that date on are returned, their lags still reaching back
+    into the account's earlier history.
     """
+    if since is not None:
+        lagged = statement_lags(with_context_rows(balances, since))
+        return lagged.where(~F.col("__context")).drop("__context")
     w = Window.partitionBy("account_id").orderBy("snapshot_month", "balance_id")
     prev_id = F.lag("balance_id").over(w)
     prev_dpd = F.lag("days_past_due").over(w)
@@ -101,14 +140,20 @@ def account_monthly_features(
     payments: DataFrame,
     accounts: DataFrame,
     cfg: RiskConfig = RiskConfig(),
+    since: dt.date | None = None,
 ) -> DataFrame:
     """One feature row per staged statement with a matching staged account.
 
     Inputs are the staged statements, payments and accounts. Orphan statements
     drop; an account id repeated in the account feed repeats its statements.
+    With `since`, only statements dated from then on are produced, with lags
+    and trailing counts still computed over each account's whole history.
     """
-    lagged = statement_lags(balances).withColumn("__month", F.trunc("snapshot_month", "month"))
-    pay = monthly_payments(payments, cfg).where(F.col("payment_month").isNotNull()).select(
+    lagged = statement_lags(balances, since).withColumn("__month", F.trunc("snapshot_month", "month"))
+    pay = monthly_payments(payments, cfg).where(F.col("payment_month").isNotNull())
+    if since is not None:
+        pay = pay.where(F.col("payment_month") >= F.trunc(F.lit(since), "month"))
+    pay = pay.select(
         "account_id",
         F.col("payment_month").alias("__month"),
         "settled_amount",

@@ -8,6 +8,7 @@ yielding NULL columns. Nothing is cleaned here; staging does that.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -176,3 +177,19 @@ def received_before(feeds: Feeds, cutoff: dt.datetime) -> Feeds:
     """
     ts = F.lit(cutoff).cast("timestamp")
     return feeds.restrict(F.col("received_at") < ts, F.col("received_at") < ts)
+
+
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts: folders as they are, a single file as a glob."""
+    local = path.removeprefix("file:")
+    if "://" not in path and os.path.isfile(local):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
+def read_feed_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A feed read as a stream of new files, with its declared schema."""
+    reader = spark.readStream.schema(FEED_SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(path))

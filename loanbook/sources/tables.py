@@ -8,11 +8,15 @@ never read back or rewritten.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanbook.session import path_exists
+
 
 def write_table(
     df: DataFrame,
@@ -20,8 +24,8 @@ def write_table(
     partition_by: Sequence[str] | None = None,
     mode: str = "overwrite",
 ) -> None:
-    """Write `df` as Parquet, replacing what is there (or appending with mode='append')."""
-    writer = df.write.mode(mode)
+    """Write `df` as Parquet, replacing all of what is there (or appending with mode='append')."""
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -65,17 +69,103 @@ def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = Non
     raise ValueError(f"unknown publication kind {kind!r}")
 
 
-def merge_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_upsert(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], null_safe: bool = False
+) -> DataFrame:
     """Replace target rows whose key occurs in `updates`, insert the rest, delete nothing.
 
-    NULL keys never match, so target rows with a NULL key are kept. Applying
-    the same updates twice gives the same result as applying them once.
-    Columns present on one side only are kept, NULL on the other side's rows.
+    NULL keys never match unless `null_safe` (for tables where a NULL key is
+    a group of its own), so by default target rows with a NULL key are kept.
+    Applying the same updates twice gives the same result as applying them
+    once. Columns present on one side only are kept, NULL on the other side's rows.
     """
-    kept = target.join(updates.select(*keys), on=list(keys), how="left_anti")
+    if not null_safe:
+        kept = target.join(updates.select(*keys), on=list(keys), how="left_anti")
+    else:
+        u = updates.select(*[F.col(k).alias(f"__u_{k}") for k in keys])
+        cond = None
+        for k in keys:
+            c = target[k].eqNullSafe(u[f"__u_{k}"])
+            cond = c if cond is None else cond & c
+        kept = target.join(u, cond, "left_anti")
     return append_new_columns(kept, updates)
 
 
 def append_new_columns(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Union by name: the target's columns in order, then the updates' new ones."""
     return target.unionByName(updates, allowMissingColumns=True)
+
+
+def to_micros(ts: dt.datetime | None) -> int | None:
+    """Microseconds since the epoch; a naive datetime is taken as UTC."""
+    if ts is None:
+        return None
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=dt.timezone.utc)
+    delta = ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def from_micros(us: int) -> dt.datetime:
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
+
+
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("run_micros", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+class VersionedTable:
+    """A table whose every state is written to a new folder, with a commit log.
+
+    `commit` writes the new state under `<root>/v=<n>` and only then appends
+    one row to `<root>/_log`. A job stopped before the log row leaves an
+    unreferenced folder that readers ignore, so a rerun is safe, and readers
+    never see a half-written state.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/_log"
+
+    def log(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.log_path):
+            return None
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+
+    def latest(self) -> dict | None:
+        log = self.log()
+        if log is None:
+            return None
+        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
+        return rows[0].asDict() if rows else None
+
+    def read(self, merge_schema: bool = False) -> DataFrame | None:
+        head = self.latest()
+        if head is None:
+            return None
+        return read_table(self.spark, head["path"], merge_schema=merge_schema)
+
+    def commit(
+        self,
+        df: DataFrame,
+        partition_by: Sequence[str] | None = None,
+        run_ts: dt.datetime | None = None,
+        batch_id: int | None = None,
+    ) -> DataFrame:
+        head = self.latest()
+        version = 0 if head is None else head["version"] + 1
+        path = f"{self.root}/v={version}"
+        write_table(df, path, partition_by)
+        entry = self.spark.createDataFrame(
+            [(version, path, dt.datetime.now(dt.timezone.utc), to_micros(run_ts), batch_id)], LOG_SCHEMA
+        )
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        return read_table(self.spark, path)
