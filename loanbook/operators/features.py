@@ -81,7 +81,20 @@ def monthly_payments(payments: DataFrame, cfg: RiskConfig = RiskConfig()) -> Dat
     return trailing_nsf(payment_totals(payments), cfg)
 
 
-LAG_SOURCES = ["snapshot_month", "balance_id", "days_past_due", "dpd_bucket", "utilization_rate"]
+# Statement order: month, then balance id; the remaining columns only break
+# ties between rows that share both (a re-sent id with different content),
+# so that lags never depend on how rows happen to be partitioned.
+STATEMENT_ORDER = [
+    "snapshot_month",
+    "balance_id",
+    "statement_balance_cad",
+    "credit_limit_cad",
+    "utilization_rate",
+    "minimum_payment_cad",
+    "amount_paid_cad",
+    "days_past_due",
+]
+LAG_SOURCES = [*STATEMENT_ORDER, "dpd_bucket"]
 
 
 def with_context_rows(balances: DataFrame, since: dt.date) -> DataFrame:
@@ -114,7 +127,7 @@ def statement_lags(balances: DataFrame, since: dt.date | None = None) -> DataFra
     if since is not None:
         lagged = statement_lags(with_context_rows(balances, since))
         return lagged.where(~F.col("__context")).drop("__context")
-    w = Window.partitionBy("account_id").orderBy("snapshot_month", "balance_id")
+    w = Window.partitionBy("account_id").orderBy(*[F.col(c).asc_nulls_first() for c in STATEMENT_ORDER])
     prev_id = F.lag("balance_id").over(w)
     prev_dpd = F.lag("days_past_due").over(w)
     prev_util = F.lag("utilization_rate").over(w)

@@ -65,6 +65,17 @@ def conflicting_source_keys(source: DataFrame) -> DataFrame:
     return source.groupBy("borrower_id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
 
 
+def fail_on_conflicts(source: DataFrame) -> DataFrame:
+    """The source unchanged, failing the job if a borrower has two different rows.
+
+    The check is a window over borrower_id, which the snapshot's join on
+    borrower_id reuses, so it costs no separate pass over the extract.
+    """
+    rows = F.count(F.lit(1)).over(Window.partitionBy("borrower_id"))
+    guard = F.when(rows > 1, F.raise_error(F.concat(F.lit("two different source rows for borrower "), F.col("borrower_id"))))
+    return source.withColumn("__guard", guard).where(F.col("__guard").isNull()).drop("__guard")
+
+
 def apply_snapshot(
     history: DataFrame, source: DataFrame, run_ts: dt.datetime, close_deleted: bool = True
 ) -> DataFrame:

@@ -98,11 +98,13 @@ def delinquency_trend(balances: DataFrame, cfg: RiskConfig = RiskConfig()) -> Da
     )
 
 
-def approx_delinquency_trend(balances: DataFrame, cfg: RiskConfig = RiskConfig(), rsd: float = 0.01) -> DataFrame:
+def approx_delinquency_trend(balances: DataFrame, cfg: RiskConfig = RiskConfig(), rsd: float = 0.02) -> DataFrame:
     """The delinquency trend with HyperLogLog++ distinct counts, one pass and one small shuffle.
 
-    Each count keeps a relative standard deviation of `rsd`, well inside a 5%
-    error, without shuffling one row per account and month.
+    Each count keeps a relative standard deviation of `rsd` (2%, so a 5% error
+    is a 2.5-sigma event; small counts are near exact), without shuffling one
+    row per account and month. Sketch buffers stay small enough for
+    whole-stage code generation.
     """
     b = balances.where(F.col("snapshot_month") >= F.lit(cfg.trend_dashboard_since))
     bucket = F.col("dpd_bucket")

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from loanbook.config import RiskConfig
 from loanbook.operators.history import (
+    HISTORY_SCHEMA,
     HistoryRunError,
     apply_snapshot,
-    conflicting_source_keys,
     empty_history,
+    fail_on_conflicts,
     snapshot_source,
 )
 from loanbook.sources.tables import VersionedTable, from_micros, to_micros
@@ -37,10 +38,8 @@ def apply_extract(
     previous = last_applied(table)
     if previous is not None and to_micros(run_ts) <= to_micros(previous):
         raise HistoryRunError(f"run at {run_ts} is not after the last applied run at {previous}")
-    source = snapshot_source(rows, run_ts, cfg)
-    if conflicting_source_keys(source).limit(1).count() > 0:
-        raise HistoryRunError(f"extract at {run_ts} holds two different rows for one borrower")
-    history = table.read()
+    source = fail_on_conflicts(snapshot_source(rows, run_ts, cfg))
+    history = table.read(schema=HISTORY_SCHEMA)
     if history is None:
         history = empty_history(table.spark)
     return table.commit(apply_snapshot(history, source, run_ts), run_ts=run_ts)
@@ -63,5 +62,5 @@ def history_from_extracts(
             continue
         rows = extracts.where(F.unix_micros("extract_ts") == F.lit(to_micros(ts)))
         apply_extract(table, rows, ts, cfg)
-    history = table.read()
+    history = table.read(schema=HISTORY_SCHEMA)
     return history if history is not None else empty_history(spark)

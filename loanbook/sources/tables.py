@@ -24,7 +24,14 @@ def write_table(
     partition_by: Sequence[str] | None = None,
     mode: str = "overwrite",
 ) -> None:
-    """Write `df` as Parquet, replacing all of what is there (or appending with mode='append')."""
+    """Write `df` as Parquet, replacing all of what is there (or appending with mode='append').
+
+    Partitioned writes go through a rebalance on the partition columns:
+    adaptive execution then sizes the output tasks and splits a large
+    partition value across several of them, so each task writes few files.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -34,7 +41,8 @@ def write_table(
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in `df`; the others stay as they are."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -134,6 +142,8 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        self._head: dict | None = None
+        self._known = False
 
     def log(self) -> DataFrame | None:
         if not path_exists(self.spark, self.log_path):
@@ -141,17 +151,19 @@ class VersionedTable:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def latest(self) -> dict | None:
-        log = self.log()
-        if log is None:
-            return None
-        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0].asDict() if rows else None
-
-    def read(self, merge_schema: bool = False) -> DataFrame | None:
+        """The last committed state; read from the log once, then tracked by `commit`."""
+        if not self._known:
+            log = self.log()
+            rows = [] if log is None else log.orderBy(F.col("version").desc()).limit(1).collect()
+            self._head = rows[0].asDict() if rows else None
+            self._known = True
+        return self._head
+
+    def read(self, merge_schema: bool = False, schema: T.StructType | None = None) -> DataFrame | None:
         head = self.latest()
         if head is None:
             return None
-        return read_table(self.spark, head["path"], merge_schema=merge_schema)
+        return read_table(self.spark, head["path"], merge_schema=merge_schema, schema=schema)
 
     def commit(
         self,
@@ -164,8 +176,8 @@ class VersionedTable:
         version = 0 if head is None else head["version"] + 1
         path = f"{self.root}/v={version}"
         write_table(df, path, partition_by)
-        entry = self.spark.createDataFrame(
-            [(version, path, dt.datetime.now(dt.timezone.utc), to_micros(run_ts), batch_id)], LOG_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return read_table(self.spark, path)
+        row = (version, path, dt.datetime.now(dt.timezone.utc), to_micros(run_ts), batch_id)
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._head = dict(zip(LOG_SCHEMA.fieldNames(), row))
+        self._known = True
+        return read_table(self.spark, path, schema=df.schema)

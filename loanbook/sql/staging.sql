@@ -1,0 +1,203 @@
+-- Staged feeds, features and the monthly report as DuckDB CTEs, for as_of
+-- 2025-04-30, run time 2025-04-30 00:00 UTC and run id 'manual'.
+WITH
+stg_borrowers AS (
+    SELECT
+        borrower_id,
+        upper(province_code) AS province_code,
+        onboarded_at,
+        lower(credit_score_band) AS credit_score_band,
+        is_active,
+        CAST(DATE '2025-04-30' - onboarded_at AS BIGINT) AS days_since_onboarding,
+        coalesce(DATE '2025-04-30' - onboarded_at < 90, false) AS is_thin_file,
+        TIMESTAMP '2025-04-30 00:00:00' AS _loaded_at
+    FROM raw_borrowers
+    WHERE borrower_id IS NOT NULL
+),
+stg_accounts AS (
+    SELECT
+        account_id,
+        borrower_id,
+        upper(product_type) AS product_type,
+        opened_at,
+        CAST(nullif(closed_at, '') AS DATE) AS closed_at,
+        CAST(credit_limit_cad AS DECIMAL(12, 2)) AS credit_limit_cad,
+        lower(account_status) AS account_status,
+        cycle_due_day,
+        CAST(
+            12 * (year(coalesce(CAST(nullif(closed_at, '') AS DATE), DATE '2025-04-30')) - year(opened_at))
+            + month(coalesce(CAST(nullif(closed_at, '') AS DATE), DATE '2025-04-30')) - month(opened_at)
+            AS BIGINT
+        ) AS account_age_months,
+        CAST(CASE lower(account_status)
+            WHEN 'current' THEN 0
+            WHEN 'delinquent_30' THEN 1
+            WHEN 'delinquent_60' THEN 2
+            WHEN 'delinquent_90' THEN 3
+            WHEN 'charged_off' THEN 4
+            WHEN 'closed' THEN -1
+            ELSE -99
+        END AS INTEGER) AS delinquency_bucket,
+        lower(account_status) IN ('delinquent_30', 'delinquent_60', 'delinquent_90', 'charged_off') AS is_delinquent,
+        lower(account_status) = 'charged_off' AS is_charged_off,
+        TIMESTAMP '2025-04-30 00:00:00' AS _loaded_at
+    FROM raw_accounts
+    WHERE account_id IS NOT NULL AND borrower_id IS NOT NULL
+),
+stg_monthly_balances AS (
+    SELECT
+        balance_id,
+        account_id,
+        snapshot_month,
+        CAST(statement_balance_cad AS DECIMAL(12, 2)) AS statement_balance_cad,
+        CAST(credit_limit_cad AS DECIMAL(12, 2)) AS credit_limit_cad,
+        CAST(utilization_rate AS DECIMAL(6, 4)) AS utilization_rate,
+        CAST(minimum_payment_cad AS DECIMAL(12, 2)) AS minimum_payment_cad,
+        CAST(amount_paid_cad AS DECIMAL(12, 2)) AS amount_paid_cad,
+        days_past_due,
+        CAST(amount_paid_cad AS DECIMAL(12, 2)) >= CAST(minimum_payment_cad AS DECIMAL(12, 2)) AS paid_at_least_minimum,
+        CAST(amount_paid_cad AS DECIMAL(12, 2)) >= CAST(statement_balance_cad AS DECIMAL(12, 2)) AS paid_in_full,
+        CAST(amount_paid_cad AS DECIMAL(12, 2)) = 0 AS made_no_payment,
+        CASE
+            WHEN days_past_due IS NULL OR days_past_due < 0 THEN 'unknown'
+            WHEN days_past_due = 0 THEN 'current'
+            WHEN days_past_due <= 30 THEN 'dpd_1_30'
+            WHEN days_past_due <= 60 THEN 'dpd_31_60'
+            WHEN days_past_due <= 90 THEN 'dpd_61_90'
+            WHEN days_past_due <= 180 THEN 'dpd_91_180'
+            ELSE 'charge_off'
+        END AS dpd_bucket,
+        CAST(year(snapshot_month) * 100 + month(snapshot_month) AS INTEGER) AS snapshot_month_key,
+        TIMESTAMP '2025-04-30 00:00:00' AS _loaded_at
+    FROM raw_monthly_balances
+    WHERE balance_id IS NOT NULL AND account_id IS NOT NULL AND snapshot_month IS NOT NULL
+),
+stg_payments AS (
+    SELECT
+        payment_id,
+        account_id,
+        payment_date,
+        CAST(payment_amount_cad AS DECIMAL(12, 2)) AS payment_amount_cad,
+        lower(payment_method) AS payment_method,
+        lower(payment_status) AS payment_status,
+        lower(payment_status) = 'settled' AS is_settled,
+        lower(payment_status) = 'returned' AS is_returned,
+        lower(payment_status) = 'pending' AS is_pending,
+        lower(payment_status) = 'returned' AND lower(payment_method) = 'eft' AS is_nsf_return,
+        CAST(date_trunc('month', payment_date) AS DATE) AS payment_month,
+        TIMESTAMP '2025-04-30 00:00:00' AS _loaded_at
+    FROM raw_payments
+    WHERE payment_id IS NOT NULL
+),
+payment_rollup AS (
+    SELECT
+        account_id,
+        payment_month,
+        CAST(sum(CASE WHEN is_settled THEN payment_amount_cad ELSE 0 END) AS DECIMAL(38, 2)) AS settled_amount,
+        CAST(count(*) FILTER (WHERE is_returned) AS BIGINT) AS return_count,
+        CAST(count(*) FILTER (WHERE is_nsf_return) AS BIGINT) AS nsf_count,
+        CAST(count(*) AS BIGINT) AS total_payment_attempts
+    FROM stg_payments
+    GROUP BY account_id, payment_month
+),
+payment_rollup_trailing AS (
+    SELECT
+        *,
+        CAST(sum(nsf_count) OVER (
+            PARTITION BY account_id, payment_month IS NULL
+            ORDER BY payment_month
+            ROWS BETWEEN 2 PRECEDING AND CURRENT ROW
+        ) AS BIGINT) AS nsf_trailing_3m
+    FROM payment_rollup
+),
+lagged_balances AS (
+    SELECT
+        b.*,
+        lag(balance_id) OVER w AS prev_balance_id,
+        lag(dpd_bucket) OVER w AS prev_dpd_bucket,
+        lag(days_past_due) OVER w AS prev_days_past_due,
+        lag(utilization_rate) OVER w AS prev_utilization_rate
+    FROM stg_monthly_balances AS b
+    WINDOW w AS (
+        PARTITION BY account_id
+        ORDER BY snapshot_month, balance_id, statement_balance_cad NULLS FIRST, credit_limit_cad NULLS FIRST,
+            utilization_rate NULLS FIRST, minimum_payment_cad NULLS FIRST, amount_paid_cad NULLS FIRST,
+            days_past_due NULLS FIRST
+    )
+),
+features AS (
+    SELECT
+        l.balance_id,
+        l.account_id,
+        a.borrower_id,
+        l.snapshot_month,
+        l.snapshot_month_key,
+        a.product_type,
+        a.opened_at,
+        a.account_age_months,
+        a.account_status,
+        l.statement_balance_cad,
+        l.credit_limit_cad,
+        l.utilization_rate,
+        l.minimum_payment_cad,
+        l.days_past_due,
+        l.dpd_bucket,
+        l.prev_dpd_bucket,
+        l.prev_days_past_due,
+        CASE
+            WHEN l.prev_balance_id IS NULL THEN 'new_account'
+            WHEN l.days_past_due > coalesce(l.prev_days_past_due, 0) THEN 'roll_worse'
+            WHEN l.days_past_due < coalesce(l.prev_days_past_due, 0) THEN 'roll_better'
+            ELSE 'stable'
+        END AS roll_direction,
+        l.paid_at_least_minimum,
+        l.paid_in_full,
+        l.made_no_payment,
+        CAST(coalesce(p.settled_amount, 0) AS DECIMAL(38, 2)) AS monthly_settled_amount,
+        CAST(coalesce(p.return_count, 0) AS BIGINT) AS monthly_return_count,
+        CAST(coalesce(p.nsf_trailing_3m, 0) AS BIGINT) AS nsf_trailing_3m,
+        CAST(l.utilization_rate - coalesce(l.prev_utilization_rate, l.utilization_rate) AS DECIMAL(7, 4))
+            AS utilization_delta_mom
+    FROM lagged_balances AS l
+    INNER JOIN stg_accounts AS a ON l.account_id = a.account_id
+    LEFT JOIN payment_rollup_trailing AS p
+        ON p.account_id = l.account_id AND p.payment_month = CAST(date_trunc('month', l.snapshot_month) AS DATE)
+),
+credit_report AS (
+    SELECT
+        md5(f.account_id || '|' || CAST(f.snapshot_month AS VARCHAR)) AS snapshot_id,
+        f.account_id,
+        f.borrower_id,
+        b.province_code,
+        f.product_type,
+        f.snapshot_month,
+        f.snapshot_month_key,
+        f.opened_at AS account_opened_at,
+        f.account_age_months,
+        f.account_status,
+        f.statement_balance_cad,
+        f.credit_limit_cad,
+        f.utilization_rate,
+        f.utilization_delta_mom,
+        f.days_past_due,
+        f.dpd_bucket,
+        f.prev_dpd_bucket,
+        f.roll_direction,
+        f.paid_at_least_minimum,
+        f.paid_in_full,
+        f.made_no_payment,
+        f.monthly_settled_amount,
+        f.monthly_return_count,
+        f.nsf_trailing_3m,
+        rb.risk_label AS credit_score_risk_label,
+        b.is_thin_file,
+        f.nsf_trailing_3m >= 2 AS is_high_nsf_risk,
+        CAST(greatest(0, f.minimum_payment_cad - f.monthly_settled_amount) AS DECIMAL(38, 2)) AS payment_shortfall_cad,
+        CAST(CASE WHEN f.dpd_bucket = 'charge_off' THEN round(f.statement_balance_cad * 0.85, 2) ELSE 0 END
+            AS DECIMAL(38, 2)) AS estimated_loss_exposure_cad,
+        TIMESTAMP '2025-04-30 00:00:00' AS _loaded_at,
+        'manual' AS _run_id
+    FROM features AS f
+    INNER JOIN stg_borrowers AS b ON f.borrower_id = b.borrower_id
+    LEFT JOIN risk_bands AS rb ON b.credit_score_band = rb.band_name
+)
