@@ -114,8 +114,8 @@ def rounded_ratio(
     12.345 is never blurred by binary floating point before rounding. Returns
     double; `default` when the denominator is 0 or NULL.
     """
-    n = (_col(num).cast("decimal(38,4)") * F.lit(multiplier).cast("decimal(10,0)")).cast("decimal(24,4)")
-    d = _col(den).cast("decimal(24,4)")
+    n = (_col(num).cast("decimal(38,8)") * F.lit(multiplier).cast("decimal(10,0)")).cast("decimal(24,8)")
+    d = _col(den).cast("decimal(24,8)")
     q = F.round(F.try_divide(n, d), digits)
     fallback = F.lit(None).cast("double") if default is None else F.lit(default).cast("double")
     return F.when(d.isNull() | (d == 0), fallback).otherwise(q.cast("double"))
