@@ -200,4 +200,56 @@ credit_report AS (
     FROM features AS f
     INNER JOIN stg_borrowers AS b ON f.borrower_id = b.borrower_id
     LEFT JOIN risk_bands AS rb ON b.credit_score_band = rb.band_name
+),
+history_source AS (
+    SELECT DISTINCT
+        extract_ts,
+        borrower_id,
+        upper(province_code) AS province_code,
+        lower(credit_score_band) AS credit_score_band,
+        is_active,
+        coalesce(CAST(timezone('UTC', extract_ts) AS DATE) - onboarded_at < 90, false) AS is_thin_file,
+        onboarded_at
+    FROM borrower_extracts
+    WHERE borrower_id IS NOT NULL
+),
+history_runs AS (
+    SELECT extract_ts, row_number() OVER (ORDER BY extract_ts) AS k
+    FROM (SELECT DISTINCT extract_ts FROM history_source)
+),
+history_rows AS (
+    SELECT s.*, r.k FROM history_source AS s INNER JOIN history_runs AS r ON s.extract_ts = r.extract_ts
+),
+history_starts AS (
+    SELECT cur.*
+    FROM history_rows AS cur
+    LEFT JOIN history_rows AS prv ON prv.borrower_id = cur.borrower_id AND prv.k = cur.k - 1
+    WHERE prv.borrower_id IS NULL
+        OR NOT (cur.credit_score_band IS NOT DISTINCT FROM prv.credit_score_band
+            AND cur.is_active IS NOT DISTINCT FROM prv.is_active)
+),
+history_ends AS (
+    SELECT s.*,
+        least(
+            (SELECT min(n.k) FROM history_starts AS n WHERE n.borrower_id = s.borrower_id AND n.k > s.k),
+            (SELECT min(r.k) FROM history_runs AS r WHERE r.k > s.k
+                AND NOT EXISTS (SELECT 1 FROM history_rows AS h WHERE h.borrower_id = s.borrower_id AND h.k = r.k))
+        ) AS end_k
+    FROM history_starts AS s
+),
+borrower_history AS (
+    SELECT
+        e.borrower_id,
+        e.province_code,
+        e.credit_score_band,
+        e.is_active,
+        e.is_thin_file,
+        e.onboarded_at,
+        CAST(timezone('UTC', e.extract_ts) AS TIMESTAMP) AS source_updated_at,
+        md5(e.borrower_id || '|' || strftime(CAST(timezone('UTC', e.extract_ts) AS TIMESTAMP), '%Y-%m-%d %H:%M:%S'))
+            AS version_id,
+        CAST(timezone('UTC', e.extract_ts) AS TIMESTAMP) AS valid_from,
+        CAST(timezone('UTC', r.extract_ts) AS TIMESTAMP) AS valid_to
+    FROM history_ends AS e
+    LEFT JOIN history_runs AS r ON r.k = e.end_k
 )
