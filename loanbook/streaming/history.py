@@ -36,9 +36,19 @@ def _apply_complete(
 
 
 def streaming_borrower_history(
-    spark: SparkSession, source: str, work_dir: str, cfg: RiskConfig = RiskConfig(), files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    cfg: RiskConfig = RiskConfig(),
+    files_per_batch: int | None = None,
+    end_of_stream: bool = True,
 ) -> DataFrame:
-    """Maintain the row-versioned borrower history from a stream of borrower extracts."""
+    """Maintain the row-versioned borrower history from a stream of borrower extracts.
+
+    Processes what has arrived, then stops. With `end_of_stream` the feed is
+    known to be finished, so the last waiting extract is applied too; a
+    plain stop keeps it waiting for more of its rows.
+    """
     history = VersionedTable(spark, f"{work_dir}/history")
     pending = VersionedTable(spark, f"{work_dir}/pending")
     schema = FEED_SCHEMAS["borrower_extracts"]
@@ -54,9 +64,9 @@ def streaming_borrower_history(
         pending.commit(rest, batch_id=batch_id)
 
     run_available(read_feed_stream(spark, source, "borrower_extracts", files_per_batch), f"{work_dir}/checkpoint", on_batch, "append")
-    # The stream has ended: the last waiting extract is complete too.
-    head = pending.latest()
-    rest = _apply_complete(history, waiting(), cfg, include_last=True)
-    pending.commit(rest, batch_id=None if head is None else head["batch_id"])
+    if end_of_stream:
+        head = pending.latest()
+        rest = _apply_complete(history, waiting(), cfg, include_last=True)
+        pending.commit(rest, batch_id=None if head is None else head["batch_id"])
     result = history.read()
     return result if result is not None else empty_history(spark)
