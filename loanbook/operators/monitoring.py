@@ -98,28 +98,26 @@ def delinquency_trend(balances: DataFrame, cfg: RiskConfig = RiskConfig()) -> Da
     )
 
 
-def approx_delinquency_trend(balances: DataFrame, cfg: RiskConfig = RiskConfig(), rsd: float = 0.02) -> DataFrame:
-    """The delinquency trend with HyperLogLog++ distinct counts, one pass and one small shuffle.
-
-    Each count keeps a relative standard deviation of `rsd` (2%, so a 5% error
-    is a 2.5-sigma event; small counts are near exact), without shuffling one
-    row per account and month. Sketch buffers stay small enough for
-    whole-stage code generation.
+def approx_delinquency_trend(balances: DataFrame, cfg: RiskConfig = RiskConfig(), lg_k: int = 14) -> DataFrame:
+    """The delinquency trend with sketch-based distinct counts: one pass, one small shuffle.
+
+    Each count is an Apache DataSketches HLL sketch (2^lg_k buckets, about
+    0.8% relative standard error at lg_k=14). Sketches hold exact coupon
+    lists while a count is small and are mergeable binary values, so partial
+    sketches combine map-side instead of shuffling one row per account and
+    month, and stored sketches could be unioned across refreshes.
     """
     b = balances.where(F.col("snapshot_month") >= F.lit(cfg.trend_dashboard_since))
     bucket = F.col("dpd_bucket")
     acct = F.col("account_id")
-    counts = [
-        F.approx_count_distinct(F.when(bucket.isin(*labels), acct), rsd).alias(name)
-        for name, labels in TREND_BANDS.items()
-    ]
+
+    def distinct(c: Column) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("bigint")
+
+    counts = [distinct(F.when(bucket.isin(*labels), acct)).alias(name) for name, labels in TREND_BANDS.items()]
     return (
         b.groupBy(month_text("snapshot_month").alias("month"))
-        .agg(
-            *counts,
-            F.approx_count_distinct(acct, rsd).alias("total_accounts"),
-            F.approx_count_distinct(F.when(bucket != "current", acct), rsd).alias("__nc"),
-        )
+        .agg(*counts, distinct(acct).alias("total_accounts"), distinct(F.when(bucket != "current", acct)).alias("__nc"))
         .withColumn("delinquency_rate_pct", rounded_ratio("__nc", "total_accounts", 2, 100))
         .select(*TREND_COLUMNS)
         .orderBy("month")
