@@ -66,14 +66,18 @@ def trailing_nsf(totals: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame
 
     Months without payments are skipped, as rows are counted, not calendar
     months. A NULL month is kept apart from the ordered months and trails only
-    itself.
+    itself: it sorts after them, so no frame reaches it, and its own count is
+    used as is. The window is keyed on account_id alone, so the join to the
+    statements can reuse its partitioning.
     """
     trailing = (
-        Window.partitionBy("account_id", F.col("payment_month").isNull())
-        .orderBy("payment_month")
+        Window.partitionBy("account_id")
+        .orderBy(F.col("payment_month").asc_nulls_last())
         .rowsBetween(-(cfg.trailing_nsf_rows - 1), Window.currentRow)
     )
-    return totals.withColumn("nsf_trailing_3m", F.sum("nsf_count").over(trailing).cast("bigint"))
+    running = F.sum("nsf_count").over(trailing)
+    value = F.when(F.col("payment_month").isNull(), F.col("nsf_count")).otherwise(running)
+    return totals.withColumn("nsf_trailing_3m", value.cast("bigint"))
 
 
 def monthly_payments(payments: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
@@ -148,6 +152,24 @@ def statement_lags(balances: DataFrame, since: dt.date | None = None) -> DataFra
     )
 
 
+def statement_and_payment_sides(
+    balances: DataFrame, payments: DataFrame, cfg: RiskConfig, since: dt.date | None
+) -> tuple[DataFrame, DataFrame]:
+    """Lagged statements and the per-month payment roll-up, both keyed for the month join."""
+    lagged = statement_lags(balances, since).withColumn("__month", F.trunc("snapshot_month", "month"))
+    pay = monthly_payments(payments, cfg).where(F.col("payment_month").isNotNull())
+    if since is not None:
+        pay = pay.where(F.col("payment_month") >= F.trunc(F.lit(since), "month"))
+    pay = pay.select(
+        "account_id",
+        F.col("payment_month").alias("__month"),
+        "settled_amount",
+        "return_count",
+        "nsf_trailing_3m",
+    )
+    return lagged, pay
+
+
 def account_monthly_features(
     balances: DataFrame,
     payments: DataFrame,
@@ -162,24 +184,24 @@ def account_monthly_features(
     With `since`, only statements dated from then on are produced, with lags
     and trailing counts still computed over each account's whole history.
     """
-    lagged = statement_lags(balances, since).withColumn("__month", F.trunc("snapshot_month", "month"))
-    pay = monthly_payments(payments, cfg).where(F.col("payment_month").isNotNull())
-    if since is not None:
-        pay = pay.where(F.col("payment_month") >= F.trunc(F.lit(since), "month"))
-    pay = pay.select(
-        "account_id",
-        F.col("payment_month").alias("__month"),
-        "settled_amount",
-        "return_count",
-        "nsf_trailing_3m",
-    )
+    lagged, pay = statement_and_payment_sides(balances, payments, cfg, since)
     acct = accounts.select(
         "account_id", "borrower_id", "product_type", "opened_at", "account_age_months", "account_status"
     )
+    return with_payments_and_accounts(lagged, pay, acct)
+
+
+def with_payments_and_accounts(lagged: DataFrame, pay: DataFrame, acct: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Join lagged statements to their month's payments and to the account dimension.
+
+    Both fact inputs arrive hash-partitioned on account_id from their windows;
+    the joins on (account_id, month) and account_id reuse that partitioning,
+    so only the account dimension is shuffled here.
+    """
     joined = lagged.join(pay, ["account_id", "__month"], "left").join(acct, "account_id", "inner")
     derived = {
         "monthly_settled_amount": F.coalesce(F.col("settled_amount"), F.lit(0)).cast("decimal(38,2)"),
         "monthly_return_count": F.coalesce(F.col("return_count"), F.lit(0)).cast("bigint"),
         "nsf_trailing_3m": F.coalesce(F.col("nsf_trailing_3m"), F.lit(0)).cast("bigint"),
     }
-    return joined.select(*[derived.get(c, F.col(c)).alias(c) for c in FEATURE_COLUMNS])
+    return joined.select(*[derived.get(c, F.col(c)).alias(c) for c in FEATURE_COLUMNS], *extra)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,7 @@ from loanbook.functions.expressions import (
     safe_divide,
     surrogate_key,
 )
+from loanbook.operators.features import statement_and_payment_sides, with_payments_and_accounts
 
 REPORT_COLUMNS = [
     "snapshot_id",
@@ -75,10 +77,46 @@ def credit_report(
     broadcasts it on its measured size; borrowers grow with the portfolio and
     are joined by whatever strategy adaptive execution picks.
     """
+    return report_columns(features.join(borrower_labels(borrowers, bands), "borrower_id", "inner"), cfg)
+
+
+def borrower_labels(borrowers: DataFrame, bands: DataFrame) -> DataFrame:
+    """Borrower attributes the report carries, with the band's risk label (NULL when unmatched)."""
     b = borrowers.select("borrower_id", "province_code", "credit_score_band", "is_thin_file")
     labels = bands.select(F.col("band_name"), F.col("risk_label").alias("credit_score_risk_label"))
-    j = features.join(b, "borrower_id", "inner")
-    j = j.join(labels, j["credit_score_band"] == labels["band_name"], "left")
+    return b.join(labels, b["credit_score_band"] == labels["band_name"], "left").select(
+        "borrower_id", "province_code", "is_thin_file", "credit_score_risk_label"
+    )
+
+
+def credit_report_from_feeds(
+    balances: DataFrame,
+    payments: DataFrame,
+    accounts: DataFrame,
+    borrowers: DataFrame,
+    bands: DataFrame,
+    cfg: RiskConfig = RiskConfig(),
+    since: dt.date | None = None,
+) -> DataFrame:
+    """The monthly report from staged feeds, with the fact table shuffled once.
+
+    Borrowers and their risk labels are joined to the account dimension first
+    (a join of two dimensions), so statements and payments, both partitioned
+    on account_id by their windows, meet every attribute in joins on
+    account_id; the statements are never reshuffled on borrower_id.
+    Same rows as `credit_report(account_monthly_features(...), ...)`.
+    """
+    lagged, pay = statement_and_payment_sides(balances, payments, cfg, since)
+    acct = accounts.select(
+        "account_id", "borrower_id", "product_type", "opened_at", "account_age_months", "account_status"
+    )
+    dims = acct.join(borrower_labels(borrowers, bands), "borrower_id", "inner")
+    extra = ["province_code", "is_thin_file", "credit_score_risk_label"]
+    return report_columns(with_payments_and_accounts(lagged, pay, dims, extra), cfg)
+
+
+def report_columns(j: DataFrame, cfg: RiskConfig) -> DataFrame:
+    """The report's derived columns and column order over features joined to borrower labels."""
     derived = {
         "snapshot_id": surrogate_key("account_id", "snapshot_month"),
         "account_opened_at": F.col("opened_at"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanbook.config import RiskConfig
 from loanbook.operators import staging
 from loanbook.operators.features import account_monthly_features
-from loanbook.operators.reporting import credit_report
+from loanbook.operators.reporting import credit_report_from_feeds
 from loanbook.sources.feeds import Feeds
 
 
@@ -43,7 +43,8 @@ def features(staged: StagedFeeds, since: dt.date | None = None) -> DataFrame:
 
 def report(staged: StagedFeeds, since: dt.date | None = None, until: dt.date | None = None) -> DataFrame:
     """The monthly credit report; `since`/`until` restrict statement months, windows unaffected."""
-    r = credit_report(features(staged, since), staged.borrowers, staged.bands, staged.cfg)
+    s = staged
+    r = credit_report_from_feeds(s.balances, s.payments, s.accounts, s.borrowers, s.bands, s.cfg, since)
     if until is not None:
         r = r.where(F.col("snapshot_month") < F.lit(until))
     return r

@@ -21,6 +21,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.mergeSchema": "false",
+    # Let a join on (account_id, month) reuse inputs already hash-partitioned
+    # on account_id by the statement and payment windows, instead of
+    # shuffling both sides again on the full key.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 

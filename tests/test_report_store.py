@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from loanbook.config import UTC, RiskConfig
+from loanbook.operators.features import account_monthly_features
+from loanbook.operators.reporting import credit_report
 from loanbook.plans import report_store
 from loanbook.plans.build import report, stage
 from loanbook.sources.feeds import load_feeds, received_before
@@ -92,3 +94,9 @@ def test_drift_lists_only_differences(spark, sf001):
     extra = report_store.drift(full.where(F.col("snapshot_month_key") != 202401), full)
     assert {r.side for r in extra.collect()} <= {"full_only", "repeated"}
     assert RiskConfig().restatement_months == 3
+
+
+def test_report_from_feeds_equals_report_from_features(spark, odd):
+    s = stage(load_feeds(spark, odd))
+    via_features = credit_report(account_monthly_features(s.balances, s.payments, s.accounts), s.borrowers, s.bands)
+    assert rows_of_spark(via_features) == rows_of_spark(report(s))
