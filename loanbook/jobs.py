@@ -372,9 +372,7 @@ def data_quality_report(spark: SparkSession, source_dir: str, cfg: RiskConfig =
     inputs = quality.QualityInputs(
         s.borrowers, s.accounts, s.balances, s.payments, stored, reporting.portfolio_risk_summary(stored), s.bands
     )
-    work = new_work_dir(spark, "quality")
-    for name, failing in quality.quality_failures(inputs).items():
-        write_table(failing, f"{work}/failures/{name}")
+    write_table(quality.failing_rows(inputs), f"{new_work_dir(spark, 'quality')}/failing_rows")
     return quality.quality_report(inputs)
 
 

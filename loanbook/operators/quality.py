@@ -199,6 +199,29 @@ def quality_failures(inputs: QualityInputs) -> dict[str, DataFrame]:
     return out
 
 
+def failing_rows(inputs: QualityInputs) -> DataFrame:
+    """Every check's failing rows in one table: check, table, column and the row as JSON.
+
+    One table instead of one per check, so keeping the rows for inspection is
+    a single write whatever the number of checks.
+    """
+    parts = []
+    for key, df in quality_failures(inputs).items():
+        check, table, column = key.split(".", 2)
+        parts.append(
+            df.select(
+                F.lit(check).alias("check_name"),
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.to_json(F.struct(*df.columns)).alias("row_json"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def duplicate_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per table, non-NULL key values occurring two or more times, with their row counts."""
     parts = [

@@ -19,7 +19,7 @@ from loanbook.operators.monitoring import (
     portfolio_kpis,
     province_breakdown,
 )
-from loanbook.operators.quality import QualityInputs, quality_failures, quality_report
+from loanbook.operators.quality import QualityInputs, failing_rows, quality_report
 from loanbook.operators.reporting import portfolio_risk_summary
 from loanbook.plans.history_runs import history_from_extracts
 from loanbook.plans.loads import ingest_raw_feeds
@@ -52,8 +52,7 @@ def nightly_build(
     inputs = QualityInputs(staged.borrowers, staged.accounts, staged.balances, staged.payments, report, summary, staged.bands)
     checks_path = f"{root}/quality/{cfg.run_id}"
     write_table(quality_report(inputs), f"{checks_path}/report")
-    for name, failing in quality_failures(inputs).items():
-        write_table(failing, f"{checks_path}/failures/{name}")
+    write_table(failing_rows(inputs), f"{checks_path}/failing_rows")
 
     doc = dashboard_document(
         portfolio_kpis(staged.accounts, staged.balances),
