@@ -54,10 +54,25 @@ def full_build(staged: StagedFeeds, path: str) -> DataFrame:
 
 
 def _stored_high_water(spark: SparkSession, path: str) -> dt.date | None:
+    """The stored report's latest statement date, or None when there is no (non-empty) report.
+
+    The latest month partition is found from the file listing alone, and only
+    that partition is scanned for the exact date, instead of reading a column
+    of every file of the report.
+    """
     if not path_exists(spark, path):
         return None
-    stored = read_table(spark, path, merge_schema=True)
-    return stored.agg(F.max("snapshot_month")).first()[0]
+    stored = read_table(spark, path)
+    keys = [
+        int(part.split("=", 1)[1])
+        for f in stored.inputFiles()
+        for part in f.split("/")
+        if part.startswith(f"{PARTITION}=") and part.split("=", 1)[1].isdigit()
+    ]
+    if not keys:
+        return stored.agg(F.max("snapshot_month")).first()[0]
+    latest = stored.where(F.col(PARTITION) == max(keys))
+    return latest.agg(F.max("snapshot_month")).first()[0]
 
 
 def _merge_months(staged: StagedFeeds, path: str, fresh: DataFrame, first_key: int, last_key: int | None, scratch: str) -> DataFrame:
