@@ -102,11 +102,14 @@ def ingest_raw_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @job
 def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the raw rows that staging or the report joins discard, with reasons, and return them."""
+    """Load the raw rows the report keeps and set the others aside with reasons; return those."""
     f = load_feeds(spark, source_dir)
-    path = f"{new_work_dir(spark, 'quarantine')}/rejected"
-    write_table(staging.quarantine_rejected_rows(f.borrowers, f.accounts, f.balances, f.payments), path)
-    return read_table(spark, path).select("table_name", "row_key", "reason", "received_at")
+    work = new_work_dir(spark, "quarantine")
+    feeds = (f.borrowers, f.accounts, f.balances, f.payments)
+    for table, kept in staging.accepted_rows(*feeds).items():
+        write_table(kept, f"{work}/loaded/{table}")
+    write_table(staging.quarantine_rejected_rows(*feeds), f"{work}/rejected")
+    return read_table(spark, f"{work}/rejected").select("table_name", "row_key", "reason", "received_at")
 
 
 @job

@@ -169,13 +169,14 @@ def incremental_date_filter(
     return df.where(F.col(date_col) >= F.date_sub(F.lit(high_water), buffer_days))
 
 
-def quarantine_rejected_rows(
+def rejection_reasons(
     borrowers: DataFrame, accounts: DataFrame, balances: DataFrame, payments: DataFrame
-) -> DataFrame:
-    """Raw rows that staging or the report joins discard, each with its first reason.
+) -> dict[str, tuple[DataFrame, str]]:
+    """Each raw feed with `__reason`: the first reason staging or the report joins drop the row,
+    NULL for rows that are kept; paired with the feed's key column.
 
-    Parent keys come from the staged (non-NULL) keys of the parent feed; the
-    orphan tests are anti-joins against their distinct values.
+    Parent keys are the distinct staged keys of the parent feed, joined with
+    a left join so no raw row is multiplied.
     """
     staged_borrower_ids = borrowers.where(F.col("borrower_id").isNotNull()).select("borrower_id").distinct()
     staged_account_ids = (
@@ -184,56 +185,77 @@ def quarantine_rejected_rows(
         .distinct()
     )
 
-    def reasons(df: DataFrame, table: str, key: str, checks: list[tuple[str, Column]], ts: Column) -> DataFrame:
+    def with_reason(df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
         reason = F.lit(None).cast("string")
         for label, cond in reversed(checks):
             reason = F.when(cond, F.lit(label)).otherwise(reason)
-        return df.select(
-            F.lit(table).alias("table_name"),
-            F.col(key).cast("string").alias("row_key"),
-            reason.alias("reason"),
-            ts.alias("received_at"),
-        ).where(F.col("reason").isNotNull())
+        return df.withColumn("__reason", reason)
 
     def with_parent(df: DataFrame, child: str, parents: DataFrame, parent: str) -> DataFrame:
         flag = parents.select(F.col(parent).alias("__parent_key"), F.lit(True).alias("__has_parent"))
         return df.join(flag, df[child] == flag["__parent_key"], "left")
 
-    no_ts = F.lit(None).cast("timestamp")
     orphan = F.col("__has_parent").isNull()
-    b = reasons(borrowers, "raw_borrowers", "borrower_id", [("null_borrower_id", F.col("borrower_id").isNull())], no_ts)
-    a = reasons(
+    b = with_reason(borrowers, [("null_borrower_id", F.col("borrower_id").isNull())])
+    a = with_reason(
         with_parent(accounts, "borrower_id", staged_borrower_ids, "borrower_id"),
-        "raw_accounts",
-        "account_id",
         [
             ("null_account_id", F.col("account_id").isNull()),
             ("null_borrower_id", F.col("borrower_id").isNull()),
             ("orphan_borrower", orphan),
         ],
-        no_ts,
     )
-    m = reasons(
+    m = with_reason(
         with_parent(balances, "account_id", staged_account_ids, "account_id"),
-        "raw_monthly_balances",
-        "balance_id",
         [
             ("null_balance_id", F.col("balance_id").isNull()),
             ("null_account_id", F.col("account_id").isNull()),
             ("null_snapshot_month", F.col("snapshot_month").isNull()),
             ("orphan_account", orphan),
         ],
-        F.col("received_at"),
     )
-    p = reasons(
+    p = with_reason(
         with_parent(payments, "account_id", staged_account_ids, "account_id"),
-        "raw_payments",
-        "payment_id",
         [
             ("null_payment_id", F.col("payment_id").isNull()),
             ("null_account_id", F.col("account_id").isNull()),
             ("orphan_account", orphan),
         ],
-        F.col("received_at"),
     )
-    return b.unionByName(a).unionByName(m).unionByName(p)
+    return {
+        "raw_borrowers": (b, "borrower_id"),
+        "raw_accounts": (a.drop("__parent_key", "__has_parent"), "account_id"),
+        "raw_monthly_balances": (m.drop("__parent_key", "__has_parent"), "balance_id"),
+        "raw_payments": (p.drop("__parent_key", "__has_parent"), "payment_id"),
+    }
+
+
+def quarantine_rejected_rows(
+    borrowers: DataFrame, accounts: DataFrame, balances: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """Raw rows that staging or the report joins discard, each with its first reason."""
+    parts = []
+    for table, (df, key) in rejection_reasons(borrowers, accounts, balances, payments).items():
+        ts = F.col("received_at") if "received_at" in df.columns else F.lit(None).cast("timestamp")
+        parts.append(
+            df.where(F.col("__reason").isNotNull()).select(
+                F.lit(table).alias("table_name"),
+                F.col(key).cast("string").alias("row_key"),
+                F.col("__reason").alias("reason"),
+                ts.alias("received_at"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def accepted_rows(
+    borrowers: DataFrame, accounts: DataFrame, balances: DataFrame, payments: DataFrame
+) -> dict[str, DataFrame]:
+    """The raw rows the load keeps, per feed, columns as delivered."""
+    return {
+        table: df.where(F.col("__reason").isNull()).drop("__reason")
+        for table, (df, _) in rejection_reasons(borrowers, accounts, balances, payments).items()
+    }

@@ -21,6 +21,7 @@ from loanbook.operators.monitoring import (
 )
 from loanbook.operators.quality import QualityInputs, failing_rows, quality_report
 from loanbook.operators.reporting import portfolio_risk_summary
+from loanbook.operators.staging import quarantine_rejected_rows
 from loanbook.plans.history_runs import history_from_extracts
 from loanbook.plans.loads import ingest_raw_feeds
 from loanbook.plans.build import stage
@@ -32,7 +33,13 @@ from loanbook.sources.tables import read_table, write_table
 def nightly_build(
     spark: SparkSession, source_dir: str, warehouse: str, cfg: RiskConfig = RiskConfig()
 ) -> DataFrame:
-    """Run the whole nightly sequence; return one row per step with its row count."""
+    """Run the whole nightly sequence; return one row per step with its row count.
+
+    Steps: land the feeds as delivered, set rejected rows aside, refresh the
+    stored report incrementally, rebuild the summary, run the 32 checks and
+    keep their failing rows, write the dashboard document, then apply any new
+    borrower extracts to the history.
+    """
     root = warehouse.rstrip("/")
     landed = f"{root}/landed/{cfg.run_id}"
     load_counts = ingest_raw_feeds(spark, source_dir, landed)
@@ -43,6 +50,10 @@ def nightly_build(
         payments=read_table(spark, f"{landed}/raw_payments", schema=FEED_SCHEMAS["raw_payments"]),
         bands=read_table(spark, f"{landed}/risk_bands", schema=FEED_SCHEMAS["risk_bands"]),
     )
+    write_table(
+        quarantine_rejected_rows(feeds.borrowers, feeds.accounts, feeds.balances, feeds.payments),
+        f"{root}/quarantine/{cfg.run_id}",
+    )
     staged = stage(feeds, cfg)
     report = incremental_refresh(staged, f"{root}/credit_report", f"{root}/scratch/{cfg.run_id}")
     summary_path = f"{root}/portfolio_risk_summary"

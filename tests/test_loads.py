@@ -57,3 +57,16 @@ def test_schema_evolution_keeps_old_and_new_columns(spark, sf001, scratch):
     assert out.columns[-5:] == ["snapshot_month_key", "paid_at_least_minimum", "paid_in_full", "made_no_payment", "_loaded_at"]
     assert out.where(F.col("snapshot_month_key").isNull() & F.col("_loaded_at").isNull()).count() == 0
     assert out.count() == raw.where("balance_id is not null and account_id is not null and snapshot_month is not null").count()
+
+
+def test_quarantine_and_loaded_rows_partition_each_feed(spark, odd):
+    from loanbook.operators import staging
+
+    f = load_feeds(spark, odd)
+    feeds = (f.borrowers, f.accounts, f.balances, f.payments)
+    rejected = staging.quarantine_rejected_rows(*feeds)
+    kept = staging.accepted_rows(*feeds)
+    by_table = {r.table_name: r["count"] for r in rejected.groupBy("table_name").count().collect()}
+    for table, raw in zip(kept, feeds):
+        assert kept[table].count() + by_table.get(table, 0) == raw.count()
+        assert kept[table].columns == raw.columns
