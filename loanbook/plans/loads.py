@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,15 @@ from loanbook.config import RiskConfig
 from loanbook.operators.analytics import latest_payment_versions
 from loanbook.operators.staging import clean_balances, clean_payments, incremental_date_filter
 from loanbook.sources.feeds import FEED_SCHEMAS, feed_path, read_feed
-from loanbook.sources.tables import VersionedTable, append_new_columns, merge_upsert, read_table, write_table
+from loanbook.session import path_exists
+from loanbook.sources.tables import (
+    VersionedTable,
+    append_new_columns,
+    merge_upsert,
+    overwrite_partitions,
+    read_table,
+    write_table,
+)
 
 INGESTED_FEEDS = ("raw_borrowers", "raw_accounts", "raw_monthly_balances", "raw_payments", "risk_bands")
 
@@ -64,19 +73,46 @@ def merge_payment_versions(current: DataFrame | None, arrivals: DataFrame) -> Da
     return latest_payment_versions(rows)
 
 
+def merge_payment_batch(spark: SparkSession, store: str, batch: DataFrame, scratch: str) -> None:
+    """Merge one arrival batch into the current-payments table, rewriting only touched months.
+
+    The table is partitioned by payment month. Touched months are those of the
+    batch plus any month still holding an older version of a batch payment
+    (found with a semi-join on payment_id over two columns). Those partitions
+    are re-resolved to the latest version per payment, staged in a fresh
+    folder, and overwritten; all other months are neither read nor written.
+    """
+    if not path_exists(spark, store):
+        write_table(merge_payment_versions(None, batch), store, partition_by=["payment_month"])
+        return
+    current = read_table(spark, store)
+    ids = batch.select("payment_id").distinct()
+    moved = current.select("payment_id", "payment_month").join(ids, "payment_id", "left_semi").select("payment_month")
+    months = [r[0] for r in batch.select("payment_month").union(moved).distinct().collect()]
+    known = [m for m in months if m is not None]
+    touched = F.col("payment_month").isin(*known) if known else F.lit(False)
+    if len(known) < len(months):
+        touched = touched | F.col("payment_month").isNull()
+    merged = merge_payment_versions(current.where(touched).select(*batch.columns), batch)
+    write_table(merged, scratch, partition_by=["payment_month"])
+    overwrite_partitions(read_table(spark, scratch), store, ["payment_month"])
+
+
 def payment_status_upsert(
     spark: SparkSession, raw_payments: DataFrame, root: str, cutoffs: list[dt.datetime], cfg: RiskConfig = RiskConfig()
 ) -> DataFrame:
     """Merge payment arrivals batch by batch (split at `cutoffs`), latest received version winning.
 
-    Batches already committed (by batch number) are skipped, so a rerun after
-    a stop resumes after the last committed batch.
+    Committed batch numbers are logged; a rerun after a stop resumes after the
+    last committed batch, and re-merging a half-applied batch gives the same
+    table because the latest version simply competes with itself.
     """
     staged = clean_payments(raw_payments, cfg, keep_received_at=True)
+    store, log = f"{root}/current", f"{root}/_batches"
+    done = -1
+    if path_exists(spark, log):
+        done = spark.read.parquet(log).agg(F.max("batch_id")).first()[0]
     bounds = [None, *cutoffs, None]
-    table = VersionedTable(spark, root)
-    head = table.latest()
-    done = -1 if head is None or head["batch_id"] is None else head["batch_id"]
     for batch_id, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
         if batch_id <= done:
             continue
@@ -85,9 +121,9 @@ def payment_status_upsert(
             batch = batch.where(F.col("received_at") >= F.lit(lo).cast("timestamp"))
         if hi is not None:
             batch = batch.where(F.col("received_at") < F.lit(hi).cast("timestamp"))
-        table.commit(merge_payment_versions(table.read(), batch), batch_id=batch_id)
-    result = table.read()
-    return result.select(*[c for c in staged.columns])
+        merge_payment_batch(spark, store, batch, f"{root}/_scratch/{batch_id}-{uuid.uuid4().hex[:8]}")
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(log)
+    return read_table(spark, store).select(*staged.columns)
 
 
 def balance_schema_evolution(
