@@ -181,3 +181,55 @@ class VersionedTable:
         self._head = dict(zip(LOG_SCHEMA.fieldNames(), row))
         self._known = True
         return read_table(self.spark, path, schema=df.schema)
+
+
+def upsert_partitions(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    keys: Sequence[str],
+    partition_col: str,
+    scratch: str,
+    null_safe: bool = False,
+) -> None:
+    """Upsert `updates` on `keys` into a table partitioned by `partition_col`.
+
+    Only the partitions the updates fall in are read, merged and overwritten
+    (staged first in `scratch`, a fresh folder); the rest of the table is
+    untouched. The partition column must be part of the key, so a key never
+    moves between partitions.
+    """
+    if partition_col not in keys:
+        raise ValueError("the partition column must be part of the key")
+    if not path_exists(spark, path):
+        write_table(updates, path, partition_by=[partition_col])
+        return
+    values = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    known = [v for v in values if v is not None]
+    touched = F.col(partition_col).isin(*known) if known else F.lit(False)
+    if len(known) < len(values):
+        touched = touched | F.col(partition_col).isNull()
+    stored = read_table(spark, path).where(touched).select(*updates.columns)
+    write_table(merge_upsert(stored, updates, keys, null_safe), scratch, partition_by=[partition_col])
+    overwrite_partitions(read_table(spark, scratch), path, [partition_col])
+
+
+class BatchLog:
+    """Batch ids already applied to a sink, so a replayed micro-batch is skipped."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._last: int | None = None
+        self._known = False
+
+    def last(self) -> int:
+        if not self._known:
+            if path_exists(self.spark, self.path):
+                self._last = self.spark.read.parquet(self.path).agg(F.max("batch_id")).first()[0]
+            self._known = True
+        return -1 if self._last is None else self._last
+
+    def record(self, batch_id: int) -> None:
+        self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(self.path)
+        self._last = max(batch_id, self.last())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from loanbook.operators.staging import clean_balances
 from loanbook.plans.build import stage
 from loanbook.plans.report_store import incremental_refresh
 from loanbook.sources.feeds import FEED_SCHEMAS, Feeds, read_feed_stream
-from loanbook.sources.tables import VersionedTable, merge_upsert, read_table, write_table
-from loanbook.streaming.common import already_committed, run_available
+from loanbook.session import path_exists
+from loanbook.sources.tables import BatchLog, read_table, upsert_partitions, write_table
+from loanbook.streaming.common import run_available
 
 ACCOUNT_MONTH_KEYS = ["month", "account_id"]
 
@@ -53,20 +56,19 @@ def streaming_delinquency_trend(
     each batch's updated flags replace their keys in a stored table, from which
     the trend is summed. A late statement only changes its own month.
     """
-    store = VersionedTable(spark, f"{work_dir}/flags")
+    store = f"{work_dir}/flags"
+    log = BatchLog(spark, f"{work_dir}/applied_batches")
     staged = clean_balances(read_feed_stream(spark, source, "raw_monthly_balances", files_per_batch), cfg)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if already_committed(store, batch_id):
+        if batch_id <= log.last():
             return
-        current = store.read()
-        merged = batch if current is None else merge_upsert(current, batch, ACCOUNT_MONTH_KEYS)
-        store.commit(merged, batch_id=batch_id)
+        upsert_partitions(spark, store, batch, ACCOUNT_MONTH_KEYS, "month", f"{work_dir}/scratch/{batch_id}-{uuid.uuid4().hex[:8]}")
+        log.record(batch_id)
 
     run_available(account_month_flags(staged, cfg), f"{work_dir}/checkpoint", on_batch)
-    flags = store.read()
-    if flags is None:
-        flags = account_month_flags(clean_balances(spark.createDataFrame([], FEED_SCHEMAS["raw_monthly_balances"]), cfg), cfg)
+    empty = account_month_flags(clean_balances(spark.createDataFrame([], FEED_SCHEMAS["raw_monthly_balances"]), cfg), cfg)
+    flags = read_table(spark, store).select(*empty.columns) if path_exists(spark, store) else empty
     return trend_from_flags(flags)
 
 
