@@ -51,6 +51,11 @@ def extract_times(extracts: DataFrame) -> list[dt.datetime]:
     return [from_micros(r["us"]) for r in rows]
 
 
+def rows_of_extract(extracts: DataFrame, ts: dt.datetime) -> DataFrame:
+    """The rows of one extract; a plain equality on extract_ts, so it reaches the scan as a pushed filter."""
+    return extracts.where(F.col("extract_ts") == F.lit(ts).cast("timestamp"))
+
+
 def history_from_extracts(
     spark: SparkSession, extracts: DataFrame, root: str, cfg: RiskConfig = RiskConfig()
 ) -> DataFrame:
@@ -60,7 +65,6 @@ def history_from_extracts(
     for ts in extract_times(extracts):
         if previous is not None and to_micros(ts) <= to_micros(previous):
             continue
-        rows = extracts.where(F.unix_micros("extract_ts") == F.lit(to_micros(ts)))
-        apply_extract(table, rows, ts, cfg)
+        apply_extract(table, rows_of_extract(extracts, ts), ts, cfg)
     history = table.read(schema=HISTORY_SCHEMA)
     return history if history is not None else empty_history(spark)

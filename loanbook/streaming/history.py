@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanbook.config import RiskConfig
 from loanbook.operators.history import empty_history
-from loanbook.plans.history_runs import apply_extract, extract_times, last_applied
+from loanbook.plans.history_runs import apply_extract, extract_times, last_applied, rows_of_extract
 from loanbook.sources.feeds import FEED_SCHEMAS, read_feed_stream
 from loanbook.sources.tables import VersionedTable, to_micros
 from loanbook.streaming.common import already_committed, run_available
@@ -29,7 +29,7 @@ def _apply_complete(
     times = extract_times(rows)
     ready = times if include_last else times[:-1]
     for ts in ready:
-        apply_extract(history, rows.where(F.unix_micros("extract_ts") == F.lit(to_micros(ts))), ts, cfg)
+        apply_extract(history, rows_of_extract(rows, ts), ts, cfg)
     if not times or include_last:
         return rows.limit(0)
     return rows.where(F.unix_micros("extract_ts") == F.lit(to_micros(times[-1])))

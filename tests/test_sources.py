@@ -54,3 +54,13 @@ def test_lookback_zero_or_none_means_default(spark, sf001):
     shorter = staging.rolling_window_filter(p, "payment_date", cfg, 30)
     assert shorter.count() < default
     assert shorter.agg(F.min("payment_date")).first()[0] >= dt.date(2025, 3, 31)
+
+
+def test_built_in_bands_equal_the_delivered_table(spark, sf001):
+    from loanbook.sources.lookups import risk_bands
+
+    # the report reads only name -> label; delivered score ranges may differ
+    def labels(df):
+        return sorted((r.band_id, r.band_name, r.risk_label) for r in df.collect())
+
+    assert labels(risk_bands(spark)) == labels(load_feeds(spark, sf001).bands)
