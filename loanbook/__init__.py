@@ -7,7 +7,7 @@ Raw borrower, account, statement and payment feeds go through staging
 (`loanbook.operators.monitoring`), data-quality checks
 (`loanbook.operators.quality`) and a row-versioned borrower history
 (`loanbook.operators.history`). Stored tables, merges and incremental
-refreshes live in `loanbook.plans`; streaming drivers in
+refreshes live in `loanbook.plans`; streaming jobs in
 `loanbook.streaming`.
 """
 

@@ -1,4 +1,4 @@
-"""Structured Streaming drivers for the payment, statement and borrower feeds.
+"""Structured Streaming jobs for the payment, statement and borrower feeds.
 
 Every job reads a feed as a file stream, keeps exact running state in
 Spark's checkpointed state store or in versioned tables, and writes through
