@@ -1,8 +1,13 @@
 """Apply borrower extracts to the row-versioned history, one snapshot run per extract.
 
-Each run reads the latest committed history state, applies the extract with
-`apply_snapshot`, and commits the result to a new folder. Runs must move
-forward in time: a run at or before the last applied one is rejected.
+The history is stored as an append-only set of closed versions, one new
+partition per run (`closed/closed_in=<run>`), plus the open versions of each
+run in their own folder (`open/v=<run>`); a commit log names the latest run.
+A run reads only the previous open versions, applies the extract with
+`apply_snapshot`, appends the versions it closed and writes the new open
+set, so closed history is never read or rewritten. State k is the closed
+partitions up to k plus the open folder of k. Runs must move forward in
+time: a run at or before the last applied one is rejected.
 """
 
 from __future__ import annotations
@@ -11,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanbook.config import RiskConfig
 from loanbook.operators.history import (
@@ -21,10 +27,72 @@ from loanbook.operators.history import (
     fail_on_conflicts,
     snapshot_source,
 )
-from loanbook.sources.tables import VersionedTable, from_micros, to_micros
+from loanbook.session import path_exists
+from loanbook.sources.tables import LOG_SCHEMA, from_micros, read_table, to_micros, write_table
 
 
-def last_applied(table: VersionedTable) -> dt.datetime | None:
+class HistoryStore:
+    """Closed versions appended per run, open versions per run, and a commit log."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/_log"
+        self._head: dict | None = None
+        self._known = False
+
+    def log(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.log_path):
+            return None
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+
+    def latest(self) -> dict | None:
+        if not self._known:
+            log = self.log()
+            rows = [] if log is None else log.orderBy(F.col("version").desc()).limit(1).collect()
+            self._head = rows[0].asDict() if rows else None
+            self._known = True
+        return self._head
+
+    def read_open(self) -> DataFrame | None:
+        head = self.latest()
+        return None if head is None else read_table(self.spark, head["path"], schema=HISTORY_SCHEMA)
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
+        """The history as of the latest committed run."""
+        head = self.latest()
+        if head is None:
+            return None
+        closed_root = f"{self.root}/closed"
+        closed = (
+            self.spark.read.schema(CLOSED_SCHEMA)
+            .parquet(closed_root)
+            .where(F.col("closed_in") <= head["version"])
+            .select(*HISTORY_SCHEMA.fieldNames())
+            if path_exists(self.spark, closed_root)
+            else None
+        )
+        open_rows = self.read_open()
+        return open_rows if closed is None else closed.unionByName(open_rows)
+
+    def commit(self, versions: DataFrame, run_ts: dt.datetime) -> DataFrame:
+        """Store a run's output (the previous open versions after the run, plus new ones)."""
+        head = self.latest()
+        version = 0 if head is None else head["version"] + 1
+        write_table(versions.where(F.col("valid_to").isNotNull()), f"{self.root}/closed/closed_in={version}")
+        open_path = f"{self.root}/open/v={version}"
+        write_table(versions.where(F.col("valid_to").isNull()), open_path)
+        row = (version, open_path, dt.datetime.now(dt.timezone.utc), to_micros(run_ts), None)
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._head = dict(zip(LOG_SCHEMA.fieldNames(), row))
+        self._known = True
+        return self.read()
+
+
+CLOSED_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("closed_in", T.LongType())])
+
+
+def last_applied(table: HistoryStore) -> dt.datetime | None:
     head = table.latest()
     if head is None or head["run_micros"] is None:
         return None
@@ -32,17 +100,17 @@ def last_applied(table: VersionedTable) -> dt.datetime | None:
 
 
 def apply_extract(
-    table: VersionedTable, rows: DataFrame, run_ts: dt.datetime, cfg: RiskConfig = RiskConfig()
+    table: HistoryStore, rows: DataFrame, run_ts: dt.datetime, cfg: RiskConfig = RiskConfig()
 ) -> DataFrame:
     """Apply one extract (rows of a single extract time) as a snapshot run at `run_ts`."""
     previous = last_applied(table)
     if previous is not None and to_micros(run_ts) <= to_micros(previous):
         raise HistoryRunError(f"run at {run_ts} is not after the last applied run at {previous}")
     source = fail_on_conflicts(snapshot_source(rows, run_ts, cfg))
-    history = table.read(schema=HISTORY_SCHEMA)
-    if history is None:
-        history = empty_history(table.spark)
-    return table.commit(apply_snapshot(history, source, run_ts), run_ts=run_ts)
+    open_rows = table.read_open()
+    if open_rows is None:
+        open_rows = empty_history(table.spark)
+    return table.commit(apply_snapshot(open_rows, source, run_ts), run_ts=run_ts)
 
 
 def extract_times(extracts: DataFrame) -> list[dt.datetime]:
@@ -60,11 +128,11 @@ def history_from_extracts(
     spark: SparkSession, extracts: DataFrame, root: str, cfg: RiskConfig = RiskConfig()
 ) -> DataFrame:
     """Replay every extract not yet applied, in time order, and return the history."""
-    table = VersionedTable(spark, root)
+    table = HistoryStore(spark, root)
     previous = last_applied(table)
     for ts in extract_times(extracts):
         if previous is not None and to_micros(ts) <= to_micros(previous):
             continue
         apply_extract(table, rows_of_extract(extracts, ts), ts, cfg)
-    history = table.read(schema=HISTORY_SCHEMA)
+    history = table.read()
     return history if history is not None else empty_history(spark)

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from loanbook.config import RiskConfig
 from loanbook.operators.history import empty_history
-from loanbook.plans.history_runs import apply_extract, extract_times, last_applied, rows_of_extract
+from loanbook.plans.history_runs import HistoryStore, apply_extract, extract_times, last_applied, rows_of_extract
 from loanbook.sources.feeds import FEED_SCHEMAS, read_feed_stream
 from loanbook.sources.tables import VersionedTable, to_micros
 from loanbook.streaming.common import already_committed, run_available
 
 
 def _apply_complete(
-    history: VersionedTable, rows: DataFrame, cfg: RiskConfig, include_last: bool
+    history: HistoryStore, rows: DataFrame, cfg: RiskConfig, include_last: bool
 ) -> DataFrame:
     """Apply every complete extract in `rows`, oldest first; return the rows still pending."""
     previous = last_applied(history)
@@ -49,7 +49,7 @@ def streaming_borrower_history(
     known to be finished, so the last waiting extract is applied too; a
     plain stop keeps it waiting for more of its rows.
     """
-    history = VersionedTable(spark, f"{work_dir}/history")
+    history = HistoryStore(spark, f"{work_dir}/history")
     pending = VersionedTable(spark, f"{work_dir}/pending")
     schema = FEED_SCHEMAS["borrower_extracts"]
 

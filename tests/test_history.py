@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from loanbook.config import UTC
 from loanbook.operators import history as h
-from loanbook.plans.history_runs import apply_extract, history_from_extracts
+from loanbook.plans.history_runs import HistoryStore, apply_extract, history_from_extracts
 from loanbook.sources.feeds import FEED_SCHEMAS, load_extracts
-from loanbook.sources.tables import VersionedTable
 
 T1 = dt.datetime(2025, 1, 31, 23, 30, tzinfo=UTC)
 T2 = dt.datetime(2025, 2, 28, 23, 30, tzinfo=UTC)
@@ -23,7 +22,7 @@ def extract(spark, ts, rows):
 
 
 def run(spark, root, ts, rows):
-    return apply_extract(VersionedTable(spark, root), extract(spark, ts, rows), ts)
+    return apply_extract(HistoryStore(spark, root), extract(spark, ts, rows), ts)
 
 
 def test_tracked_changes_open_versions_and_others_do_not(spark, scratch):
@@ -71,11 +70,11 @@ def test_intervals_never_overlap_and_each_state_is_kept(spark, sf001, scratch):
     for (b1, f1, t1), (b2, f2, _) in zip(rows, rows[1:]):
         if b1 == b2:
             assert t1 is not None and t1 <= f2
-    log = VersionedTable(spark, root).log().collect()
+    log = HistoryStore(spark, root).log().collect()
     assert len(log) == 6 and len({r.path for r in log}) == 6
     # replaying the same extracts applies nothing new
     again = history_from_extracts(spark, load_extracts(spark, sf001), root)
-    assert again.count() == len(rows) and VersionedTable(spark, root).log().count() == 6
+    assert again.count() == len(rows) and HistoryStore(spark, root).log().count() == 6
 
 
 def test_as_of_and_point_in_time_lookup(spark, scratch):
