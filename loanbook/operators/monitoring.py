@@ -206,7 +206,10 @@ def province_risk_tiers(breakdown: DataFrame, cfg: RiskConfig = RiskConfig()) ->
 
 
 def last_periods(trend: DataFrame, n: int = 12) -> DataFrame:
-    """The `n` latest rows of a monthly trend, oldest first, numbered 1..n."""
+    """The `n` latest rows of a monthly trend, oldest first, numbered 1..n.
+
+    The top-n is taken first, so the numbering window runs over at most n rows.
+    """
     kept = trend.orderBy(F.col("month").desc()).limit(n)
     return kept.withColumn("position", F.row_number().over(Window.orderBy("month")).cast("int"))
 
