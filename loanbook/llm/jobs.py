@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import packing, pii, quality, tokens, toxicity, urls
+from loanbook.llm import decontamination, html, packing, pii, quality, similarity, tokens, toxicity, urls
 
 TOKENIZER = "byte_bpe_50k.json"
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -93,3 +93,22 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = toxicity.fit(spark, documents, labels)
     scored = documents.select("doc_id", held_out().alias("held_out"), toxicity.score_texts(F.col("text"), model)["score"].alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = read_table(spark, source_dir, "pages")
+    texts = pages.select("page_id", "url", html.extract_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item whose text it holds, with the alignment score."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = decontamination.with_leaks(spark, documents, read_table(spark, source_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents linked by four-word shingles with a Jaccard similarity of 0.85 or more."""
+    return similarity.near_duplicates(spark, read_table(spark, source_dir, "documents"), width=4, percent=85)
