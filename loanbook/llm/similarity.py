@@ -32,7 +32,7 @@ from loanbook.llm.text import mixed, stored, window_hashes, word_hashes
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 #: Counters of the frequency sketch, as a power of two.
-SKETCH_BITS = 19
+SKETCH_BITS = 18
 #: Rows up to which a list of numbers is sent to all tasks; larger ones are joined by shuffling.
 BROADCAST_ROWS = 500_000
 #: Remaining pairs per list entry below which all of them are compared.
@@ -98,24 +98,50 @@ def profiles(spark: SparkSession, documents: DataFrame, width: int, percent: int
     return texts_of(documents, F.col("doc_id").cast("long").alias("doc_id")).mapInPandas(profile, PROFILE)
 
 
+def parity_of(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls to each of 1024 places, as bits of 16 numbers."""
+    odd = np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def sent(table: DataFrame) -> DataFrame:
+    """A table of a few numbers per row for a join: sent to all tasks when its counted rows are few, else shuffled."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def sets_of_classes(spark: SparkSession, documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """The shingles of the wanted classes (doc_id, class), read from one document each."""
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = list(shingle_sets(batch.text.tolist(), width))
-            out = pd.DataFrame({"class": map(class_of, sets), "shingles": [x.astype(np.int64) for x in sets]})
+            out = pd.DataFrame({"class": map(class_of, sets), "n": map(len, sets)})
+            out["parity"], out["shingles"] = [parity_of(x) for x in sets], [x.astype(np.int64) for x in sets]
             yield out[out["class"] == batch["class"].to_numpy()]
 
-    few = wanted.count() <= BROADCAST_ROWS
-    chosen = documents.withColumn("doc_id", F.col("doc_id").cast("long")).join(F.broadcast(wanted) if few else wanted, "doc_id")
-    return stored(spark, texts_of(chosen, "class").mapInPandas(shingles, "class long, shingles array<long>"), "shingle-sets")
+    chosen = documents.withColumn("doc_id", F.col("doc_id").cast("long")).join(sent(wanted), "doc_id")
+    columns = "class long, n int, parity array<long>, shingles array<long>"
+    return stored(spark, texts_of(chosen, "class").mapInPandas(shingles, columns), "shingle-sets")
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) of classes whose sets reach the threshold."""
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("class"))
-    sides = ends.join(sets, "class").groupBy("a", "b")
+def linked(spark: SparkSession, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) of classes whose sets reach the threshold.
+
+    Two sets differ in at least as many shingles as their parity bits differ, which
+    settles most pairs that don't link before any set is moved.
+    """
+    pairs = stored(spark, pairs, "pairs")
+    for end in ("a", "b"):
+        bits = sets.select(F.col("class").alias(end), F.struct("n", "parity").alias(f"bits_{end}"))
+        pairs = bits.join(sent(pairs), end)
+    apart = F.aggregate(
+        F.zip_with("bits_a.parity", "bits_b.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x
+    )
+    likely = pairs.where((100 + percent) * apart <= (100 - percent) * (F.col("bits_a.n") + F.col("bits_b.n")))
+    likely = stored(spark, likely.select("a", "b").distinct(), "likely-pairs")
+
+    ends = likely.select("a", "b", F.explode(F.array("a", "b")).alias("class"))
+    sides = sets.select("class", "shingles").join(sent(ends), "class").groupBy("a", "b")
     both = sides.agg(
         F.any_value(F.when(F.col("class") == F.col("a"), F.col("shingles")), ignoreNulls=True).alias("x"),
         F.any_value(F.when(F.col("class") == F.col("b"), F.col("shingles")), ignoreNulls=True).alias("y"),
@@ -193,7 +219,7 @@ def near_duplicates(
             order = F.struct(F.col("y.place") / F.col("y.n"), F.col("y.class"))
             pairs = near.groupBy("x.class").agg(F.min_by("y.class", order).alias("other"))
         pairs = pairs.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
-        found = stored(spark, linked(pairs, sets, percent), "new-links")
+        found = stored(spark, linked(spark, pairs, sets, percent), "new-links")
         joined = not found.isEmpty()
         if joined:
             links = links.union(found)
