@@ -162,7 +162,7 @@ def masked_piece(kind: Kind) -> Callable[[Column, Column], Column]:
     def piece(gap: Column, value: Column) -> Column:
         valid, score = accepted(kind, value, gap)
         shown = F.when(valid & (score >= LEAST_SCORE), f"[{kind.name}]").otherwise(value)
-        return F.concat(gap, F.coalesce(shown, F.lit("")))
+        return F.concat(gap, F.when(value.isNotNull(), shown).otherwise(""))  # nothing follows the last gap
 
     return piece
 
