@@ -153,7 +153,9 @@ def portfolio_kpis(accounts: DataFrame, balances: DataFrame) -> DataFrame:
 
 def nsf_trend(payments: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
     """Per payment month since the trend start: attempts, NSF returns and their % of all attempts."""
-    p = payments.where(F.col("payment_month") >= F.lit(cfg.trend_dashboard_since))
+    since = F.lit(cfg.trend_dashboard_since)
+    # the date's own bound follows from the month's, and reaches the scan
+    p = payments.where((F.col("payment_month") >= since) & (F.col("payment_date") >= since))
     return (
         p.groupBy(month_text("payment_month").alias("month"))
         .agg(F.count(F.lit(1)).alias("total_payments"), F.count_if("is_nsf_return").alias("nsf_count"))

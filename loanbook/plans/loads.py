@@ -123,7 +123,8 @@ def payment_status_upsert(
             batch = batch.where(F.col("received_at") < F.lit(hi).cast("timestamp"))
         merge_payment_batch(spark, store, batch, f"{root}/_scratch/{batch_id}-{uuid.uuid4().hex[:8]}")
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(log)
-    return read_table(spark, store).select(*staged.columns)
+    # a month whose only payment moved elsewhere keeps its old partition, so versions are resolved once more
+    return merge_payment_versions(None, read_table(spark, store).select(*staged.columns))
 
 
 def balance_schema_evolution(

@@ -8,7 +8,6 @@ a fresh local folder created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,13 +52,16 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir, set locally only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by spark.checkpoint.dir.
+
+    Only a local session may leave it unset and then gets a fresh local folder;
+    on a cluster other machines could not read that.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="loanbook-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -69,16 +71,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table exists at `path` (any Hadoop-compatible store)."""
-    if is_local_path(path):
-        return os.path.exists(path.removeprefix("file:"))
-    try:
-        spark.read.format("parquet").load(path).schema
-        return True
-    except Exception:
+    """Whether a stored table exists at `path`, asked of the file system that Spark uses for it.
+
+    A folder without visible files counts as absent: an empty table, or one whose
+    first write was stopped. Errors of the store are raised, not taken for absence.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    place = hadoop.Path(path)
+    files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(place):
         return False
+    if files.getFileStatus(place).isFile():
+        return True
+    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in files.listStatus(place))

@@ -114,13 +114,13 @@ def load_csv_feed(
 ) -> DataFrame:
     """Load a headered CSV feed.
 
-    With `schema`, columns are read with those types (malformed values fail the
-    read). Without it types are inferred, then `column_types` casts selected
+    With `schema`, columns are read with those types; malformed values and a
+    header with other names or another order fail the read. Without it types are inferred, then `column_types` casts selected
     columns, which is how the band lookup's integer columns are pinned.
     """
     reader = spark.read.option("header", True).option("mode", "FAILFAST")
     if schema is not None:
-        return reader.schema(schema).csv(path)
+        return reader.schema(schema).option("enforceSchema", False).csv(path)
     df = reader.option("inferSchema", True).csv(path)
     for col, typ in (column_types or {}).items():
         df = df.withColumn(col, F.col(col).cast(typ))
