@@ -101,11 +101,18 @@ def repeated_paths(spark: SparkSession, texts: DataFrame) -> DataFrame:
     return stored(spark, texts.mapInPandas(paths, PATHS), "paths")
 
 
-def repeated_windows(paths: DataFrame) -> DataFrame:
-    """Per document key, where paths start (`starts`) and which of their windows occur earlier (`masks`, as bits)."""
+def repeated_windows(spark: SparkSession, paths: DataFrame) -> DataFrame:
+    """Per document key, where paths start (`starts`) and which of their windows occur earlier (`masks`, as bits).
+
+    The verdicts are stored before paths look them up: adaptive execution splits a
+    very frequent path over many tasks only where no aggregation shares the join's stage.
+    """
     source = F.struct("doc_id", "start")
     kinds = paths.groupBy("path").agg(
-        F.min(source).alias("source"), F.any_value("anchor").alias("anchor"), F.any_value("windows").alias("windows")
+        F.min(source).alias("source"),
+        F.any_value("anchor").alias("anchor"),
+        F.any_value("windows").alias("windows"),
+        F.count("*").alias("n"),
     )
     meeting = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
     edges = kinds.join(meeting, "anchor").select("path", "source", F.posexplode("windows").alias("place", "window"))
@@ -113,7 +120,8 @@ def repeated_windows(paths: DataFrame) -> DataFrame:
     earliest = edges.groupBy("window").agg(F.min("own").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = edges.join(earliest, "window").where("first < own")
     masks = later.groupBy("path").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("mask"))
-    verdicts = kinds.select("path", "source").join(masks, "path", "left")
+    verdicts = kinds.select("path", "source", "n").join(masks, "path", "left").where("n > 1 OR mask IS NOT NULL").drop("n")
+    verdicts = stored(spark, verdicts, "verdicts")
     judged = paths.select("key", "path", "start", "edges", source.alias("own")).join(verdicts, "path")
     mask = F.when(F.col("own").eqNullSafe(F.col("source")), F.coalesce("mask", F.lit(0))).otherwise(F.expr("shiftleft(1L, edges) - 1"))
     marked = judged.select("key", F.struct("start", mask.alias("mask")).alias("mark")).where("mark.mask <> 0")
@@ -138,7 +146,7 @@ def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64("doc_id", text).alias("key"))
-    marks = repeated_windows(repeated_paths(spark, texts))
+    marks = repeated_windows(spark, repeated_paths(spark, texts))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
