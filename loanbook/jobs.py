@@ -26,7 +26,7 @@ from loanbook.plans.build import StagedFeeds, features, report, stage
 from loanbook.plans.history_runs import history_from_extracts
 from loanbook.plans.nightly import nightly_build as run_nightly
 from loanbook.session import configure, new_work_dir
-from loanbook.sources.feeds import feed_path, load_extracts, load_feeds, received_before
+from loanbook.sources.feeds import feed_path, load_extracts, load_feeds, read_feed, received_before
 from loanbook.sources.tables import read_table, write_table
 from loanbook.streaming import history as stream_history
 from loanbook.streaming import payments as stream_payments
@@ -250,6 +250,19 @@ def roll_rate_matrix(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEF
     return analytics.roll_rate_matrix(features(_staged(spark, source_dir, cfg)))
 
 
+@job
+def roll_rate_matrix_by_product(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT_CFG) -> DataFrame:
+    """The roll matrix split by product type, for loss forecasts of a product."""
+    return analytics.roll_rate_matrix(features(_staged(spark, source_dir, cfg)), by_product=True)
+
+
+@job
+def credit_band_score_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered credit bands checked against the borrowers' numeric scores."""
+    scores = read_feed(spark, feed_path(source_dir, "borrower_scores"), "borrower_scores")
+    return analytics.credit_band_score_check(load_extracts(spark, source_dir), scores, load_feeds(spark, source_dir).bands)
+
+
 @job
 def roll_rate_forecast(spark: SparkSession, source_dir: str, steps: int = 12, cfg: RiskConfig = DEFAULT_CFG) -> DataFrame:
     """Latest bucket mix projected forward by the pooled roll rates."""
@@ -332,6 +345,19 @@ def dashboard_province_breakdown(spark: SparkSession, source_dir: str, cfg: Risk
     return monitoring.province_breakdown(s.accounts, s.borrowers)
 
 
+@job
+def dashboard_document(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT_CFG) -> DataFrame:
+    """The five dashboard datasets as one JSON document."""
+    s = _staged(spark, source_dir, cfg)
+    return monitoring.dashboard_document(
+        monitoring.portfolio_kpis(s.accounts, s.balances),
+        monitoring.delinquency_trend(s.balances, cfg),
+        monitoring.portfolio_by_month(s.balances, s.accounts, cfg),
+        monitoring.nsf_trend(s.payments, cfg),
+        monitoring.province_breakdown(s.accounts, s.borrowers),
+    )
+
+
 @job
 def latest_dpd_distribution(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT_CFG) -> DataFrame:
     return monitoring.latest_dpd_distribution(dashboard_delinquency_trend(spark, source_dir, cfg))

@@ -11,26 +11,24 @@ from loanbook.config import RiskConfig
 from loanbook.functions.expressions import DPD_BUCKETS, calendar_month_diff, safe_divide
 
 
-def roll_rate_matrix(features: DataFrame) -> DataFrame:
+def roll_rate_matrix(features: DataFrame, by_product: bool = False) -> DataFrame:
     """Bucket-to-bucket transitions per month between consecutive statements, with rates.
 
-    Transitions are counted per (month, from, to) first; the per-source totals
-    are then a window over that small aggregate.
+    With `by_product` they are split by product type, NULL being a product of
+    its own. Transitions are counted first; the per-source totals are then a
+    window over that small aggregate.
     """
+    group = ["month", *(["product_type"] if by_product else []), "from_bucket"]
     t = (
         features.where(F.col("prev_dpd_bucket").isNotNull())
-        .groupBy(
-            F.trunc("snapshot_month", "month").alias("month"),
-            F.col("prev_dpd_bucket").alias("from_bucket"),
-            F.col("dpd_bucket").alias("to_bucket"),
-        )
+        .withColumns({"month": F.trunc("snapshot_month", "month"), "from_bucket": F.col("prev_dpd_bucket")})
+        .groupBy(*group, F.col("dpd_bucket").alias("to_bucket"))
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
-    w = Window.partitionBy("month", "from_bucket")
     return (
-        t.withColumn("from_total", F.sum("transitions").over(w).cast("bigint"))
+        t.withColumn("from_total", F.sum("transitions").over(Window.partitionBy(*group)).cast("bigint"))
         .withColumn("transition_rate", safe_divide("transitions", "from_total"))
-        .orderBy("month", "from_bucket", "to_bucket")
+        .orderBy(*group, "to_bucket")
     )
 
 
@@ -259,3 +257,37 @@ def latest_payment_versions(payments: DataFrame) -> DataFrame:
         .agg(F.max(order).alias("v"))
         .select("payment_id", "v.*")
     )
+
+
+def credit_band_score_check(extracts: DataFrame, scores: DataFrame, bands: DataFrame) -> DataFrame:
+    """Each delivered credit band beside the band that the borrower's latest score falls in.
+
+    The score is the last one drawn up to the extract, the higher of two drawn
+    at once. Outcomes: no_score, no_band (no range holds the score), agrees,
+    differs.
+    """
+    delivered = extracts.select("extract_ts", "borrower_id", F.lower("credit_score_band").alias("delivered_band")).distinct()
+    drawn = F.struct("scored_at", "credit_score")
+    points = delivered.select("extract_ts", "borrower_id").distinct()
+    known = scores.where(F.col("credit_score").isNotNull() & F.col("scored_at").isNotNull()).distinct()
+    latest = (
+        points.join(known, "borrower_id")
+        .where(F.col("scored_at") <= F.col("extract_ts"))
+        .groupBy("extract_ts", "borrower_id")
+        .agg(F.max(drawn).alias("latest"))
+        .select("extract_ts", "borrower_id", "latest.credit_score", "latest.scored_at")
+    )
+    ranges = bands.select("band_id", "band_name", "min_score", "max_score")
+    found = latest.select("credit_score").distinct().join(ranges, F.col("credit_score").between(F.col("min_score"), F.col("max_score")))
+    score_bands = found.groupBy("credit_score").agg(F.min_by("band_name", "band_id").alias("score_band"))
+    outcome = (
+        F.when(F.col("credit_score").isNull(), "no_score")
+        .when(F.col("score_band").isNull(), "no_band")
+        .when(F.col("delivered_band") == F.col("score_band"), "agrees")
+        .otherwise("differs")
+    )
+    return (
+        delivered.join(latest, ["extract_ts", "borrower_id"], "left")
+        .join(score_bands, "credit_score", "left")
+        .select("extract_ts", "borrower_id", "delivered_band", "credit_score", "scored_at", "score_band", outcome.alias("outcome"))
+    )

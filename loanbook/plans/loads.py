@@ -14,10 +14,10 @@ from loanbook.operators.staging import clean_balances, clean_payments, increment
 from loanbook.sources.feeds import FEED_SCHEMAS, feed_path, read_feed
 from loanbook.session import path_exists
 from loanbook.sources.tables import (
+    PartitionedTable,
     VersionedTable,
     append_new_columns,
     merge_upsert,
-    overwrite_partitions,
     read_table,
     write_table,
 )
@@ -79,23 +79,20 @@ def merge_payment_batch(spark: SparkSession, store: str, batch: DataFrame, scrat
     The table is partitioned by payment month. Touched months are those of the
     batch plus any month still holding an older version of a batch payment
     (found with a semi-join on payment_id over two columns). Those partitions
-    are re-resolved to the latest version per payment, staged in a fresh
-    folder, and overwritten; all other months are neither read nor written.
+    are resolved again to the latest version per payment and replaced; a month
+    whose only payments moved away becomes empty. All other months are neither
+    read nor written.
     """
-    if not path_exists(spark, store):
-        write_table(merge_payment_versions(None, batch), store, partition_by=["payment_month"])
+    table = PartitionedTable(spark, store, "payment_month")
+    if not table.ready():
+        table.replace_all(merge_payment_versions(None, batch))
         return
-    current = read_table(spark, store)
     ids = batch.select("payment_id").distinct()
-    moved = current.select("payment_id", "payment_month").join(ids, "payment_id", "left_semi").select("payment_month")
-    months = [r[0] for r in batch.select("payment_month").union(moved).distinct().collect()]
-    known = [m for m in months if m is not None]
-    touched = F.col("payment_month").isin(*known) if known else F.lit(False)
-    if len(known) < len(months):
-        touched = touched | F.col("payment_month").isNull()
-    merged = merge_payment_versions(current.where(touched).select(*batch.columns), batch)
-    write_table(merged, scratch, partition_by=["payment_month"])
-    overwrite_partitions(read_table(spark, scratch), store, ["payment_month"])
+    moved = read_table(spark, store).select("payment_id", "payment_month").join(ids, "payment_id", "left_semi")
+    held = [r[0] for r in moved.select("payment_month").distinct().collect()]
+    months = {*held, *(r[0] for r in batch.select("payment_month").distinct().collect())}
+    merged = merge_payment_versions(table.rows_in(list(months)).select(*batch.columns), batch)
+    table.replace(merged, scratch, held)
 
 
 def payment_status_upsert(
@@ -123,8 +120,7 @@ def payment_status_upsert(
             batch = batch.where(F.col("received_at") < F.lit(hi).cast("timestamp"))
         merge_payment_batch(spark, store, batch, f"{root}/_scratch/{batch_id}-{uuid.uuid4().hex[:8]}")
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(log)
-    # a month whose only payment moved elsewhere keeps its old partition, so versions are resolved once more
-    return merge_payment_versions(None, read_table(spark, store).select(*staged.columns))
+    return read_table(spark, store).select(*staged.columns)
 
 
 def balance_schema_evolution(

@@ -6,7 +6,7 @@ range of months from the current feeds, merges them on `snapshot_id` with the
 stored rows of those months, stages the result in a fresh folder, and then
 overwrites only those month partitions; older partitions are not read or
 rewritten. Recomputed months get their lags and trailing counts from each
-account's whole history.
+account's whole history. A refresh that was stopped is completed by the next one.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from loanbook.operators.reporting import REPORT_COLUMNS
 from loanbook.plans.build import StagedFeeds, report
-from loanbook.session import path_exists
-from loanbook.sources.tables import merge_upsert, overwrite_partitions, read_table, write_table
+from loanbook.session import visible_names
+from loanbook.sources.tables import PartitionedTable, merge_upsert, read_table
 
 PARTITION = "snapshot_month_key"
 
@@ -49,74 +49,67 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 def full_build(staged: StagedFeeds, path: str) -> DataFrame:
     """Build the whole report and replace any stored report at `path`."""
-    write_table(report(staged), path, partition_by=[PARTITION])
-    return read_report(staged.balances.sparkSession, path)
+    spark = staged.balances.sparkSession
+    PartitionedTable(spark, path, PARTITION).replace_all(report(staged))
+    return read_report(spark, path)
+
+
+def stored_months(spark: SparkSession, path: str) -> list[int]:
+    """The month keys of the stored partitions, latest first, from the folder names alone."""
+    keys = [name.partition("=")[2] for name in visible_names(spark, path)]
+    return sorted((int(key) for key in keys if key.isdigit()), reverse=True)
 
 
 def _stored_high_water(spark: SparkSession, path: str) -> dt.date | None:
-    """The stored report's latest statement date, or None when there is no (non-empty) report.
+    """The stored report's latest statement date, or None when it has no dated rows.
 
-    The latest month partition is found from the file listing alone, and only
-    that partition is scanned for the exact date, instead of reading a column
-    of every file of the report.
+    Only the latest month partition is scanned; earlier ones only where it is empty.
     """
-    if not path_exists(spark, path):
+    if not PartitionedTable(spark, path, PARTITION).ready():
         return None
     stored = read_table(spark, path)
-    keys = [
-        int(part.split("=", 1)[1])
-        for f in stored.inputFiles()
-        for part in f.split("/")
-        if part.startswith(f"{PARTITION}=") and part.split("=", 1)[1].isdigit()
-    ]
-    if not keys:
-        return stored.agg(F.max("snapshot_month")).first()[0]
-    latest = stored.where(F.col(PARTITION) == max(keys))
-    return latest.agg(F.max("snapshot_month")).first()[0]
-
-
-def _merge_months(staged: StagedFeeds, path: str, fresh: DataFrame, first_key: int, last_key: int | None, scratch: str) -> DataFrame:
-    spark = staged.balances.sparkSession
-    stored = read_table(spark, path, merge_schema=True)
-    touched = stored.where(F.col(PARTITION) >= first_key)
-    if last_key is not None:
-        touched = touched.where(F.col(PARTITION) <= last_key)
-    merged = merge_upsert(touched, fresh, ["snapshot_id"])
-    stage_path = f"{scratch.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-    write_table(merged, stage_path, partition_by=[PARTITION])
-    overwrite_partitions(read_table(spark, stage_path, merge_schema=True), path, [PARTITION])
-    return read_report(spark, path)
+    for key in stored_months(spark, path):
+        latest = stored.where(F.col(PARTITION) == key).agg(F.max("snapshot_month")).first()[0]
+        if latest is not None:
+            return latest
+    return None
 
 
-def incremental_refresh(staged: StagedFeeds, path: str, scratch: str) -> DataFrame:
+def incremental_refresh(staged: StagedFeeds, path: str, scratch: str, since: dt.date | None = None) -> DataFrame:
     """Recompute the stored report's latest month and the three before it, merge on snapshot_id.
 
-    With no stored report, or an empty one, this is a full build. Rows before
-    the horizon keep their stored values even if the feeds changed.
+    `since` moves the horizon back to the month of earlier rows known to have
+    arrived. With no stored report, or an empty one, this is a full build. Rows
+    before the horizon keep their stored values even if the feeds changed.
     """
     spark = staged.balances.sparkSession
     high_water = _stored_high_water(spark, path)
     if high_water is None:
         return full_build(staged, path)
     horizon = shift_months(high_water, -staged.cfg.restatement_months)
-    fresh = report(staged, since=horizon)
-    return _merge_months(staged, path, fresh, month_key(horizon), None, scratch)
+    if since is not None:
+        horizon = min(horizon, since.replace(day=1))
+    touched = read_table(spark, path, merge_schema=True).where(F.col(PARTITION) >= month_key(horizon))
+    merged = merge_upsert(touched, report(staged, since=horizon), ["snapshot_id"])
+    PartitionedTable(spark, path, PARTITION).replace(merged, f"{scratch.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}")
+    return read_report(spark, path)
 
 
 def restate_range(staged: StagedFeeds, path: str, first: dt.date, last: dt.date, scratch: str) -> DataFrame:
     """Replace the months first..last (by month) of the stored report with fresh values.
 
-    Stored rows of those months are all replaced; other months stay as stored.
+    Stored rows of those months are all replaced, also where no fresh row
+    follows; other months stay as stored.
     """
     spark = staged.balances.sparkSession
+    table = PartitionedTable(spark, path, PARTITION)
+    table.ready()
     first_key, last_key = month_key(first), month_key(last)
-    start = dt.date(first.year, first.month, 1)
-    fresh = report(staged, since=start).where(
+    fresh = report(staged, since=first.replace(day=1)).where(
         (F.year("snapshot_month") * 100 + F.month("snapshot_month")).between(first_key, last_key)
     )
-    stage_path = f"{scratch.rstrip('/')}/restate-{uuid.uuid4().hex[:12]}"
-    write_table(fresh, stage_path, partition_by=[PARTITION])
-    overwrite_partitions(read_table(spark, stage_path, merge_schema=True), path, [PARTITION])
+    held = [key for key in stored_months(spark, path) if first_key <= key <= last_key]
+    table.replace(fresh, f"{scratch.rstrip('/')}/restate-{uuid.uuid4().hex[:12]}", held)
     return read_report(spark, path)
 
 

@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.mergeSchema": "false",
+    # Running totals of every account and month outgrow executor memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Let a join on (account_id, month) reuse inputs already hash-partitioned
     # on account_id by the statement and payment windows, instead of
     # shuffling both sides again on the full key.
@@ -71,17 +73,23 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table exists at `path`, asked of the file system that Spark uses for it.
+def visible_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in `path`, asked of the file system that Spark uses for it.
 
-    A folder without visible files counts as absent: an empty table, or one whose
-    first write was stopped. Errors of the store are raised, not taken for absence.
+    Hidden and unfinished ones are left out; a file gives its own name, a missing
+    path none. Errors of the store are raised, not taken for absence.
     """
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     place = hadoop.Path(path)
     files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if not files.exists(place):
-        return False
-    if files.getFileStatus(place).isFile():
-        return True
-    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in files.listStatus(place))
+    names = [entry.getPath().getName() for entry in files.listStatus(place)] if files.exists(place) else []
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table exists at `path`.
+
+    A folder without visible files counts as absent: an empty table, or one whose
+    first write was stopped.
+    """
+    return bool(visible_names(spark, path))

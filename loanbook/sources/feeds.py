@@ -73,6 +73,13 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("reference_note", T.StringType()),
         ]
     ),
+    "borrower_scores": T.StructType(
+        [
+            T.StructField("borrower_id", T.StringType()),
+            T.StructField("scored_at", T.TimestampType()),
+            T.StructField("credit_score", T.IntegerType()),
+        ]
+    ),
     "risk_bands": T.StructType(
         [
             T.StructField("band_id", T.IntegerType()),

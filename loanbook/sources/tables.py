@@ -183,6 +183,84 @@ class VersionedTable:
         return read_table(self.spark, path, schema=df.schema)
 
 
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a NULL partition value
+CHANGE_SCHEMA = "change long, staged string, emptied array<string>, done boolean"
+
+
+class PartitionedTable:
+    """A stored table partitioned by one column, changed by replacing whole partitions.
+
+    Spark swaps partitions one by one, so a stopped job leaves some old and some
+    new. Each change is therefore first written in full to a folder of its own
+    and noted in `<path>_changes`; the next job that opens the table completes
+    it. A full write that was stopped leaves no table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition = partition
+        self.changes = f"{self.path}_changes"
+
+    def _last_change(self) -> dict | None:
+        if not path_exists(self.spark, self.changes):
+            return None
+        noted = self.spark.read.schema(CHANGE_SCHEMA).parquet(self.changes)
+        return noted.orderBy(F.desc("change"), F.desc("done")).first().asDict()
+
+    def _note(self, change: dict) -> None:
+        row = self.spark.createDataFrame([change], CHANGE_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.changes)
+
+    def _begin(self, staged: str | None, emptied: Sequence[str] = ()) -> dict:
+        last = self._last_change()
+        change = {"change": last["change"] + 1 if last else 0, "staged": staged, "emptied": list(emptied), "done": False}
+        self._note(change)
+        return change
+
+    def _complete(self, change: dict) -> None:
+        if path_exists(self.spark, change["staged"]):
+            overwrite_partitions(read_table(self.spark, change["staged"], merge_schema=True), self.path, [self.partition])
+        if change["emptied"]:
+            schema = read_table(self.spark, self.path).drop(self.partition).schema
+            for folder in change["emptied"]:
+                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        self._note(change | {"done": True})
+
+    def ready(self) -> bool:
+        """Complete a change that was stopped; whether there is a table with content."""
+        last = self._last_change()
+        if last and not last["done"]:
+            if last["staged"] is None:
+                return False
+            self._complete(last)
+        return path_exists(self.spark, self.path)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        change = self._begin(None)
+        write_table(rows, self.path, partition_by=[self.partition])
+        self._note(change | {"done": True})
+
+    def rows_in(self, values: Sequence) -> DataFrame:
+        """The stored rows of the partitions with these values, NULL included."""
+        known = [v for v in values if v is not None]
+        touched = F.col(self.partition).isin(*known) if known else F.lit(False)
+        if len(known) < len(values):
+            touched = touched | F.col(self.partition).isNull()
+        return read_table(self.spark, self.path, merge_schema=True).where(touched)
+
+    def replace(self, rows: DataFrame, scratch: str, values: Sequence = ()) -> None:
+        """Replace the partitions that `rows` fall in, staged in `scratch`, a fresh folder.
+
+        Partitions listed in `values` for which there are no rows become empty.
+        """
+        write_table(rows, scratch, partition_by=[self.partition])
+        emptied = set(values)
+        if emptied and path_exists(self.spark, scratch):
+            emptied -= {r[0] for r in read_table(self.spark, scratch).select(self.partition).distinct().collect()}
+        self._complete(self._begin(scratch, [f"{self.partition}={NO_VALUE if v is None else v}" for v in emptied]))
+
+
 def upsert_partitions(
     spark: SparkSession,
     path: str,
@@ -194,24 +272,20 @@ def upsert_partitions(
 ) -> None:
     """Upsert `updates` on `keys` into a table partitioned by `partition_col`.
 
-    Only the partitions the updates fall in are read, merged and overwritten
+    Only the partitions the updates fall in are read, merged and replaced
     (staged first in `scratch`, a fresh folder); the rest of the table is
     untouched. The partition column must be part of the key, so a key never
     moves between partitions.
     """
     if partition_col not in keys:
         raise ValueError("the partition column must be part of the key")
-    if not path_exists(spark, path):
-        write_table(updates, path, partition_by=[partition_col])
+    table = PartitionedTable(spark, path, partition_col)
+    if not table.ready():
+        table.replace_all(updates)
         return
     values = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    known = [v for v in values if v is not None]
-    touched = F.col(partition_col).isin(*known) if known else F.lit(False)
-    if len(known) < len(values):
-        touched = touched | F.col(partition_col).isNull()
-    stored = read_table(spark, path).where(touched).select(*updates.columns)
-    write_table(merge_upsert(stored, updates, keys, null_safe), scratch, partition_by=[partition_col])
-    overwrite_partitions(read_table(spark, scratch), path, [partition_col])
+    stored = table.rows_in(values).select(*updates.columns)
+    table.replace(merge_upsert(stored, updates, keys, null_safe), scratch)
 
 
 class BatchLog:

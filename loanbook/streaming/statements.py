@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanbook.config import RiskConfig
 from loanbook.functions.expressions import rounded_ratio
 from loanbook.operators.monitoring import TREND_BANDS, TREND_COLUMNS, month_text
 from loanbook.operators.staging import clean_balances
 from loanbook.plans.build import stage
-from loanbook.plans.report_store import incremental_refresh
+from loanbook.plans.report_store import incremental_refresh, read_report
 from loanbook.sources.feeds import FEED_SCHEMAS, Feeds, read_feed_stream
 from loanbook.session import path_exists
 from loanbook.sources.tables import BatchLog, read_table, upsert_partitions, write_table
@@ -91,9 +93,10 @@ def streaming_report_refresh(
     """Refresh the stored report once per statement micro-batch from the landed feeds.
 
     Payments are landed first; then every statement batch is landed and the
-    stored report refreshed incrementally (latest months merged on
-    snapshot_id) from all landed rows. Borrowers, accounts and bands are
-    dimension tables read as they stand.
+    stored report refreshed from all landed rows, from the earliest month on
+    that new statements or payments fall in. So the report is the same however
+    rows are dealt over batches. Payments that come without statements refresh it too.
+    Borrowers, accounts and bands are dimension tables read as they stand.
     """
     pay_landing = f"{work_dir}/landed/raw_payments"
     bal_landing = f"{work_dir}/landed/raw_monthly_balances"
@@ -104,8 +107,12 @@ def streaming_report_refresh(
         for name in ("raw_borrowers", "raw_accounts", "risk_bands")
     }
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, f"{bal_landing}/batch={batch_id}")
+    reflected = BatchLog(spark, f"{work_dir}/reflected_payments")
+
+    def refresh(statements_since: dt.date | None) -> None:
+        numbered = T.StructType([*FEED_SCHEMAS["raw_payments"].fields, T.StructField("batch", T.LongType())])
+        landed = spark.read.schema(numbered).parquet(pay_landing)
+        new = landed.where(F.col("batch") > reflected.last()).agg(F.min("payment_date"), F.max("batch")).first()
         feeds = Feeds(
             borrowers=dims["raw_borrowers"],
             accounts=dims["raw_accounts"],
@@ -113,7 +120,16 @@ def streaming_report_refresh(
             payments=read_table(spark, pay_landing, schema=FEED_SCHEMAS["raw_payments"]),
             bands=dims["risk_bands"],
         )
-        incremental_refresh(stage(feeds, cfg), report_path, f"{work_dir}/scratch")
+        since = min((d for d in (statements_since, new[0]) if d is not None), default=None)
+        if statements_since is None and new[1] is None:
+            return
+        incremental_refresh(stage(feeds, cfg), report_path, f"{work_dir}/scratch", since)
+        if new[1] is not None:
+            reflected.record(new[1])
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch, f"{bal_landing}/batch={batch_id}")
+        refresh(batch.agg(F.min("snapshot_month")).first()[0])
 
     run_available(
         read_feed_stream(spark, sources["raw_monthly_balances"], "raw_monthly_balances", files_per_batch),
@@ -121,4 +137,5 @@ def streaming_report_refresh(
         on_batch,
         "append",
     )
-    return read_table(spark, report_path, merge_schema=True)
+    refresh(None)
+    return read_report(spark, report_path)

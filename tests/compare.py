@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-FEEDS = ("raw_borrowers", "raw_accounts", "raw_monthly_balances", "raw_payments", "risk_bands", "borrower_extracts")
+FEEDS = ("raw_borrowers", "raw_accounts", "raw_monthly_balances", "raw_payments", "risk_bands", "borrower_extracts", "borrower_scores")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

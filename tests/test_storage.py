@@ -4,11 +4,16 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanbook.operators.monitoring import portfolio_by_month
+from loanbook.plans import report_store
+from loanbook.plans.build import report, stage
 from loanbook.plans.loads import payment_status_upsert
 from loanbook.session import path_exists
-from loanbook.sources.feeds import FEED_SCHEMAS, load_csv_feed
+from loanbook.sources import tables
+from loanbook.sources.feeds import FEED_SCHEMAS, load_csv_feed, load_feeds, received_before
+from tests.compare import rows_of_spark
 
 
 def test_tables_are_found_on_the_file_system_that_spark_uses(spark, scratch):
@@ -62,3 +67,52 @@ def test_portfolio_by_month_by_hand(spark):
     assert charged.estimated_loss_cad == Decimal("127.93")  # 85% of 150.50, half up
     assert (charged.no_payment_count, charged.paid_full_count, float(charged.avg_utilization_pct)) == (1, 1, 35.0)
     assert (current.account_count, current.estimated_loss_cad, current.avg_utilization_pct) == (1, Decimal("0.00"), None)
+
+
+def stop_after(monkeypatch, name, part):
+    """Make the table function `name` write only `part` of its rows once, then fail."""
+    whole = getattr(tables, name)
+
+    def stopped(df, *args, **kwargs):
+        monkeypatch.setattr(tables, name, whole)
+        whole(df.where(part), *args, **kwargs)
+        raise InterruptedError
+
+    monkeypatch.setattr(tables, name, stopped)
+
+
+def test_a_refresh_stopped_between_partitions_is_completed(spark, sf0001, scratch, monkeypatch):
+    feeds = load_feeds(spark, sf0001)
+    earlier, now = stage(received_before(feeds, dt.datetime(2025, 2, 1))), stage(feeds)
+    report_store.full_build(earlier, f"{scratch}/a")
+    report_store.full_build(earlier, f"{scratch}/b")
+    expected = report_store.incremental_refresh(now, f"{scratch}/a", f"{scratch}/tmp")
+    stop_after(monkeypatch, "overwrite_partitions", "snapshot_month_key = 202504")
+    with pytest.raises(InterruptedError):
+        report_store.incremental_refresh(now, f"{scratch}/b", f"{scratch}/tmp")
+    again = report_store.incremental_refresh(now, f"{scratch}/b", f"{scratch}/tmp")
+    assert rows_of_spark(again) == rows_of_spark(expected)
+
+
+def test_a_stopped_first_write_is_repeated_and_an_empty_report_built(spark, sf0001, scratch, monkeypatch):
+    feeds = load_feeds(spark, sf0001)
+    now = stage(feeds)
+    empty = stage(feeds.restrict(keep_balances=F.lit(False)))
+    tables.PartitionedTable(spark, f"{scratch}/r", "snapshot_month_key").replace_all(report(empty))
+    stop_after(monkeypatch, "write_table", "snapshot_month_key < 202301")
+    with pytest.raises(InterruptedError):
+        report_store.incremental_refresh(now, f"{scratch}/r", f"{scratch}/tmp")
+    assert rows_of_spark(report_store.incremental_refresh(now, f"{scratch}/r", f"{scratch}/tmp")) == rows_of_spark(
+        report_store.ordered(report(now))
+    )
+
+
+def test_stopped_payment_merges_resume(spark, sf0001, scratch, monkeypatch):
+    raw = load_feeds(spark, sf0001).payments
+    cutoffs = [dt.datetime(2024, 6, 1), dt.datetime(2025, 1, 1)]
+    expected = rows_of_spark(payment_status_upsert(spark, raw, f"{scratch}/a", cutoffs))
+    for name in ("write_table", "overwrite_partitions"):
+        stop_after(monkeypatch, name, "payment_month > '2024-02-01'")
+        with pytest.raises(InterruptedError):
+            payment_status_upsert(spark, raw, f"{scratch}/b", cutoffs)
+    assert rows_of_spark(payment_status_upsert(spark, raw, f"{scratch}/b", cutoffs)) == expected

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from loanbook.operators.features import monthly_payments
 from loanbook.operators.monitoring import delinquency_trend
 from loanbook.operators.staging import clean_balances, clean_payments
+from loanbook.plans.build import report, stage
 from loanbook.plans.history_runs import history_from_extracts
+from loanbook.plans.report_store import ordered
 from loanbook.sources.feeds import load_extracts, load_feeds
 from loanbook.streaming import history as stream_history
 from loanbook.streaming import payments as stream_payments
@@ -96,3 +98,13 @@ def test_borrower_history_stream_equals_batch_and_rejects_old_extracts(spark, sf
     stage_files(late, src)
     again = stream_history.streaming_borrower_history(spark, src, work, files_per_batch=2)
     assert rows_of_spark(again) == expected
+
+
+def test_report_refresh_does_not_depend_on_batches(spark, sf0001, scratch):
+    feeds = load_feeds(spark, sf0001)
+    files = split_by_arrival(feeds.balances, "received_at", f"{scratch}/parts", 3)
+    stage_files([files[2], files[0], files[1]], f"{scratch}/balances")
+    sources = {name: f"{sf0001}/{name}.parquet" for name in ("raw_borrowers", "raw_accounts", "raw_payments", "risk_bands")}
+    sources["raw_monthly_balances"] = f"{scratch}/balances"
+    many = stream_statements.streaming_report_refresh(spark, sources, f"{scratch}/many", files_per_batch=1)
+    assert rows_of_spark(many) == rows_of_spark(ordered(report(stage(feeds))))
