@@ -1,11 +1,10 @@
 """Benchmark items that leaked into training documents, edited copies included.
 
-Each benchmark item has seeds: runs of three words. A first pass counts how many
-documents have each seed, and every item keeps its rarer half, so common phrases
-start no comparison while a widely copied item is still found. A second pass looks
-the rare seeds up in each text and scores the passage around them against
-the item by Smith-Waterman alignment of words. The score is the aligned share of the
-item, from 0 to 1.
+Each benchmark item has seeds: runs of three words. An item is compared with every text
+that has one of them, so neither an edited copy nor a common phrase is passed over. The
+passage around the seeds is scored against the item by Smith-Waterman alignment of words.
+The score is the aligned share of the item, from 0 to 1. It can't exceed the share of the
+item's words that the passage has at all, which settles most comparisons without aligning.
 
 The benchmark is the query set: its items are taken in blocks of fixed size,
 which every task holds in memory, and each block is sought in all documents. Items of
@@ -15,7 +14,6 @@ fewer than three words and null texts are never found; equal items are all repor
 from __future__ import annotations
 
 import string
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -71,98 +69,104 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return best / (MATCH * len(item)), *span
 
 
+def ranges(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of some ranges one after another, and which range each is from."""
+    sizes = ends - begins
+    source = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(source)) + (begins - np.cumsum(sizes) + sizes)[source], source
+
+
 @dataclass
 class BenchmarkBlock:
-    """Some items as word numbers, and where each seed stands in which item."""
+    """Some items as word numbers, and where each seed stands in which item.
+
+    Item k has the words `numbers[bounds[k]:bounds[k + 1]]`. Seed i stands in the items
+    `holders[first[i]:first[i + 1]]`, at the word given by `places`.
+    """
 
     words: dict[bytes, int]
-    items: list[tuple[int, np.ndarray]]
+    item_ids: list[int]
+    numbers: np.ndarray
+    bounds: np.ndarray
     seeds: np.ndarray
-    places: dict[int, list[tuple[int, int]]]
+    first: np.ndarray
+    holders: np.ndarray
+    places: np.ndarray
 
     @classmethod
     def build(cls, rows: list[tuple[int, str]]) -> BenchmarkBlock:
         words: dict[bytes, int] = {}
-        items = [(i, np.array([words.setdefault(w, len(words)) for w in words_of(text)], np.int64)) for i, text in rows]
-        places = defaultdict(list)
-        for k, (_, numbers) in enumerate(items):
-            for at, seed in enumerate(seeds_of(numbers).tolist()):
-                places[seed].append((k, at))
+        items = [np.array([words.setdefault(w, len(words)) for w in words_of(text)], np.int64) for _, text in rows]
         if len(words) >= MOST_WORDS:
             raise ValueError("a block of the benchmark has too many different words; use smaller blocks")
-        return cls(words, items, np.array(sorted(places), np.int64), dict(places))
-
-    def keep_rare(self, documents: dict[int, int]) -> None:
-        """Only seeds that are in no more documents than the median seed of their item."""
-        own: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
-        for seed, places in self.places.items():
-            for k, at in places:
-                own[k].append((documents.get(seed, 0), seed, at))
-        self.places = defaultdict(list)
-        for k, seeds in own.items():
-            seeds.sort()
-            most = seeds[(len(seeds) - 1) // 2][0]
-            for count, seed, at in seeds:
-                if count <= most:
-                    self.places[seed].append((k, at))
-        self.places = dict(self.places)
-        self.seeds = np.array(sorted(self.places), np.int64)
-
-    def hits(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text's word numbers (-1: in no item), and the seeds found in it with their places."""
-        words = words_of(text)
-        numbers = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
+        own = [seeds_of(numbers) for numbers in items]
+        every = np.concatenate([np.zeros(0, np.int64), *own])
+        order = np.argsort(every, kind="stable")
+        seeds, first = np.unique(every[order], return_index=True)
+        holders = np.repeat(np.arange(len(own)), [len(x) for x in own])
+        places = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(x)) for x in own)])
+        return cls(
+            words,
+            [item_id for item_id, _ in rows],
+            np.concatenate([np.zeros(0, np.int64), *items]),
+            np.cumsum([0, *map(len, items)]),
+            seeds,
+            np.append(first, len(every)),
+            holders[order],
+            places[order],
+        )
+
+    def candidates(self, numbers: np.ndarray, least: float) -> Iterator[tuple[int, list[int]]]:
+        """Items that share a seed and enough words with a text, each with the places where it may start."""
         seeds = seeds_of(numbers)
         at = np.flatnonzero(seeds >= 0)
         near = np.minimum(np.searchsorted(self.seeds, seeds[at]), len(self.seeds) - 1)
-        at = at[self.seeds[near] == seeds[at]]
-        return numbers, seeds[at], at
+        same = self.seeds[near] == seeds[at]
+        at, near = at[same], near[same]
+        if not len(at):
+            return
+        entries, source = ranges(self.first[near], self.first[near + 1])
+        holders, starts = self.holders[entries], at[source] - self.places[entries]
+
+        items = np.unique(holders)
+        present = np.zeros(len(self.words), bool)
+        present[numbers[numbers >= 0]] = True
+        own, source = ranges(self.bounds[items], self.bounds[items + 1])
+        common = np.bincount(source, present[self.numbers[own]], len(items))
+        likely = np.zeros(len(self.item_ids), bool)
+        likely[items[common / (self.bounds[items + 1] - self.bounds[items]) >= least]] = True
+
+        kept = likely[holders]
+        holders, starts = holders[kept], starts[kept]
+        order = np.lexsort((starts, holders))
+        holders, starts = holders[order], starts[order]
+        cuts = np.flatnonzero(np.diff(holders)) + 1
+        for part, k in zip(np.split(starts, cuts), holders[np.append(0, cuts)] if len(holders) else (), strict=False):
+            yield int(k), np.unique(part).tolist()
 
     def leaks(self, text: str, least: float) -> list[dict]:
         """The items found in a text, each with its best score and the words it covers."""
-        if not len(self.seeds):
-            return []
-        numbers, seeds, at = self.hits(text)
-        starts: dict[int, set[int]] = defaultdict(set)
-        for seed, place in zip(seeds.tolist(), at.tolist(), strict=True):
-            for k, own in self.places[seed]:
-                starts[k].add(place - own)
+        words = words_of(text)
+        numbers = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))  # -1: in no item
         out = []
-        for k, begins in starts.items():
-            item_id, item = self.items[k]
+        for k, ordered in self.candidates(numbers, least):
+            item = self.numbers[self.bounds[k] : self.bounds[k + 1]]
             margin, best, until = len(item) // 2, (0.0, 0, 0), -1
-            ordered = sorted(begins)
             for i, begin in enumerate(ordered):  # starts that lie close share one passage
                 first = begin if until < 0 else first
                 until = begin + len(item) + margin
                 if i + 1 < len(ordered) and ordered[i + 1] - margin < until:
                     continue
                 low = max(0, first - margin)
-                score, s, e = align(item, numbers[low:until])
-                best, until = max(best, (score, low + s, low + e)), -1
+                passage, until = numbers[low:until], -1
+                if np.isin(item, passage).sum() / len(item) >= max(least, best[0]):
+                    score, s, e = align(item, passage)
+                    best = max(best, (score, low + s, low + e))
             if best[0] >= least:
-                out.append({"item_id": item_id, "score": best[0], "start": best[1], "end": best[2]})
+                out.append({"item_id": self.item_ids[k], "score": best[0], "start": best[1], "end": best[2]})
         return sorted(out, key=lambda x: x["item_id"])
 
 
-def seed_counts(spark: SparkSession, documents: DataFrame, block: BenchmarkBlock) -> dict[int, int]:
-    """In how many documents each seed of the block occurs; at most one entry per seed."""
-    shared = spark.sparkContext.broadcast(block)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(shared.value.seeds), np.int64)
-        for batch in batches:
-            for text in batch.text:
-                found = np.unique(shared.value.hits(text)[1])
-                total[np.searchsorted(shared.value.seeds, found)] += 1
-        some = np.flatnonzero(total)
-        yield pd.DataFrame({"seed": shared.value.seeds[some], "n": total[some]})
-
-    texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
-    counts = texts.mapInPandas(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    return {r["seed"]: r["n"] for r in counts.collect()}
-
-
 def leaks_column(spark: SparkSession, block: BenchmarkBlock, least: float) -> Column:
     shared = spark.sparkContext.broadcast(block)
 
@@ -185,6 +189,5 @@ def with_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame,
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
         block = BenchmarkBlock.build([tuple(r) for r in part.collect()])  # about BLOCK_ITEMS rows
         if len(block.seeds):
-            block.keep_rare(seed_counts(spark, documents, block))
             found.append(leaks_column(spark, block, least_score))
     return documents.withColumn("leaks", F.concat(*found) if found else F.array().cast(LEAKS))

@@ -165,6 +165,16 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert leaks[2][0][0] == 7 and 0.8 < leaks[2][0][1] < 1
 
 
+def test_much_edited_copies_are_found_beside_verbatim_ones(spark):
+    item = prose(44, 40)
+    edited = " ".join("changed" if i % 5 == 4 else w for i, w in enumerate(item.split()))
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    for others in ([], [item], [item, f"{prose(45, 30)} {item}"]):
+        rows = [(i, text, None) for i, text in enumerate([f"{prose(46, 90)} {edited} {prose(47, 90)}", *others])]
+        found = decontamination.with_leaks(spark, spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+        assert {r.doc_id: [x.item_id for x in r.leaks] for r in found} == {i: [7] for i in range(len(rows))}
+
+
 def test_maximal_segments_equal_the_definition():
     draw = random.Random(3)
     for _ in range(300):
