@@ -46,8 +46,8 @@ def mask_personal_data(spark: SparkSession, documents: DataFrame, source_dir: st
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing.pack(spark, packing.token_pieces(documents, tokenizer_file()).drop("ids"))
+    """Every piece of every document with its token ids and its place in sequences of 2048 tokens."""
+    return packing.pack(spark, packing.token_pieces(documents, tokenizer_file()))
 
 
 STAGES = [
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The packed sequences of the folder's documents."""
+    """The packed pieces of the folder's documents; `packing.sequences` joins them to whole sequences."""
     table = read_table(spark, source_dir, "documents")
     for name, stage in STAGES:
         folder = new_work_dir(spark, name.replace(" ", "-"))

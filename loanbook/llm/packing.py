@@ -129,8 +129,8 @@ def packing_runs(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tu
 def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Adds `sequence_id` and `offset` to pieces that have doc_id, piece and length.
 
-    The pieces are stored once in the shared work folder, so drop what is not
-    needed later, such as the ids. Repeated rows are separate pieces; an empty
+    All columns are kept. The pieces are stored once in the shared work folder and
+    shuffled once, so drop the ids where only the places are needed. Repeated rows are separate pieces; an empty
     table gives an empty result.
     """
     folder = new_work_dir(spark, "pieces")

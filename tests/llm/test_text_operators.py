@@ -214,3 +214,18 @@ def test_pipeline_keeps_columns_and_packs_everything(spark):
         out = stage(spark, table, folder)
         assert out.columns == table.columns, name
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_packed_pieces_hold_the_tokens_of_their_documents(spark, documents):
+    import corpus_pipeline
+
+    rows = [r for r in documents.collect() if r.doc_id is not None]
+    ids = BytePairEncoder(tokenizer_file()).encode([r.text or "" for r in rows])
+    expected = sorted((r.doc_id, x + b"\0" * 4) for r, x in zip(rows, ids, strict=True) if r.doc_id != 30)
+    packed = corpus_pipeline.pack_sequences(spark, documents.where("doc_id <> 30"), "")
+    pieces = {}
+    for r in packed.orderBy("doc_id", "piece").collect():
+        assert len(r.ids) == 4 * r.length and len(pieces.get(r.doc_id, b"")) == 4 * r.start
+        pieces[r.doc_id] = pieces.get(r.doc_id, b"") + r.ids
+    assert sorted(pieces.items()) == expected
+    assert packing.sequences(packed).agg(F.sum(F.octet_length("ids"))).first()[0] == sum(len(x) for _, x in expected)
