@@ -22,6 +22,28 @@ LEAST_SCORE = 0.5
 CONTEXT_CHARS = 40
 BLOCK = 1000
 
+#: Countries by the length of their bank account numbers.
+ACCOUNT_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 def only_digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -51,6 +73,17 @@ def is_bank_account(value: Column) -> Column:
     return F.length(plain).between(15, 34) & (F.aggregate(moved, F.lit(0), add) == 1)
 
 
+def account_pattern() -> str:
+    """Groups of four as far as the country's length, so that a following word isn't taken for a group; other countries have any length."""
+    known = (
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\\x20?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+        + (f"\\x20?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+        for length, countries in ACCOUNT_COUNTRIES.items()
+    )
+    other = r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(known)}|{other})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data, sought in texts that match `needs`; `context` raises the score by `raised` when it ends shortly before the span."""
@@ -79,7 +112,7 @@ KINDS = (
     Kind(
         "iban",
         r"[A-Z]{2}[0-9]{2}",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
+        account_pattern(),
         is_bank_account,
         context="iban|account|konto|compte|cuenta",
     ),

@@ -86,6 +86,15 @@ def test_personal_data_spans_and_masks(spark):
     assert masked[1] == "é [email], 10.0.0.256 [ip]" and masked[5] is None
 
 
+def test_bank_accounts_before_other_words(spark):
+    accounts = ["ES9121000418450200051332", "ES91 2100 0418 4502 0005 1332", "BE68539007547034", "AT611904300234573201", "GB82WEST12345698765432"]
+    rows = [(i, f"{account}{after}", None) for i, (account, after) in enumerate((a, b) for a in accounts for b in (" Gracias", " BIC", " 12 x", "", ". A"))]
+    table = spark.createDataFrame(rows, SCHEMA)  # account numbers of public examples
+    found = {r.doc_id: [s.value for s in r.personal_data if s.kind == "iban"] for r in pii.find_personal_data(table).collect()}
+    assert found == {i: [accounts[i // 5]] for i in range(len(rows))}
+    assert {r.text for r in pii.mask_personal_data(table).collect()} == {f"[iban]{x}" for x in (" Gracias", " BIC", " 12 x", "", ". A")}
+
+
 def test_running_totals_of_long_lists(spark):
     lengths = spark.range(1).select(F.expr("transform(sequence(1, 2500), x -> bigint(x))").alias("n"))
     totals = lengths.select(pii.running_total(F.col("n")).alias("t")).first().t
