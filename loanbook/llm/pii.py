@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 LEAST_SCORE = 0.5
 CONTEXT_CHARS = 40
 BLOCK = 1000
+#: Every match has at least two characters, so that this many matches and the gaps between them fill the context.
+CONTEXT_MATCHES = CONTEXT_CHARS // 2
 
 #: Countries by the length of their bank account numbers.
 ACCOUNT_COUNTRIES = {
@@ -166,17 +168,25 @@ def accepted(kind: Kind, value: Column, before: Column) -> tuple[Column, Column]
 
 
 def with_proposals(documents: DataFrame, kind: Kind, text: str) -> DataFrame:
-    """Adds what the pattern matches in the text (_value) and the text before each match (_gap)."""
+    """Adds what the pattern matches in the text (_value), the text between matches (_gap) and the context of each match (_before)."""
     values = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     found = documents.withColumn("_value", F.when(F.col(text).rlike(kind.needs), values).otherwise(F.array()))
-    return found.withColumn("_gap", F.when(F.size("_value") > 0, F.split(text, kind.pattern, -1)).otherwise(F.array()))
+    found = found.withColumn("_gap", F.when(F.size("_value") > 0, F.split(text, kind.pattern, -1)).otherwise(F.array()))
+    ends = F.zip_with("_gap", "_value", lambda g, v: F.right(F.concat(g, F.coalesce(v, F.lit(""))), F.lit(CONTEXT_CHARS)))
+
+    def before(gap: Column, i: Column) -> Column:
+        last = F.slice("_piece", F.greatest(i - CONTEXT_MATCHES + 1, F.lit(1)), F.least(i, F.lit(CONTEXT_MATCHES)))
+        return F.when(F.length(gap) >= CONTEXT_CHARS, gap).otherwise(F.concat(F.array_join(last, ""), gap))
+
+    several = F.size("_piece") > 2  # the last gap has no match behind it
+    return found.withColumn("_piece", ends).withColumn("_before", F.when(several, F.transform("_gap", before)).otherwise(F.col("_gap"))).drop("_piece")
 
 
 def span_of(kind: Kind, rank: int) -> Callable[[Column], Column]:
-    """From a match (_value, _gap, _end) to its span; the score is 0 where the validator fails."""
+    """From a match (_value, _before, _end) to its span; the score is 0 where the validator fails."""
 
     def span(x: Column) -> Column:
-        valid, score = accepted(kind, x["_value"], x["_gap"])
+        valid, score = accepted(kind, x["_value"], x["_before"])
         return F.struct(
             (x["_end"] - F.length(x["_value"])).alias("start"),
             F.lit(rank).alias("rank"),
@@ -189,13 +199,13 @@ def span_of(kind: Kind, rank: int) -> Callable[[Column], Column]:
     return span
 
 
-def masked_piece(kind: Kind) -> Callable[[Column, Column], Column]:
-    """From a gap and the match behind it to their masked text."""
+def masked_piece(kind: Kind) -> Callable[[Column], Column]:
+    """From a match (_value, _gap, _before) to its masked text and the gap before it."""
 
-    def piece(gap: Column, value: Column) -> Column:
-        valid, score = accepted(kind, value, gap)
-        shown = F.when(valid & (score >= LEAST_SCORE), f"[{kind.name}]").otherwise(value)
-        return F.concat(gap, F.when(value.isNotNull(), shown).otherwise(""))  # nothing follows the last gap
+    def piece(x: Column) -> Column:
+        valid, score = accepted(kind, x["_value"], x["_before"])
+        shown = F.when(valid & (score >= LEAST_SCORE), f"[{kind.name}]").otherwise(x["_value"])
+        return F.concat(x["_gap"], F.when(x["_value"].isNotNull(), shown).otherwise(""))  # nothing follows the last gap
 
     return piece
 
@@ -212,10 +222,10 @@ def find_personal_data(documents: DataFrame, kinds: tuple[Kind, ...] = KINDS) ->
         lengths = F.zip_with("_gap", "_value", lambda g, v: (F.length(g) + F.coalesce(F.length(v), F.lit(0))).cast("long"))
         ends = F.when(F.size("_length") > 0, running_total(F.col("_length"))).otherwise(F.array())
         out = out.withColumn("_length", lengths).withColumn("_end", ends)
-        matches = F.filter(F.arrays_zip("_value", "_gap", "_end"), lambda x: x["_value"].isNotNull())
+        matches = F.filter(F.arrays_zip("_value", "_before", "_end"), lambda x: x["_value"].isNotNull())
         kept = F.filter(F.transform(matches, span_of(kind, k)), lambda s: s["score"] >= LEAST_SCORE)
         out = out.withColumn(f"_spans{k}", F.when(F.size("_value") > 0, kept).otherwise(F.array()))
-        out = out.drop("_value", "_gap", "_length", "_end")
+        out = out.drop("_value", "_gap", "_before", "_length", "_end")
     every = F.sort_array(F.concat(*(f"_spans{k}" for k in range(len(kinds)))))
     shown = F.transform(every, lambda s: F.struct(*(s[c].alias(c) for c in ("kind", "start", "end", "value", "score"))))
     return out.select(*(F.col(f"`{c}`") for c in columns), shown.alias("personal_data"))
@@ -230,6 +240,6 @@ def mask_personal_data(documents: DataFrame, kinds: tuple[Kind, ...] = KINDS) ->
     out = documents
     for kind in kinds:
         out = with_proposals(out, kind, "text")
-        masked = F.array_join(F.zip_with("_gap", "_value", masked_piece(kind)), "")
-        out = out.withColumn("text", F.when(F.size("_value") > 0, masked).otherwise(F.col("text"))).drop("_value", "_gap")
+        masked = F.array_join(F.transform(F.arrays_zip("_value", "_gap", "_before"), masked_piece(kind)), "")
+        out = out.withColumn("text", F.when(F.size("_value") > 0, masked).otherwise(F.col("text"))).drop("_value", "_gap", "_before")
     return out.select(*(F.col(f"`{c}`") for c in columns))

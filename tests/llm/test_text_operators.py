@@ -95,6 +95,14 @@ def test_bank_accounts_before_other_words(spark):
     assert {r.text for r in pii.mask_personal_data(table).collect()} == {f"[iban]{x}" for x in (" Gracias", " BIC", " 12 x", "", ". A")}
 
 
+def test_context_reaches_over_earlier_matches(spark):
+    rows = [(1, "SSN 123-45-6789, 987-65-4321", None), (2, f"ssn {'x' * 30} 123-45-6789, 987-65-4321", None)]  # made-up numbers
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = {r.doc_id: [s.start for s in r.personal_data] for r in pii.find_personal_data(table).collect()}
+    assert found == {1: [4, 17], 2: [35]}
+    assert {r.doc_id: r.text for r in pii.mask_personal_data(table).collect()}[1] == "SSN [national_id], [national_id]"
+
+
 def test_running_totals_of_long_lists(spark):
     lengths = spark.range(1).select(F.expr("transform(sequence(1, 2500), x -> bigint(x))").alias("n"))
     totals = lengths.select(pii.running_total(F.col("n")).alias("t")).first().t
