@@ -170,6 +170,21 @@ def test_main_text_skips_everything_around_the_article():
     assert main_text("") == main_text("<!-- x") == "" and main_text("<p>a<p>b") == "a b"
 
 
+def test_main_text_survives_misleading_classes():
+    first, second = (f"<p>{prose(i, 40)}, {prose(i + 1, 40)}.</p>" for i in (60, 62))
+    text = re.sub("<.*?>", " ", first + second).split()
+    side = '<div class="sidebar"><p>Other, things, to, read</p></div>'
+    talk = f'<div id="comments"><p>{prose(64, 300)}</p></div>'
+    for page in (
+        f'<div class="site has-sidebar"><div class="text">{first}{second}</div>{side}</div>',
+        f'<div class="elementor-widget"><div>{first}{second}</div></div>{side}',
+        f'<div><div class="widget"><div>{first}</div></div><div class="widget"><div>{second}</div></div></div>{side}',
+        f'<div class="post comments-open"><div>{first}{second}</div>{talk}</div>',
+        f'<div class="has-sidebar"><div>{first}{second}</div>{talk}{side}</div>',
+    ):
+        assert main_text(page).split() == text
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item = prose(40, 40)
     edited = item.split()
