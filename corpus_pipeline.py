@@ -27,10 +27,15 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, source_dir:
     """One document of each group of near copies, the one with the smallest doc_id.
 
     Of exactly repeated rows one stays; documents without words or number all stay.
+    Different texts may share a doc_id, so a row is known by a hash of both.
     """
-    groups = similarity.near_duplicates(spark, documents)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns).dropDuplicates(["doc_id", "text"])
+    row = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    marked = documents.withColumn("_row", row)
+    groups = similarity.near_duplicates(spark, marked.select(F.col("_row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(marked.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    kept = marked.join(first, "_row", "left_semi").select(documents.columns)
+    return kept.union(documents.where("doc_id IS NULL")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_leaks(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:

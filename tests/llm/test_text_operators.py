@@ -261,3 +261,12 @@ def test_packed_pieces_hold_the_tokens_of_their_documents(spark, documents):
         pieces[r.doc_id] = pieces.get(r.doc_id, b"") + r.ids
     assert sorted(pieces.items()) == expected
     assert packing.sequences(packed).agg(F.sum(F.octet_length("ids"))).first()[0] == sum(len(x) for _, x in expected)
+
+
+def test_near_copies_are_dropped_by_text_not_by_number_alone(spark):
+    import corpus_pipeline
+
+    copied, clean = prose(70, 100), prose(71, 100)
+    rows = [(1, copied, None), (2, copied, None), (2, clean, None), (3, f"{clean} end", None), (4, None, None), (None, copied, None), (1, copied, None)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert {(r.doc_id, r.text) for r in left} == {(1, copied), (2, clean), (4, None), (None, copied)} and len(left) == 4
