@@ -1,7 +1,7 @@
 """Quality rules over documents: repetition inside a text, and lines that recur across documents.
 
-A line is normalised and hashed. Lines that more than `line_limit` different
-texts of one host share are boilerplate: they are removed, and a document is
+A line is normalised and hashed. Lines that more than a tenth of a host's different
+texts share, and more than `line_limit` of them, are boilerplate: they are removed, and a document is
 rejected when too little of it is left. Exact copies of a text count once, so a
 copied article isn't boilerplate. All of it runs as Spark expressions; only
 line hashes are shuffled, never texts.
@@ -21,7 +21,9 @@ SPACE = r"[\x20\x09-\x0D]+"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 LEAST_SHARE_LEFT = 0.5
-LINE_LIMIT = 100
+#: Boilerplate is in a larger share of a host's texts than this, and in more texts than the limit.
+LINE_SHARE = 0.1
+LINE_LIMIT = 10
 
 
 def words_of(text: Column) -> Column:
@@ -90,10 +92,13 @@ def judge_quality(spark: SparkSession, documents: DataFrame, host: str = "source
     with_text_statistics(marked).write.parquet(folder)
     stored = spark.read.parquet(folder)
 
-    lines = stored.select("_row", "_text", F.coalesce(F.col(f"`{host}`").cast("string"), F.lit("")).alias("_host"), F.explode("lines").alias("line"))
+    site = F.coalesce(F.col(f"`{host}`").cast("string"), F.lit("")).alias("_host")
+    sizes = stored.select(site, "_text").distinct().groupBy("_host").agg(F.count("*").alias("_texts"))
+    lines = stored.select("_row", "_text", site, F.explode("lines").alias("line"))
     lines = lines.select("_row", "_text", "_host", "line.hash", "line.words")
     texts = lines.select("_host", "hash", "_text").distinct()
-    recurring = texts.groupBy("_host", "hash").count().where(F.col("count") > line_limit).drop("count")
+    frequent = texts.groupBy("_host", "hash").count().where(F.col("count") > line_limit)
+    recurring = frequent.join(sizes, "_host").where(F.col("count") > LINE_SHARE * F.col("_texts")).select("_host", "hash")
     removed = (
         lines.join(recurring, ["_host", "hash"])
         .groupBy("_row")

@@ -150,6 +150,13 @@ def test_quality_statistics_and_recurring_lines(spark):
     assert out[9].n_words_left == 20 and not out[9].kept and not out[21].kept
 
 
+def test_recurring_lines_depend_on_their_share_of_a_host(spark):
+    rows = [(i, prose(i, 60) + ("\nread more on this page" if i % 4 == 0 else "\nseldom" if i % 20 == 1 else ""), "a") for i in range(240)]
+    for n in (60, 240):
+        judged = quality.judge_quality(spark, spark.createDataFrame(rows[:n], SCHEMA)).collect()
+        assert {r.doc_id for r in judged if r.boilerplate} == set(range(0, n, 4))
+
+
 def test_listed_and_mined_url_rules(spark):
     pages = [(i, f"https://good{i % 7}.net/news/{i}") for i in range(60)] + [(100 + i, f"http://x{i}.pills.com/buy/{i}") for i in range(20)]
     pages += [(200, None), (201, "no address"), (202, "https://new.pills.com/buy/3?q"), (203, "HTTP://a.Good1.net/en/1#x")]
