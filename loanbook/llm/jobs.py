@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import decontamination, html, packing, pii, quality, similarity, substrings, tokens, toxicity, urls
+from loanbook.llm import decontamination, html, packing, phrases, pii, quality, similarity, substrings, tokens, toxicity, urls
 
 TOKENIZER = "byte_bpe_50k.json"
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -118,3 +118,8 @@ def unrepeated_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of each document, how many repeat an earlier passage, and the digest of the rest."""
     left = substrings.without_repeats(spark, read_table(spark, source_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language."""
+    return phrases.collocations(spark, read_table(spark, source_dir, "documents"))

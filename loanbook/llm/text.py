@@ -11,36 +11,47 @@ from collections.abc import Iterator
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook.session import new_work_dir
 
-REMEMBERED = 600_000
+#: Bytes of words whose hashes are remembered at a time.
+REMEMBERED_BYTES = 8_000_000
 GROUP_CHARS = 4_000_000
+#: Bits of a table of hashes, as a power of two: 16 MB.
+TABLE_BITS = 27
 #: Odd multipliers of 64-bit hash mixing.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
 class WordHashes(dict):
-    """Remembers the hashes of words; starts afresh when it has grown large."""
+    """Remembers the hashes of words; starts afresh when their bytes have grown many."""
+
+    def __init__(self, seed: int = 0):
+        super().__init__()
+        self.seed, self.held = seed, 0
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
+        self.held += len(word)
+        if self.held > REMEMBERED_BYTES:
             self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+            self.held = len(word)
+        value = self[word] = xxhash.xxh3_64_intdigest(word, self.seed)
         return value
 
 
-KNOWN = WordHashes()
-
-
 def word_hashes(texts: list[str], lower: bool = False) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For each group of texts: which ones, all their word hashes, and where each text begins and the last ends."""
+    """For each group of texts: which ones, all their word hashes, and where each text begins and the last ends.
+
+    What it remembers goes with the call, so a reused Python worker keeps nothing.
+    """
     first, held, parts = 0, 0, []
+    known = WordHashes()
     for i, text in enumerate(texts):
         data = text.encode()
         words = (data.lower() if lower else data).split()
-        parts.append(np.fromiter(map(KNOWN.__getitem__, words), np.uint64, len(words)))
+        parts.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
         held += len(text)
         if held >= GROUP_CHARS or i == len(texts) - 1:
             yield slice(first, i + 1), np.concatenate(parts), np.cumsum([0, *map(len, parts)])
@@ -62,6 +73,27 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mixed(total)
 
 
+class BitTable:
+    """A set of hashes in a table of fixed size: it knows all its members, and a few others pass for one."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        slot = hashes >> np.uint64(64 - TABLE_BITS)
+        return (self.bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+def bit_table(hashes: DataFrame) -> BitTable:
+    """The table of the hashes in the column `hash`; what reaches the driver is bounded by its size."""
+    slot = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - TABLE_BITS}) & 63 as int))")
+    found = hashes.groupBy(F.shiftright(slot, 6).cast("int").alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
+    table[found["place"].to_numpy()] = found["bits"].to_numpy()
+    return BitTable(table.view(np.uint64))
+
+
 def stored(spark: SparkSession, table: DataFrame, label: str) -> DataFrame:
     """Writes a table to the shared work folder and reads it back, which ends its lineage."""
     folder = new_work_dir(spark, label)
