@@ -56,6 +56,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPA
             frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
             frame["doc_id"] = frame.doc_id.astype("Int64")
             yield frame
+        bpe.forget()
 
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInPandas(cut, PIECES)

@@ -29,8 +29,8 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 #: A word with or without marks behind it: the two pre-tokens of nearly every chunk.
 WORD_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 NO_RANK = np.int64(1) << 40
-#: Chunks remembered by a Python worker before it starts afresh, which bounds its memory.
-REMEMBERED = 600_000
+#: Characters of chunks remembered at a time, which bounds a Python worker's memory.
+REMEMBERED_CHARS = 2_500_000
 #: Characters of text whose chunks are held at a time.
 GROUP_CHARS = 2_000_000
 
@@ -61,6 +61,12 @@ class BytePairEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def forget(self) -> None:
+        """Drop the remembered chunks; a reused Python worker would keep them otherwise."""
+        self.known.clear()
+        self.held = 0
 
     def ranks(self, ids: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The merge rank of the pairs that start at `at`; NO_RANK where a pre-token ends or no rule fits."""
@@ -107,8 +113,6 @@ class BytePairEncoder:
 
     def learn(self, chunks: list[str]) -> None:
         """Encode chunks not met before, all at once."""
-        if len(self.known) + len(chunks) > REMEMBERED:
-            self.known.clear()
         parts = [m.groups() if (m := WORD_AND_MARKS.fullmatch(c)) else PRE_TOKEN.findall(c) for c in chunks]
         pre_tokens = list({x for part in parts for x in part if x})
         ids, counts = self.merge([x.encode() for x in pre_tokens])
@@ -132,9 +136,11 @@ class BytePairEncoder:
             held += len(text)
             if held >= GROUP_CHARS or i == len(texts) - 1:
                 new = set().union(*group).difference(self.known)
-                if len(self.known) + len(new) > REMEMBERED:
-                    self.known.clear()
+                self.held += sum(map(len, new))
+                if self.held > REMEMBERED_CHARS:
+                    self.forget()
                     new = set().union(*group)
+                    self.held = sum(map(len, new))
                 for s, k in self.special.items():
                     if s in new:
                         new.discard(s)
@@ -159,5 +165,6 @@ def token_count(text: Column, tokenizer_file: str) -> Column:
         bpe = encoder(tokenizer_file)
         for texts in batches:
             yield pd.Series([len(ids) // 4 for ids in bpe.encode(texts.tolist())], dtype="int64")
+        bpe.forget()
 
     return count(F.coalesce(text, F.lit("")))

@@ -39,7 +39,8 @@ LEAST_LOG_ODDS = 1.5
 #: What a word without a score costs a segment.
 COST = 0.02
 WORDS = re.compile(r"\w+")
-REMEMBERED = 500_000
+#: Words whose scores are remembered while a task scores its texts.
+REMEMBERED = 200_000
 RESULT = "score double, segments array<struct<start int, end int, score double>>"
 
 
@@ -47,24 +48,24 @@ def segments(places: list[int], scores: list[float], cost: float = COST) -> list
     """All maximal segments (start, end, score) of a text whose words cost `cost` but at `places`.
 
     Linear in the number of scored words: each candidate keeps the total before
-    and after it, and joins earlier ones while that raises its own score.
+    and after it, and joins earlier ones while that raises its own score. It also
+    keeps the nearest candidate with a lower total before it, so that a search
+    jumps over all those in between.
     """
-    found: list[tuple[int, int, float, float]] = []  # start, end, total before, total after
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, total before, total after, lower one
     total, last = 0.0, 0
     for at, score in zip(places, scores, strict=True):
-        before = total - cost * (at - last)
+        start, before = at, total - cost * (at - last)
         total, last = before + score, at + 1
-        new = (at, at + 1, before, total)
-        while found:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= new[2]:
-                j -= 1
-            if j < 0 or found[j][3] >= new[3]:
-                break
-            new = (found[j][0], new[1], found[j][2], new[3])
-            del found[j:]
-        found.append(new)
-    return [(s, e, after - before) for s, e, before, after in found]
+        lower = len(found) - 1
+        while lower >= 0 and found[lower][2] >= before:
+            lower = found[lower][4]
+        while lower >= 0 and found[lower][3] < total:
+            start, _, before, _, onward = found[lower]
+            del found[lower:]
+            lower = onward
+        found.append((start, last, before, total, lower))
+    return [(s, e, after - before) for s, e, before, after, _ in found]
 
 
 @dataclass
@@ -189,5 +190,6 @@ def score_texts(text: Column, model: ToxicityModel, raw: bool = False) -> Column
             out = pd.DataFrame(rows(texts), columns=["score", "segments"])
             out["segments"] = [[{"start": s, "end": e, "score": x} for s, e, x in found] for found in out.segments]
             yield out
+        model.known.clear()
 
     return score(F.coalesce(text, F.lit("")))
