@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import decontamination, html, packing, phrases, pii, quality, similarity, substrings, tokens, toxicity, urls
+from loanbook.llm import copies, decontamination, html, packing, phrases, pii, quality, similarity, substrings, tokens, toxicity, urls
+from loanbook.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -123,3 +124,9 @@ def unrepeated_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 2000 strongest phrases of two to five words in each language."""
     return phrases.collocations(spark, read_table(spark, source_dir, "documents"))
+
+
+def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's group of equal texts and whether it is the one that stays."""
+    marked = copies.exact_copies(spark, f"{source_dir}/documents.parquet", new_work_dir(spark, "exact-copies"))
+    return marked.withColumnRenamed("digest", "text_sha256")
