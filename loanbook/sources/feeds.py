@@ -8,7 +8,6 @@ yielding NULL columns. Nothing is cleaned here; staging does that.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -187,11 +186,13 @@ def received_before(feeds: Feeds, cutoff: dt.datetime) -> Feeds:
 
 
 def stream_path(path: str) -> str:
-    """A path the file stream source accepts: folders as they are, a single file as a glob."""
-    local = path.removeprefix("file:")
-    if "://" not in path and os.path.isfile(local):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    """A path the file stream source accepts, whether it is a folder or a single file.
+
+    The source takes a single file only as a pattern; the last character as a class of
+    its own matches the same path.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_feed_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
