@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.config import UTC, RiskConfig
-from loanbook.operators import analytics, history, monitoring, quality, reporting, staging
+from loanbook.operators import analytics, history, monitoring, provisions, quality, reporting, staging
 from loanbook.operators.features import monthly_payments
 from loanbook.plans import loads, report_store
 from loanbook.plans.build import StagedFeeds, features, report, stage
-from loanbook.plans.history_runs import history_from_extracts
+from loanbook.plans.history_runs import HistoryStore, history_from_extracts
 from loanbook.plans.nightly import nightly_build as run_nightly
 from loanbook.session import configure, new_work_dir
 from loanbook.sources.feeds import feed_path, load_extracts, load_feeds, read_feed, received_before
@@ -49,6 +49,7 @@ STATEMENT_CUTOFF = dt.datetime(2025, 1, 1, tzinfo=UTC)
 REPORT_CUTOFF = dt.datetime(2025, 2, 1, tzinfo=UTC)
 RESTATE_FIRST = dt.date(2024, 7, 1)
 RESTATE_LAST = dt.date(2024, 12, 1)
+REPORTING_MONTH = dt.date(2025, 4, 1)
 HISTORY_AS_OF = dt.datetime(2025, 2, 15, tzinfo=UTC)
 
 
@@ -314,6 +315,62 @@ def late_payment_arrivals(spark: SparkSession, source_dir: str, cfg: RiskConfig
     return analytics.late_payment_arrivals(load_feeds(spark, source_dir).payments, cfg)
 
 
+# Provisions, bureau and audit
+
+
+def _monthly_statements(spark: SparkSession, source_dir: str, cfg: RiskConfig) -> DataFrame:
+    feeds = load_feeds(spark, source_dir)
+    s = stage(feeds, cfg)
+    return provisions.monthly_statements(staging.clean_balances(feeds.balances, cfg, keep_received_at=True), s.accounts, s.borrowers)
+
+
+@job
+def ifrs9_stage_movement(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT_CFG) -> DataFrame:
+    """Per month, accounts and balances moving between impairment stages."""
+    return provisions.stage_movement(_monthly_statements(spark, source_dir, cfg))
+
+
+@job
+def ifrs9_loss_allowance(
+    spark: SparkSession, source_dir: str, month: dt.date = REPORTING_MONTH, cfg: RiskConfig = DEFAULT_CFG
+) -> DataFrame:
+    """Expected credit loss of each account reported in `month`; the total of each stage is written beside it."""
+    work = new_work_dir(spark, "loss-allowance")
+    allowance = provisions.loss_allowance(_monthly_statements(spark, source_dir, cfg), month, cfg.loss_given_charge_off)
+    write_table(allowance, f"{work}/accounts")
+    stored = read_table(spark, f"{work}/accounts", schema=allowance.schema)
+    write_table(stored.groupBy("stage").agg(F.sum("expected_loss_cad").alias("allowance_cad")), f"{work}/by_stage")
+    return stored
+
+
+@job
+def delinquency_episodes(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT_CFG) -> DataFrame:
+    """Every run of past-due statements of every account and how it ended."""
+    return provisions.delinquency_episodes(_monthly_statements(spark, source_dir, cfg))
+
+
+@job
+def bureau_tradeline_submission(
+    spark: SparkSession, source_dir: str, month: dt.date = REPORTING_MONTH, cfg: RiskConfig = DEFAULT_CFG
+) -> DataFrame:
+    """The month's trade lines for the credit bureau, written as CSV; accounts set aside are written with the reason."""
+    work = new_work_dir(spark, "bureau")
+    accounts = _staged(spark, source_dir, cfg).accounts
+    lines, set_aside = provisions.tradelines(_monthly_statements(spark, source_dir, cfg), accounts, month)
+    write_table(lines, f"{work}/lines")
+    stored = read_table(spark, f"{work}/lines", schema=lines.schema)
+    stored.write.option("header", True).csv(f"{work}/submission")
+    write_table(set_aside, f"{work}/set_aside")
+    return stored
+
+
+@job
+def audit_restatement_extract(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT_CFG) -> DataFrame:
+    """Account-months whose month-end figures changed after they were first reported."""
+    balances = staging.clean_balances(load_feeds(spark, source_dir).balances, cfg, keep_received_at=True)
+    return provisions.restatements(balances, cfg.restatement_months)
+
+
 # Dashboard datasets
 
 
@@ -499,6 +556,14 @@ def borrower_history_as_of(
     return history.history_as_of(_history(spark, source_dir, cfg), at)
 
 
+@job
+def borrower_history_snapshot_runs(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT_CFG) -> DataFrame:
+    """Per snapshot run: versions opened and closed, borrowers deleted, versions open after it."""
+    root = f"{new_work_dir(spark, 'borrower-history')}/history"
+    versions = history_from_extracts(spark, load_extracts(spark, source_dir), root, cfg)
+    return history.snapshot_runs(versions, HistoryStore(spark, root).runs())
+
+
 @job
 def borrower_band_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.band_migration(load_extracts(spark, source_dir))
@@ -508,7 +573,7 @@ def borrower_band_migration(spark: SparkSession, source_dir: str) -> DataFrame:
 def point_in_time_credit_band(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT_CFG) -> DataFrame:
     """Each report row with the borrower's band as it stood at the statement month's end."""
     s = _staged(spark, source_dir, cfg)
-    return history.point_in_time_band(report(s), _history(spark, source_dir, cfg), s.bands)
+    return history.point_in_time_band(report(s), _history(spark, source_dir, cfg), s.bands, s.balances)
 
 
 # Orchestration and streams

@@ -40,7 +40,7 @@ TRACKED = ("credit_score_band", "is_active")
 
 
 class HistoryRunError(ValueError):
-    """A snapshot run cannot be applied (out of order, or conflicting source rows)."""
+    """A snapshot run cannot be applied because it is not after the last one."""
 
 
 def empty_history(spark: SparkSession) -> DataFrame:
@@ -54,26 +54,16 @@ def version_id(borrower_id: Column | str, valid_from: Column | str) -> Column:
 
 
 def snapshot_source(rows: DataFrame, run_ts: dt.datetime, cfg: RiskConfig = RiskConfig()) -> DataFrame:
-    """One extract staged as the borrower feed, with as_of = the run's date; exact repeats collapse."""
-    as_of = run_ts.astimezone(dt.timezone.utc).date()
-    staged = clean_borrowers(rows, replace(cfg, as_of=as_of, run_ts=run_ts))
-    return staged.select(*SOURCE_COLUMNS).distinct()
-
-
-def conflicting_source_keys(source: DataFrame) -> DataFrame:
-    """Borrower ids carried by two or more different source rows."""
-    return source.groupBy("borrower_id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-
+    """One extract staged as the borrower feed, with as_of = the run's date, one row per borrower.
 
-def fail_on_conflicts(source: DataFrame) -> DataFrame:
-    """The source unchanged, failing the job if a borrower has two different rows.
-
-    The check is a window over borrower_id, which the snapshot's join on
-    borrower_id reuses, so it costs no separate pass over the extract.
+    Where a borrower's rows differ, the greatest by credit band, active flag, province
+    and onboarding date counts (NULL lowest), and `differs` is true.
     """
-    rows = F.count(F.lit(1)).over(Window.partitionBy("borrower_id"))
-    guard = F.when(rows > 1, F.raise_error(F.concat(F.lit("two different source rows for borrower "), F.col("borrower_id"))))
-    return source.withColumn("__guard", guard).where(F.col("__guard").isNull()).drop("__guard")
+    as_of = run_ts.astimezone(dt.timezone.utc).date()
+    staged = clean_borrowers(rows, replace(cfg, as_of=as_of, run_ts=run_ts))
+    row = F.struct("credit_score_band", "is_active", "province_code", "onboarded_at", "is_thin_file")
+    found = staged.groupBy("borrower_id").agg(F.max(row).alias("row"), (F.min(row) != F.max(row)).alias("differs"))
+    return found.select("borrower_id", "row.*", "differs").select(*SOURCE_COLUMNS, "differs")
 
 
 def apply_snapshot(
@@ -167,6 +157,29 @@ def history_deletes(history: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_runs(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run of `runs` (run_ts): versions it opened and closed, borrowers it found deleted, versions open after it.
+
+    A version that ends without a successor at the same time belongs to a borrower
+    who was absent from that run's extract.
+    """
+    following = F.lead("valid_from").over(Window.partitionBy("borrower_id").orderBy("valid_from"))
+    ends = history.select("valid_from", "valid_to", (~following.eqNullSafe(F.col("valid_to"))).cast("long").alias("gone"))
+    opened = F.struct(F.col("valid_from").alias("run_ts"), F.lit(1).alias("opened"), F.lit(0).alias("closed"), F.lit(0).cast("long").alias("gone"))
+    closed = F.struct(F.col("valid_to").alias("run_ts"), F.lit(0).alias("opened"), F.lit(1).alias("closed"), F.col("gone"))
+    events = ends.select(F.inline(F.array(opened, closed))).where("run_ts IS NOT NULL")
+    counts = events.groupBy("run_ts").agg(*[F.sum(c).alias(c) for c in ("opened", "closed", "gone")])
+    counts = runs.select("run_ts").distinct().join(counts, "run_ts", "left").na.fill(0)
+    so_far = Window.orderBy("run_ts")  # one row per run
+    return counts.select(
+        "run_ts",
+        F.col("opened").alias("versions_opened"),
+        F.col("closed").alias("versions_closed"),
+        F.col("gone").alias("borrowers_deleted"),
+        F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("open_versions"),
+    )
+
+
 def band_migration(extracts: DataFrame) -> DataFrame:
     """Borrowers moving from each band to each band between consecutive extracts.
 
@@ -197,41 +210,29 @@ def band_migration(extracts: DataFrame) -> DataFrame:
     )
 
 
-def point_in_time_band(report: DataFrame, history: DataFrame, bands: DataFrame) -> DataFrame:
+def point_in_time_band(report: DataFrame, history: DataFrame, bands: DataFrame, months: DataFrame) -> DataFrame:
     """Each report row with the borrower's band as it stood at the end of the statement month.
 
-    An as-of lookup turned into an equi-join: every version is expanded to the
-    month ends it covers (bounded by the report's latest month for open
-    versions), then joined on (borrower_id, month). Versions never overlap, so
-    each report row meets at most one.
+    An as-of lookup turned into an equi-join: every version is paired with those of the
+    statement months in `months` (snapshot_month) at whose end it was valid, then
+    joined on (borrower_id, month). Versions never overlap, so each report row meets at
+    most one. Months are few, and only those that occur are paired.
     """
-    last_month = report.agg(F.max(F.trunc("snapshot_month", "month"))).scalar()
-    start_floor = F.trunc(F.to_date("valid_from"), "month")
-    # first month end (instant t = first day of the next month) at or after valid_from
-    first_t = F.when(F.col("valid_from") == start_floor.cast("timestamp"), start_floor).otherwise(
-        F.add_months(start_floor, 1)
-    )
-    end_floor = F.trunc(F.to_date("valid_to"), "month")
-    # last t strictly before valid_to
-    last_t = F.when(F.col("valid_to").isNull(), F.add_months(last_month, 1)).otherwise(
-        F.when(F.col("valid_to") == end_floor.cast("timestamp"), F.add_months(end_floor, -1)).otherwise(end_floor)
-    )
-    covered = history.select(
+    month = F.trunc("snapshot_month", "month")
+    ends = months.select(month.alias("__month")).distinct().agg(F.array_sort(F.collect_set("__month")).alias("__months"))
+
+    def covers(month: Column) -> Column:
+        end = F.add_months(month, 1).cast("timestamp")
+        return (F.col("valid_from") <= end) & (F.col("valid_to").isNull() | (F.col("valid_to") > end))
+
+    covered = history.withColumn("__months", ends.scalar()).select(
         "borrower_id",
         F.col("credit_score_band").alias("band_at_month_end"),
-        first_t.alias("first_t"),
-        last_t.alias("last_t"),
-    ).where(F.col("first_t") <= F.col("last_t"))
-    months = covered.select(
-        "borrower_id",
-        "band_at_month_end",
-        F.explode(F.sequence("first_t", "last_t", F.expr("interval 1 month"))).alias("t"),
-    ).select("borrower_id", "band_at_month_end", F.add_months("t", -1).alias("__month"))
-    r = report.select(
-        "snapshot_id", "account_id", "borrower_id", "snapshot_month", "credit_score_risk_label"
-    ).withColumn("__month", F.trunc("snapshot_month", "month"))
+        F.explode(F.filter("__months", covers)).alias("__month"),
+    )
+    r = report.select("snapshot_id", "account_id", "borrower_id", "snapshot_month", "credit_score_risk_label").withColumn("__month", month)
     labels = bands.select(F.col("band_name"), F.col("risk_label").alias("risk_label_at_month_end"))
-    j = r.join(months, ["borrower_id", "__month"], "left")
+    j = r.join(covered, ["borrower_id", "__month"], "left")
     j = j.join(labels, j["band_at_month_end"] == labels["band_name"], "left")
     return j.select(
         "snapshot_id",

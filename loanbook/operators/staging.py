@@ -84,7 +84,9 @@ def payment_behaviour_flags(paid: Column, minimum: Column, balance: Column) -> l
     ]
 
 
-def clean_balances(raw: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
+def clean_balances(
+    raw: DataFrame, cfg: RiskConfig = RiskConfig(), keep_received_at: bool = False
+) -> DataFrame:
     """Statements with balance id, account id and month; money typed, flagged and bucketed."""
     paid = money("amount_paid_cad")
     balance = money("statement_balance_cad")
@@ -109,7 +111,7 @@ def clean_balances(raw: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
         *payment_behaviour_flags(paid, minimum, balance),
         dpd_bucket(dpd, cfg).alias("dpd_bucket"),
         (F.year(month) * 100 + F.month(month)).cast("int").alias("snapshot_month_key"),
-        _run_ts(cfg),
+        F.col("received_at") if keep_received_at else _run_ts(cfg),
     )
 
 

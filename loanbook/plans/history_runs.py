@@ -7,7 +7,8 @@ A run reads only the previous open versions, applies the extract with
 `apply_snapshot`, appends the versions it closed and writes the new open
 set, so closed history is never read or rewritten. State k is the closed
 partitions up to k plus the open folder of k. Runs must move forward in
-time: a run at or before the last applied one is rejected.
+time: a run at or before the last applied one is rejected. Borrowers whose rows
+differ within an extract are reported beside the history (`differing/run=<run>`).
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from loanbook.operators.history import (
     HistoryRunError,
     apply_snapshot,
     empty_history,
-    fail_on_conflicts,
     snapshot_source,
 )
 from loanbook.session import path_exists
@@ -38,6 +38,7 @@ class HistoryStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        self.differing_path = f"{self.root}/differing"
         self._head: dict | None = None
         self._known = False
 
@@ -46,6 +47,16 @@ class HistoryStore:
             return None
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
+    def runs(self) -> DataFrame:
+        """The time of every applied run, as `run_ts`."""
+        log = self.log()
+        log = self.spark.createDataFrame([], LOG_SCHEMA) if log is None else log
+        return log.select(F.timestamp_micros("run_micros").alias("run_ts"))
+
+    def differing(self) -> DataFrame | None:
+        """Borrowers whose rows differed within an extract, with the row that counted and the number of the run."""
+        return self.spark.read.parquet(self.differing_path) if path_exists(self.spark, self.differing_path) else None
+
     def latest(self) -> dict | None:
         if not self._known:
             log = self.log()
@@ -106,7 +117,9 @@ def apply_extract(
     previous = last_applied(table)
     if previous is not None and to_micros(run_ts) <= to_micros(previous):
         raise HistoryRunError(f"run at {run_ts} is not after the last applied run at {previous}")
-    source = fail_on_conflicts(snapshot_source(rows, run_ts, cfg))
+    source = snapshot_source(rows, run_ts, cfg)
+    run = 0 if previous is None else table.latest()["version"] + 1
+    write_table(source.where("differs").drop("differs"), f"{table.differing_path}/run={run}")
     open_rows = table.read_open()
     if open_rows is None:
         open_rows = empty_history(table.spark)

@@ -212,6 +212,11 @@ history_source AS (
         onboarded_at
     FROM borrower_extracts
     WHERE borrower_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY extract_ts, borrower_id
+        ORDER BY lower(credit_score_band) DESC NULLS LAST, is_active DESC NULLS LAST,
+            upper(province_code) DESC NULLS LAST, onboarded_at DESC NULLS LAST
+    ) = 1
 ),
 history_runs AS (
     SELECT extract_ts, row_number() OVER (ORDER BY extract_ts) AS k
@@ -252,4 +257,42 @@ borrower_history AS (
         CAST(timezone('UTC', r.extract_ts) AS TIMESTAMP) AS valid_to
     FROM history_ends AS e
     LEFT JOIN history_runs AS r ON r.k = e.end_k
+),
+statements_received AS (
+    SELECT
+        account_id,
+        CAST(date_trunc('month', snapshot_month) AS DATE) AS month,
+        balance_id,
+        days_past_due,
+        CAST(statement_balance_cad AS DECIMAL(12, 2)) AS statement_balance_cad,
+        CAST(credit_limit_cad AS DECIMAL(12, 2)) AS credit_limit_cad,
+        CASE
+            WHEN days_past_due IS NULL OR days_past_due < 0 THEN 'unknown'
+            WHEN days_past_due = 0 THEN 'current'
+            WHEN days_past_due <= 30 THEN 'dpd_1_30'
+            WHEN days_past_due <= 60 THEN 'dpd_31_60'
+            WHEN days_past_due <= 90 THEN 'dpd_61_90'
+            WHEN days_past_due <= 180 THEN 'dpd_91_180'
+            ELSE 'charge_off'
+        END AS dpd_bucket,
+        CAST(timezone('UTC', received_at) AS TIMESTAMP) AS received_at
+    FROM raw_monthly_balances
+    WHERE balance_id IS NOT NULL AND account_id IS NOT NULL AND snapshot_month IS NOT NULL
+),
+monthly_statements AS (
+    SELECT
+        *,
+        CASE
+            WHEN dpd_bucket = 'unknown' THEN 'unstaged'
+            WHEN dpd_bucket IN ('current', 'dpd_1_30') THEN 'stage_1'
+            WHEN dpd_bucket IN ('dpd_31_60', 'dpd_61_90') THEN 'stage_2'
+            ELSE 'stage_3'
+        END AS stage
+    FROM statements_received
+    WHERE account_id IN (SELECT account_id FROM stg_accounts WHERE borrower_id IN (SELECT borrower_id FROM stg_borrowers))
+    QUALIFY row_number() OVER (
+        PARTITION BY account_id, month
+        ORDER BY received_at DESC, balance_id DESC, days_past_due DESC NULLS LAST,
+            statement_balance_cad DESC NULLS LAST, credit_limit_cad DESC NULLS LAST
+    ) = 1
 )

@@ -57,10 +57,24 @@ def test_run_must_move_forward(spark, scratch):
         run(spark, root, T2, [("B1", "ON", "fair", True)])
 
 
-def test_conflicting_rows_fail_and_exact_repeats_do_not(spark, scratch):
-    run(spark, f"{scratch}/a", T1, [("B1", "ON", "good", True), ("B1", "ON", "good", True)])
-    with pytest.raises(Exception, match="two different source rows"):
-        run(spark, f"{scratch}/b", T1, [("B1", "ON", "good", True), ("B1", "ON", "fair", True)])
+def test_greatest_of_differing_rows_counts_and_is_reported(spark, scratch):
+    rows = [("B1", "ON", "fair", True), ("B1", "BC", "good", None), ("B1", "AB", "good", False), ("B2", "ON", None, True), ("B2", "ON", None, True)]
+    out = run(spark, scratch, T1, rows)
+    assert sorted((r.borrower_id, r.province_code, r.credit_score_band, r.is_active) for r in out.collect()) == [
+        ("B1", "AB", "good", False), ("B2", "ON", None, True)
+    ]
+    run(spark, scratch, T2, [("B1", "AB", "good", False), ("B2", "ON", "fair", True), ("B2", "PE", "fair", True)])
+    reported = HistoryStore(spark, scratch).differing().collect()
+    assert sorted((r.run, r.borrower_id, r.province_code) for r in reported) == [(0, "B1", "AB"), (1, "B2", "PE")]
+
+
+def test_runs_balance_and_unchanged_ones_are_listed(spark, scratch):
+    run(spark, scratch, T1, [("B1", "ON", "good", True), ("B2", "ON", "fair", True)])
+    run(spark, scratch, T2, [("B1", "ON", "good", True), ("B2", "ON", "fair", True)])
+    out = run(spark, scratch, T3, [("B1", "ON", "fair", True), ("B3", "ON", None, None)])
+    runs = h.snapshot_runs(out, HistoryStore(spark, scratch).runs()).orderBy("run_ts").collect()
+    t1, t2, t3 = (t.replace(tzinfo=None) for t in (T1, T2, T3))
+    assert [tuple(r) for r in runs] == [(t1, 2, 0, 0, 2), (t2, 0, 0, 0, 2), (t3, 2, 2, 1, 2)]
 
 
 def test_intervals_never_overlap_and_each_state_is_kept(spark, sf001, scratch):
@@ -89,5 +103,5 @@ def test_as_of_and_point_in_time_lookup(spark, scratch):
         "snapshot_id string, account_id string, borrower_id string, snapshot_month date, credit_score_risk_label string",
     )
     bands = spark.createDataFrame([(2, "fair", 560, 659, "medium_high"), (3, "good", 660, 724, "medium")], FEED_SCHEMAS["risk_bands"])
-    got = {r.snapshot_id: (r.band_at_month_end, r.risk_label_at_month_end) for r in h.point_in_time_band(report, hist, bands).collect()}
+    got = {r.snapshot_id: (r.band_at_month_end, r.risk_label_at_month_end) for r in h.point_in_time_band(report, hist, bands, report).collect()}
     assert got == {"S1": ("fair", "medium_high"), "S2": ("good", "medium"), "S3": ("good", "medium")}
