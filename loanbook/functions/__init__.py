@@ -6,7 +6,6 @@ from loanbook.functions.expressions import (
     delinquency_tier,
     dpd_bucket,
     money,
-    round_half_up,
     safe_divide,
     surrogate_key,
     to_decimal,
@@ -18,7 +17,6 @@ __all__ = [
     "delinquency_tier",
     "dpd_bucket",
     "money",
-    "round_half_up",
     "safe_divide",
     "surrogate_key",
     "to_decimal",

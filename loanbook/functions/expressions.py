@@ -75,16 +75,6 @@ def surrogate_key(a: Column | str, b: Column | str) -> Column:
     return F.md5(F.concat(_col(a).cast("string"), F.lit("|"), _col(b).cast("string")))
 
 
-def round_half_up(x: Column | str, digits: int) -> Column:
-    """Round a double half away from zero on its decimal value, returning double.
-
-    The value goes through an exact decimal so that 0.125 rounds to 0.13 and
-    the result does not depend on binary representation noise.
-    """
-    c = _col(x)
-    return F.round(c.cast("decimal(38,10)"), digits).cast("double")
-
-
 def to_decimal(x: Column | str, precision: int, scale: int) -> Column:
     """Cast to decimal(precision, scale); values are rounded half up."""
     return _col(x).cast(f"decimal({precision},{scale})")

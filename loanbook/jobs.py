@@ -14,17 +14,19 @@ from __future__ import annotations
 import datetime as dt
 import functools
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.config import UTC, RiskConfig
-from loanbook.operators import analytics, history, monitoring, provisions, quality, reporting, staging
+from loanbook.operators import analytics, history, monitoring, prediction, provisions, quality, reporting, staging
 from loanbook.operators.features import monthly_payments
 from loanbook.plans import loads, report_store
 from loanbook.plans.build import StagedFeeds, features, report, stage
 from loanbook.plans.history_runs import HistoryStore, history_from_extracts
-from loanbook.plans.nightly import nightly_build as run_nightly
+from loanbook.plans.nightly import Warehouse, compare_tables
+from loanbook.plans.summary_store import refresh_summary
 from loanbook.session import configure, new_work_dir
 from loanbook.sources.feeds import feed_path, load_extracts, load_feeds, read_feed, received_before
 from loanbook.sources.tables import read_table, write_table
@@ -49,6 +51,7 @@ STATEMENT_CUTOFF = dt.datetime(2025, 1, 1, tzinfo=UTC)
 REPORT_CUTOFF = dt.datetime(2025, 2, 1, tzinfo=UTC)
 RESTATE_FIRST = dt.date(2024, 7, 1)
 RESTATE_LAST = dt.date(2024, 12, 1)
+LEARN_UNTIL, SCORE_FROM, DECIDED_UNTIL = dt.date(2023, 10, 1), dt.date(2024, 5, 1), dt.date(2024, 10, 1)
 REPORTING_MONTH = dt.date(2025, 4, 1)
 HISTORY_AS_OF = dt.datetime(2025, 2, 15, tzinfo=UTC)
 
@@ -200,6 +203,20 @@ def portfolio_risk_summary(spark: SparkSession, source_dir: str, cfg: RiskConfig
     return read_table(spark, path).orderBy(F.col("snapshot_month").desc(), "product_type", "dpd_bucket")
 
 
+@job
+def stored_summary_refresh(
+    spark: SparkSession, source_dir: str, stored_cutoff: dt.datetime = REPORT_CUTOFF, cfg: RiskConfig = DEFAULT_CFG
+) -> DataFrame:
+    """Refresh a stored report and then only those months of its stored summary that this rewrote."""
+    feeds = load_feeds(spark, source_dir)
+    work = new_work_dir(spark, "summary-refresh")
+    report_path, path, scratch = f"{work}/credit_report", f"{work}/portfolio_risk_summary", f"{work}/scratch"
+    report_store.full_build(stage(received_before(feeds, stored_cutoff), cfg), report_path)
+    refresh_summary(spark, report_path, path, scratch)
+    report_store.incremental_refresh(stage(feeds, cfg), report_path, scratch)
+    return refresh_summary(spark, report_path, path, scratch)
+
+
 @job
 def vintage_curve(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT_CFG) -> DataFrame:
     """Charge-off rows, loss and balance per opening quarter and month on book, 0..24."""
@@ -315,6 +332,23 @@ def late_payment_arrivals(spark: SparkSession, source_dir: str, cfg: RiskConfig
     return analytics.late_payment_arrivals(load_feeds(spark, source_dir).payments, cfg)
 
 
+@job
+def charge_off_prediction(
+    spark: SparkSession,
+    source_dir: str,
+    learn_until: dt.date = LEARN_UNTIL,
+    score_from: dt.date = SCORE_FROM,
+    decided_until: dt.date = DECIDED_UNTIL,
+    cfg: RiskConfig = DEFAULT_CFG,
+) -> DataFrame:
+    """Probability that an account charges off within six months, for each account and month from `score_from` on."""
+    work = new_work_dir(spark, "charge-off-model")
+    write_table(prediction.account_months(features(_staged(spark, source_dir, cfg)), decided_until), f"{work}/months")
+    months = read_table(spark, f"{work}/months")
+    learned = prediction.fit_charge_off_model(months, learn_until, f"{work}/model")
+    return prediction.score_months(months.where(F.col("month") >= F.lit(score_from)), f"{work}/model" if learned else None)
+
+
 # Provisions, bureau and audit
 
 
@@ -455,10 +489,11 @@ def data_quality_report(spark: SparkSession, source_dir: str, cfg: RiskConfig =
     """All 32 checks over staged feeds, stored report, summary and bands; failing rows kept."""
     s = _staged(spark, source_dir, cfg)
     stored = _stored_report(spark, source_dir, cfg)
-    inputs = quality.QualityInputs(
-        s.borrowers, s.accounts, s.balances, s.payments, stored, reporting.portfolio_risk_summary(stored), s.bands
-    )
-    write_table(quality.failing_rows(inputs), f"{new_work_dir(spark, 'quality')}/failing_rows")
+    work = new_work_dir(spark, "quality")
+    write_table(reporting.portfolio_risk_summary(stored), f"{work}/summary")
+    summary = read_table(spark, f"{work}/summary")
+    inputs = quality.QualityInputs(s.borrowers, s.accounts, s.balances, s.payments, stored, summary, s.bands)
+    write_table(quality.failing_rows(inputs), f"{work}/failing_rows")
     return quality.quality_report(inputs)
 
 
@@ -580,8 +615,37 @@ def point_in_time_credit_band(spark: SparkSession, source_dir: str, cfg: RiskCon
 
 
 @job
-def nightly_build(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT_CFG) -> DataFrame:
-    return run_nightly(spark, source_dir, new_work_dir(spark, "warehouse"), cfg)
+def nightly_build(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, cfg: RiskConfig = DEFAULT_CFG
+) -> DataFrame:
+    """Run a night over the warehouse folder (a new one by default); returns the rows of each lasting table."""
+    house = Warehouse(spark, warehouse or new_work_dir(spark, "warehouse"))
+    house.run_night(load_feeds(spark, source_dir), load_extracts(spark, source_dir), cfg)
+    sizes = [t.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, t in house.tables().items()]
+    return functools.reduce(DataFrame.union, sizes)
+
+
+@job
+def nightly_warehouse_refresh(
+    spark: SparkSession, source_dir: str, first_night_ends: dt.datetime = REPORT_CUTOFF, cfg: RiskConfig = DEFAULT_CFG
+) -> DataFrame:
+    """Two nights over one warehouse: what the second kept, changed and added in each lasting table.
+
+    The first night sees what had arrived before `first_night_ends`, the second all.
+    """
+    work = new_work_dir(spark, "warehouse")
+    house = Warehouse(spark, f"{work}/tables")
+    feeds, extracts = load_feeds(spark, source_dir), load_extracts(spark, source_dir)
+    day_before = (first_night_ends - dt.timedelta(days=1)).date()
+    first = replace(cfg, as_of=day_before, run_ts=dt.datetime.combine(day_before, dt.time(), UTC))
+    early = extracts.where(F.col("extract_ts") < F.lit(first_night_ends).cast("timestamp"))
+    house.run_night(received_before(feeds, first_night_ends), early, first)
+    before = {}
+    for name, table in house.tables().items():  # the second night rewrites parts of them
+        write_table(table, f"{work}/first_night/{name}")
+        before[name] = read_table(spark, f"{work}/first_night/{name}", schema=table.schema)
+    house.run_night(feeds, extracts, cfg)
+    return compare_tables(before, house.tables())
 
 
 @job

@@ -7,6 +7,7 @@ failure count; row-level checks of one table share a single aggregation.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -127,8 +128,8 @@ RELATIONSHIP_CHECKS = [
     ("staged_monthly_balances", "account_id", "staged_accounts", "account_id"),
 ]
 REPORT_ROW_CHECKS = [
-    ("chargeoff_exposure", "estimated_loss_exposure_cad", check_chargeoff_exposure),
-    ("no_negative_shortfall", "payment_shortfall_cad", check_shortfall),
+    ("chargeoff_exposure", "estimated_loss_exposure_cad", "dpd_bucket = 'charge_off' AND estimated_loss_exposure_cad <= 0"),
+    ("no_negative_shortfall", "payment_shortfall_cad", "payment_shortfall_cad < 0"),
 ]
 
 
@@ -165,11 +166,7 @@ def quality_report(inputs: QualityInputs) -> DataFrame:
                 bad = F.when(F.col(col).isNotNull() & ~F.col(col).isin(*values), F.col(col))
                 rows.append(_row("accepted_values", t, col, F.count_distinct(bad)))
         if table == "credit_report":
-            co = (F.col("dpd_bucket") == "charge_off") & (F.col("estimated_loss_exposure_cad") <= 0)
-            rows.append(_row("chargeoff_exposure", table, "estimated_loss_exposure_cad", F.count_if(co)))
-            rows.append(
-                _row("no_negative_shortfall", table, "payment_shortfall_cad", F.count_if(F.col("payment_shortfall_cad") < 0))
-            )
+            rows += [_row(check, table, column, F.count_if(F.expr(failed))) for check, column, failed in REPORT_ROW_CHECKS]
         if rows:
             parts.append(df.agg(F.array(*rows).alias("r")).select(F.inline("r")))
     for table, col in UNIQUE_CHECKS:
@@ -182,44 +179,32 @@ def quality_report(inputs: QualityInputs) -> DataFrame:
     return out.withColumn("passed", F.col("failures") == 0).orderBy("check_name", "table_name", "column_name")
 
 
-def quality_failures(inputs: QualityInputs) -> dict[str, DataFrame]:
-    """The failing rows of every check, keyed 'check.table.column', for inspection."""
-    tables = inputs.tables()
-    out: dict[str, DataFrame] = {}
-    for table, col in UNIQUE_CHECKS:
-        out[f"unique.{table}.{col}"] = check_unique(tables[table], col)
-    for table, col in NOT_NULL_CHECKS:
-        out[f"not_null.{table}.{col}"] = check_not_null(tables[table], col)
-    for table, col, values in ACCEPTED_VALUE_CHECKS:
-        out[f"accepted_values.{table}.{col}"] = check_accepted_values(tables[table], col, values)
-    for child, col, parent, field in RELATIONSHIP_CHECKS:
-        out[f"relationships.{child}.{col}"] = check_relationship(tables[child], col, tables[parent], field)
-    for name, col, fn in REPORT_ROW_CHECKS:
-        out[f"{name}.credit_report.{col}"] = fn(inputs.report)
-    return out
-
-
 def failing_rows(inputs: QualityInputs) -> DataFrame:
     """Every check's failing rows in one table: check, table, column and the row as JSON.
 
-    One table instead of one per check, so keeping the rows for inspection is
-    a single write whatever the number of checks.
+    Checks of single rows share one pass over their table, which tags each row with all
+    the checks it fails. Repeated keys appear once, with their number of rows.
     """
-    parts = []
-    for key, df in quality_failures(inputs).items():
-        check, table, column = key.split(".", 2)
-        parts.append(
-            df.select(
-                F.lit(check).alias("check_name"),
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.to_json(F.struct(*df.columns)).alias("row_json"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = inputs.tables()
+
+    def noted(df: DataFrame, check: str, table: str, column: str) -> DataFrame:
+        names = [F.lit(x).alias(name) for x, name in ((check, "check_name"), (table, "table_name"), (column, "column_name"))]
+        return df.select(*names, F.to_json(F.struct(*df.columns)).alias("row_json"))
+
+    parts = [noted(check_unique(tables[table], col), "unique", table, col) for table, col in UNIQUE_CHECKS]
+    for child, col, parent, field in RELATIONSHIP_CHECKS:
+        parts.append(noted(check_relationship(tables[child], col, tables[parent], field), "relationships", child, col))
+    for table, df in tables.items():
+        failures = [(F.col(c).isNull(), "not_null", c) for t, c in NOT_NULL_CHECKS if t == table]
+        failures += [(~F.col(c).isin(*values), "accepted_values", c) for t, c, values in ACCEPTED_VALUE_CHECKS if t == table]
+        if table == "credit_report":
+            failures += [(F.expr(failed), check, column) for check, column, failed in REPORT_ROW_CHECKS]
+        if failures:
+            tags = [F.when(bad, F.struct(F.lit(check).alias("check_name"), F.lit(c).alias("column_name"))) for bad, check, c in failures]
+            tagged = df.select(F.array_compact(F.array(*tags)).alias("failed"), F.struct(*df.columns).alias("row")).where(F.size("failed") > 0)
+            found = tagged.select(F.inline("failed"), F.to_json("row").alias("row_json"))
+            parts.append(found.select("check_name", F.lit(table).alias("table_name"), "column_name", "row_json"))
+    return functools.reduce(DataFrame.union, parts)
 
 
 def duplicate_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from loanbook.config import RiskConfig
 from loanbook.operators.analytics import latest_payment_versions
 from loanbook.operators.staging import clean_balances, clean_payments, incremental_date_filter
-from loanbook.sources.feeds import FEED_SCHEMAS, feed_path, read_feed
+from loanbook.sources.feeds import FEED_SCHEMAS, LENDING_FEEDS, feed_path, load_csv_feed, read_feed
+from loanbook.sources.lookups import risk_bands
 from loanbook.session import path_exists
 from loanbook.sources.tables import (
     PartitionedTable,
@@ -44,6 +46,35 @@ def ingest_raw_feeds(spark: SparkSession, source_dir: str, target_dir: str) -> D
     return out_df
 
 
+def load_csv_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The lending feeds delivered as `<folder>/<name>.csv`, and the band lookup.
+
+    Where no band file comes, the built-in bands are used.
+    """
+    feeds = {name: load_csv_feed(spark, f"{folder}/{name}.csv", FEED_SCHEMAS[name]) for name in LENDING_FEEDS}
+    bands = f"{folder}/risk_bands.csv"
+    delivered = path_exists(spark, bands)
+    return feeds | {"risk_bands": load_csv_feed(spark, bands, FEED_SCHEMAS["risk_bands"]) if delivered else risk_bands(spark)}
+
+
+def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: its type, the table's rows, NULLs and distinct values."""
+    parts = []
+    for name, table in tables.items():
+        columns = [
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.lit(kind).alias("column_type"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.col(column).isNull()).alias("null_count"),
+                F.count_distinct(column).alias("distinct_count"),
+            )
+            for column, kind in table.dtypes
+        ]
+        parts.append(table.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns")))
+    return functools.reduce(DataFrame.union, parts)
+
+
 def split_by_arrival(raw: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Rows received before the cut-off, and rows received at or after it."""
     ts = F.lit(cutoff).cast("timestamp")

@@ -1,93 +1,135 @@
-"""The nightly build: load, refresh the report, rebuild the summary, check, record history.
+"""The nightly build over one lasting warehouse.
 
-Every step writes under one run folder so a rerun with the same inputs and
-run time reproduces the same tables. The borrower history lives at a fixed
-location shared by successive nights and only moves forward in time.
+A night lands the feeds as delivered, sets rejected rows aside, refreshes the stored
+report, rebuilds the summary months that this changed, runs all checks, writes the
+dashboard document and applies new borrower extracts to the history. Each finished
+step is recorded under the night's run time and id: a night that was stopped goes on with the step
+it was in, and repeating a finished night changes nothing.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.config import RiskConfig
-from loanbook.operators.monitoring import (
-    dashboard_document,
-    delinquency_trend,
-    nsf_trend,
-    portfolio_by_month,
-    portfolio_kpis,
-    province_breakdown,
-)
+from loanbook.operators import monitoring
+from loanbook.operators.history import empty_history
 from loanbook.operators.quality import QualityInputs, failing_rows, quality_report
-from loanbook.operators.reporting import portfolio_risk_summary
 from loanbook.operators.staging import quarantine_rejected_rows
-from loanbook.plans.history_runs import history_from_extracts
-from loanbook.plans.loads import ingest_raw_feeds
-from loanbook.plans.build import stage
-from loanbook.plans.report_store import incremental_refresh
-from loanbook.sources.feeds import FEED_SCHEMAS, Feeds, load_extracts
+from loanbook.plans.build import StagedFeeds, stage
+from loanbook.plans.history_runs import HistoryStore, history_from_extracts
+from loanbook.plans.report_store import incremental_refresh, read_report
+from loanbook.plans.summary_store import read_summary, refresh_summary
+from loanbook.session import path_exists
+from loanbook.sources.feeds import FEED_SCHEMAS, Feeds
 from loanbook.sources.tables import read_table, write_table
 
+STEP_SCHEMA = "night string, step string"
+NAMES = {"borrowers": "raw_borrowers", "accounts": "raw_accounts", "balances": "raw_monthly_balances", "payments": "raw_payments", "bands": "risk_bands"}
+#: Columns that tell when a row was loaded, not what it says.
+LOAD_COLUMNS = ("_loaded_at", "_run_id")
+FLOAT_TOLERANCE = 1e-9
 
-def nightly_build(
-    spark: SparkSession, source_dir: str, warehouse: str, cfg: RiskConfig = RiskConfig()
-) -> DataFrame:
-    """Run the whole nightly sequence; return one row per step with its row count.
 
-    Steps: land the feeds as delivered, set rejected rows aside, refresh the
-    stored report incrementally, rebuild the summary, run the 32 checks and
-    keep their failing rows, write the dashboard document, then apply any new
-    borrower extracts to the history.
-    """
-    root = warehouse.rstrip("/")
-    landed = f"{root}/landed/{cfg.run_id}"
-    load_counts = ingest_raw_feeds(spark, source_dir, landed)
-    feeds = Feeds(
-        borrowers=read_table(spark, f"{landed}/raw_borrowers", schema=FEED_SCHEMAS["raw_borrowers"]),
-        accounts=read_table(spark, f"{landed}/raw_accounts", schema=FEED_SCHEMAS["raw_accounts"]),
-        balances=read_table(spark, f"{landed}/raw_monthly_balances", schema=FEED_SCHEMAS["raw_monthly_balances"]),
-        payments=read_table(spark, f"{landed}/raw_payments", schema=FEED_SCHEMAS["raw_payments"]),
-        bands=read_table(spark, f"{landed}/risk_bands", schema=FEED_SCHEMAS["risk_bands"]),
-    )
-    write_table(
-        quarantine_rejected_rows(feeds.borrowers, feeds.accounts, feeds.balances, feeds.payments),
-        f"{root}/quarantine/{cfg.run_id}",
-    )
-    staged = stage(feeds, cfg)
-    report = incremental_refresh(staged, f"{root}/credit_report", f"{root}/scratch/{cfg.run_id}")
-    summary_path = f"{root}/portfolio_risk_summary"
-    write_table(portfolio_risk_summary(report), summary_path)
-    summary = read_table(spark, summary_path)
-
-    inputs = QualityInputs(staged.borrowers, staged.accounts, staged.balances, staged.payments, report, summary, staged.bands)
-    checks_path = f"{root}/quality/{cfg.run_id}"
-    write_table(quality_report(inputs), f"{checks_path}/report")
-    write_table(failing_rows(inputs), f"{checks_path}/failing_rows")
-
-    doc = dashboard_document(
-        portfolio_kpis(staged.accounts, staged.balances),
-        delinquency_trend(staged.balances, cfg),
-        portfolio_by_month(staged.balances, staged.accounts, cfg),
-        nsf_trend(staged.payments, cfg),
-        province_breakdown(staged.accounts, staged.borrowers),
+class Warehouse:
+    """The stored tables below one folder, refreshed night by night."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The tables that last, as they stand."""
+        history = HistoryStore(self.spark, f"{self.root}/borrower_history").read()
+        return {
+            "credit_report": read_report(self.spark, f"{self.root}/credit_report"),
+            "portfolio_risk_summary": read_summary(self.spark, f"{self.root}/portfolio_risk_summary"),
+            "data_quality_report": read_table(self.spark, f"{self.root}/data_quality_report"),
+            "borrower_history": empty_history(self.spark) if history is None else history,
+        }
+
+    def run_night(self, feeds: Feeds, extracts: DataFrame, cfg: RiskConfig = RiskConfig()) -> None:
+        """Run the steps of this night that are not recorded as finished."""
+        night = f"{cfg.run_ts:%Y%m%dT%H%M%S}-{cfg.run_id}"
+        own = f"{self.root}/nights/{night}"
+        steps: dict[str, Callable[[], object]] = {
+            "land": lambda: self.land(feeds, own),
+            "credit_report": lambda: incremental_refresh(self.landed(own, cfg), f"{self.root}/credit_report", f"{own}/scratch"),
+            "portfolio_risk_summary": lambda: refresh_summary(
+                self.spark, f"{self.root}/credit_report", f"{self.root}/portfolio_risk_summary", f"{own}/scratch"
+            ),
+            "data_quality_report": lambda: self.check(self.landed(own, cfg), own),
+            "dashboard": lambda: write_table(dashboard(self.landed(own, cfg)), f"{own}/dashboard"),
+            "borrower_history": lambda: history_from_extracts(self.spark, extracts, f"{self.root}/borrower_history", cfg),
+        }
+        log = f"{self.root}/_steps"
+        noted = self.spark.read.schema(STEP_SCHEMA).parquet(log).where(F.col("night") == night).collect() if path_exists(self.spark, log) else []
+        finished = {row["step"] for row in noted}
+        for name, step in steps.items():
+            if name not in finished:
+                step()
+                self.spark.createDataFrame([(night, name)], STEP_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+
+    def land(self, feeds: Feeds, own: str) -> None:
+        for field, name in NAMES.items():
+            write_table(getattr(feeds, field), f"{own}/feeds/{name}")
+        f = feeds
+        write_table(quarantine_rejected_rows(f.borrowers, f.accounts, f.balances, f.payments), f"{own}/quarantine")
+
+    def landed(self, own: str, cfg: RiskConfig) -> StagedFeeds:
+        read = {field: read_table(self.spark, f"{own}/feeds/{name}", schema=FEED_SCHEMAS[name]) for field, name in NAMES.items()}
+        return stage(Feeds(**read), cfg)
+
+    def check(self, staged: StagedFeeds, own: str) -> None:
+        report = read_report(self.spark, f"{self.root}/credit_report")
+        summary = read_summary(self.spark, f"{self.root}/portfolio_risk_summary")
+        inputs = QualityInputs(staged.borrowers, staged.accounts, staged.balances, staged.payments, report, summary, staged.bands)
+        write_table(failing_rows(inputs), f"{own}/failing_rows")
+        write_table(quality_report(inputs), f"{self.root}/data_quality_report")
+
+
+def dashboard(s: StagedFeeds) -> DataFrame:
+    """The five dashboard datasets as one document."""
+    return monitoring.dashboard_document(
+        monitoring.portfolio_kpis(s.accounts, s.balances),
+        monitoring.delinquency_trend(s.balances, s.cfg),
+        monitoring.portfolio_by_month(s.balances, s.accounts, s.cfg),
+        monitoring.nsf_trend(s.payments, s.cfg),
+        monitoring.province_breakdown(s.accounts, s.borrowers),
     )
-    write_table(doc, f"{root}/dashboard/{cfg.run_id}")
 
-    history = history_from_extracts(spark, load_extracts(spark, source_dir), f"{root}/borrower_history", cfg)
 
-    steps = [
-        load_counts.select(F.concat(F.lit("load:"), "table_name").alias("step"), "row_count"),
-        _count("credit_report", report),
-        _count("portfolio_risk_summary", summary),
-        _count("quality_checks", read_table(spark, f"{checks_path}/report")),
-        _count("borrower_history", history),
-    ]
-    out = steps[0]
-    for s in steps[1:]:
-        out = out.unionByName(s)
-    return out
+def unchanged_rows(before: DataFrame, after: DataFrame, ignored: Sequence[str] = LOAD_COLUMNS) -> DataFrame:
+    """How many rows of `before` are in `after` too (`rows_unchanged`), repeated rows paired one to one.
+
+    NULL equals NULL, and floats may differ by 1e-9. Equal rows are counted before they are compared.
+    """
+    kinds = {name: kind for name, kind in before.dtypes if name not in ignored}
+    floats = [name for name, kind in kinds.items() if kind in ("float", "double")]
+    exact = [name for name in kinds if name not in floats]
+
+    def counted(table: DataFrame, side: str) -> DataFrame:
+        named = table.select(*[F.col(c).alias(f"{side}_{c}") for c in kinds])
+        return named.groupBy(*named.columns).agg(F.count("*").alias(f"{side}__rows"))
+
+    x, y = counted(before, "x"), counted(after, "y")
+    same = [F.col(f"x_{c}").eqNullSafe(F.col(f"y_{c}")) for c in exact]
+    for c in floats:
+        near = F.abs(F.col(f"x_{c}") - F.col(f"y_{c}")) <= FLOAT_TOLERANCE
+        same.append(F.col(f"x_{c}").eqNullSafe(F.col(f"y_{c}")) | F.coalesce(near, F.lit(False)))
+    pairs = x.join(y, functools.reduce(lambda a, b: a & b, same))
+    return pairs.agg(F.coalesce(F.sum(F.least("x__rows", "y__rows")), F.lit(0)).alias("rows_unchanged"))
 
 
-def _count(step: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(step).alias("step"), "row_count")
+def compare_tables(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Per stored table its rows before and after a night, and those of the first that are still there."""
+    parts = []
+    for name, table in before.items():
+        sizes = [t.agg(F.count("*").alias(f"rows_{side}")) for t, side in ((table, "before"), (after[name], "after"))]
+        row = unchanged_rows(table, after[name])
+        parts.append(row.select(F.lit(name).alias("table_name"), *[size.scalar().alias(size.columns[0]) for size in sizes], "rows_unchanged"))
+    return functools.reduce(DataFrame.union, parts)

@@ -112,25 +112,24 @@ def read_feed(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -
     return spark.read.format(fmt).schema(declared).load(path)
 
 
-def load_csv_feed(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | None = None,
-    column_types: dict[str, str] | None = None,
-) -> DataFrame:
-    """Load a headered CSV feed.
-
-    With `schema`, columns are read with those types; malformed values and a
-    header with other names or another order fail the read. Without it types are inferred, then `column_types` casts selected
-    columns, which is how the band lookup's integer columns are pinned.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
+
+
+def load_csv_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Load a headered CSV feed; its columns are matched by name, whatever their order.
+
+    A missing or unknown column fails the load at once, a value unfit for its type when
+    it is read. Empty fields are NULL; other text survives exactly, with blanks, quotes,
+    commas and line breaks. Several files need the same column order. As a value may
+    hold line breaks, a file is read by one task: deliver large feeds as many files.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST")
-    if schema is not None:
-        return reader.schema(schema).option("enforceSchema", False).csv(path)
-    df = reader.option("inferSchema", True).csv(path)
-    for col, typ in (column_types or {}).items():
-        df = df.withColumn(col, F.col(col).cast(typ))
-    return df
+    found = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).columns
+    if sorted(found) != sorted(schema.fieldNames()):
+        raise FeedSchemaError(f"{path}: expected the columns {sorted(schema.fieldNames())}, found {sorted(found)}")
+    in_file_order = T.StructType([schema[name] for name in found])
+    rows = spark.read.options(**CSV_OPTIONS).schema(in_file_order).csv(path)
+    text = {f.name for f in schema if f.dataType == T.StringType()}
+    return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in schema.fieldNames()])
 
 
 @dataclass(frozen=True)

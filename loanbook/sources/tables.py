@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.session import path_exists
+from loanbook.session import path_exists, visible_names
 
 
 def write_table(
@@ -241,6 +241,22 @@ class PartitionedTable:
         write_table(rows, self.path, partition_by=[self.partition])
         self._note(change | {"done": True})
 
+    def changed_since(self, seen: int) -> tuple[int, list[str] | None]:
+        """The number of the last change, and the values of the partitions changed after change `seen`.
+
+        None stands for the whole table; a NULL partition is given as its folder names it.
+        """
+        if not path_exists(self.spark, self.changes):
+            return -1, None
+        noted = self.spark.read.schema(CHANGE_SCHEMA).parquet(self.changes).where("done")
+        last = noted.agg(F.max("change")).first()[0]
+        folders: set[str] = set()
+        for change in noted.where(F.col("change") > seen).collect():
+            if change["staged"] is None:
+                return last, None
+            folders |= {*visible_names(self.spark, change["staged"]), *change["emptied"]}
+        return last, sorted(name.partition("=")[2] for name in folders)
+
     def rows_in(self, values: Sequence) -> DataFrame:
         """The stored rows of the partitions with these values, NULL included."""
         known = [v for v in values if v is not None]

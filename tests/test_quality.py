@@ -1,5 +1,6 @@
 """Each data check must catch a defect injected into otherwise clean tables."""
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -66,5 +67,6 @@ def test_injected_defects_are_caught(spark, clean):
         ("chargeoff_exposure", "credit_report", "estimated_loss_exposure_cad"): 1,
         ("no_negative_shortfall", "credit_report", "payment_shortfall_cad"): 1,
     }
-    kept = quality.quality_failures(dirty)
-    assert kept["accepted_values.staged_borrowers.province_code"].first()["province_code"] == " ON"
+    kept = quality.failing_rows(dirty).collect()
+    assert sorted((r.check_name, r.table_name, r.column_name) for r in kept) == sorted(got)
+    assert [json.loads(r.row_json)["province_code"] for r in kept if r.check_name == "accepted_values"] == [" ON"]

@@ -12,13 +12,11 @@ from loanbook.sources.feeds import FEED_SCHEMAS, load_csv_feed, load_feeds
 from loanbook.sources.tables import publish
 
 
-def test_csv_feed_with_declared_schema_and_inferred_overrides(spark, sf001, scratch):
+def test_csv_feed_with_declared_schema(spark, sf001, scratch):
     bands = load_feeds(spark, sf001).bands
     bands.coalesce(1).write.option("header", True).csv(f"{scratch}/bands")
     declared = load_csv_feed(spark, f"{scratch}/bands", schema=FEED_SCHEMAS["risk_bands"])
     assert sorted(declared.collect()) == sorted(bands.collect())
-    inferred = load_csv_feed(spark, f"{scratch}/bands", column_types={"band_id": "int", "min_score": "int"})
-    assert dict(inferred.dtypes)["band_id"] == "int"
 
 
 def test_publish_as_view_and_table(spark, sf001, scratch):

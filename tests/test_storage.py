@@ -5,14 +5,15 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanbook.operators.monitoring import portfolio_by_month
 from loanbook.plans import report_store
 from loanbook.plans.build import report, stage
-from loanbook.plans.loads import payment_status_upsert
+from loanbook.plans.loads import load_csv_feeds, payment_status_upsert, profile_columns
 from loanbook.session import path_exists
 from loanbook.sources import tables
-from loanbook.sources.feeds import FEED_SCHEMAS, load_csv_feed, load_feeds, received_before
+from loanbook.sources.feeds import FEED_SCHEMAS, LENDING_FEEDS, load_csv_feed, load_feeds, received_before
 from tests.compare import rows_of_spark
 
 
@@ -42,11 +43,36 @@ def test_a_payment_that_changes_month_is_stored_once(spark, scratch):
     assert [(r.payment_id, r.payment_status) for r in out] == [("PAY1", "settled")]
 
 
-def test_csv_columns_in_another_order_fail(spark, scratch):
-    with open(f"{scratch}/bands.csv", "w") as file:
-        file.write("risk_label,band_name\nhigh,poor\n")
-    with pytest.raises(Exception, match="header|schema"):
-        load_csv_feed(spark, f"{scratch}/bands.csv", schema="band_name string, risk_label string").collect()
+def csv_file(folder, text, name="feed.csv"):
+    with open(f"{folder}/{name}", "w", newline="") as file:
+        file.write(text)
+    return f"{folder}/{name}"
+
+
+def test_csv_columns_match_by_name_and_text_survives(spark, scratch):
+    kind = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("note", T.StringType()), T.StructField("at", T.DateType())])
+    text = 'at,note,id\n2025-01-02," a ""b"", c\r\né\\",7\n,,\n,"",8\n'
+    rows = load_csv_feed(spark, csv_file(scratch, text), kind).collect()
+    assert [tuple(r) for r in rows] == [(7, ' a "b", c\r\né\\', dt.date(2025, 1, 2)), (None, None, None), (8, None, None)]
+
+
+@pytest.mark.parametrize("text", ["id\n1\n", "id,note,at,more\n1,a,,\n", "id,note,when\n1,a,\n", "id,note,at\none,a,\n", "id,note,at\n1,a,soon\n"])
+def test_csv_with_other_columns_or_unfit_values_fails(spark, scratch, text):
+    kind = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("note", T.StringType()), T.StructField("at", T.DateType())])
+    with pytest.raises(Exception, match="expected the columns|MALFORMED|FAILED_READ_FILE"):
+        load_csv_feed(spark, csv_file(scratch, text), kind).collect()
+
+
+def test_built_in_bands_stand_in_for_a_missing_file(spark, scratch):
+    for name in LENDING_FEEDS:
+        csv_file(scratch, ",".join(FEED_SCHEMAS[name].fieldNames()) + "\n", f"{name}.csv")
+    profile = profile_columns(load_csv_feeds(spark, scratch)).where("table_name = 'risk_bands' OR column_name = 'closed_at'").collect()
+    assert {(r.column_name, r.column_type, r.row_count, r.null_count, r.distinct_count) for r in profile} == {
+        ("closed_at", "string", 0, 0, 0), ("band_id", "int", 5, 0, 5), ("band_name", "string", 5, 0, 5),
+        ("min_score", "int", 5, 0, 5), ("max_score", "int", 5, 0, 5), ("risk_label", "string", 5, 0, 5),
+    }
+    csv_file(scratch, "risk_label,band_id,band_name,min_score,max_score\nhigh,1,poor,300,559\n", "risk_bands.csv")
+    assert load_csv_feeds(spark, scratch)["risk_bands"].count() == 1
 
 
 def test_portfolio_by_month_by_hand(spark):
