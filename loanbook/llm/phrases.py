@@ -40,8 +40,9 @@ TOP = 2000
 MARKS = ".,;:!?\n\x0b\x0c\r"
 BREAK = b"\xff"  # a byte that no UTF-8 text holds
 TRANSLATION = bytes(0xFF if chr(b) in MARKS else 0x20 if b == 0x09 else b for b in range(256))
-#: Distinct words or words of running text that a task holds at a time.
+#: Words of running text, and distinct words, that a task holds at a time.
 HELD_WORDS = 1_000_000
+HELD_DISTINCT_WORDS = 300_000
 ID_BYTES = 8
 RESULT = "lang string, rank long, phrase string, a long, l long, r long, n long, score long"
 
@@ -79,7 +80,7 @@ def count_words(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for lang, text in texts_by_language(batch):
                 counts[lang].update(pieces(text))
-            if sum(map(len, counts.values())) > HELD_WORDS:
+            if sum(map(len, counts.values())) > HELD_DISTINCT_WORDS:
                 yield rows(counts)
                 counts.clear()
         yield rows(counts)
@@ -198,12 +199,13 @@ def observe(spark: SparkSession, corpus: DataFrame, phrases: DataFrame, widths:
                     columns.append(pa.array(np.where(same, words[begins], 0).astype(np.uint64).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(columns, ["phrase", "n", "before", "behind"])
 
-    found = corpus.mapInArrow(look, "phrase binary, n long, before long, behind long").join(phrases, "phrase", "left_semi")
+    found = corpus.mapInArrow(look, "phrase binary, n long, before long, behind long").groupBy("phrase")
 
     def constant(word: str) -> Column:
         return (F.min(word) == F.max(word)) & (F.min(word) != 0)
 
-    return found.groupBy("phrase").agg(F.sum("n").alias("n"), (constant("before") | constant("behind")).alias("enclosed"))
+    seen = found.agg(F.sum("n").alias("n"), (constant("before") | constant("behind")).alias("enclosed"))
+    return seen.join(phrases, "phrase", "left_semi")
 
 
 def part(phrase: str, first: Column | int, words: Column | int) -> Column:
@@ -246,11 +248,13 @@ def collocations(
         found = stored(spark, some.withColumnRenamed("n", "a"), "phrases")
         if found.isEmpty():
             break
-        # ends of phrases whose own growth was cut short have no count yet
-        ends = found.select(F.explode(F.array(*[part("phrase", i, width - i) for i in range(width - 1)])).alias("phrase")).distinct()
-        wanted = ends.join(counts, "phrase", "left_anti")
-        seen = stored(spark, observe(spark, corpus, wanted, range(2, width + 1)), "observed")
-        counts = counts.union(seen.select("phrase", "n"))
+        # words and pairs are all counted; longer ends may belong to prefixes that were not grown
+        at = [0] * (width < longest) + list(range(1, width - 2))
+        if at:
+            ends = found.select(F.explode(F.array(*[part("phrase", i, width - i) for i in at])).alias("phrase")).distinct()
+            wanted = ends.join(counts, "phrase", "left_anti")
+            seen = stored(spark, observe(spark, corpus, wanted, [width - i for i in at]), "observed")
+            counts = counts.union(seen.select("phrase", "n"))
 
         known = found.withColumn("first", part("phrase", 0, 1)).join(first, "first")
         own = weakest_cut(known, counts, width)

@@ -88,7 +88,12 @@ def bit_table(hashes: DataFrame) -> BitTable:
     """The table of the hashes in the column `hash`; what reaches the driver is bounded by its size."""
     slot = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - TABLE_BITS}) & 63 as int))")
-    found = hashes.groupBy(F.shiftright(slot, 6).cast("int").alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    return filled_table(hashes.select(F.shiftright(slot, 6).cast("int").alias("place"), bit.alias("bits")))
+
+
+def filled_table(places: DataFrame) -> BitTable:
+    """The table whose 64-bit words `place` hold all of their `bits`."""
+    found = places.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
     table[found["place"].to_numpy()] = found["bits"].to_numpy()
     return BitTable(table.view(np.uint64))

@@ -53,11 +53,11 @@ def rows():
     return [*made, ("en", None), (None, ""), ("fr", "  ,"), ("en", made[0][1]), ("en", text(20_000))]
 
 
-@pytest.mark.parametrize("top", [3, 25, 2000])
-def test_phrases_equal_a_full_count(spark, rows, top):
+@pytest.mark.parametrize("top, longest", [(3, 5), (25, 5), (2000, 5), (2000, 3), (2000, 2)])
+def test_phrases_equal_a_full_count(spark, rows, top, longest):
     documents = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "lang string, text string, phrase long").repartition(5)
-    found = phrases.collocations(spark, documents, top=top, least_count=12)
-    assert sorted(tuple(r) for r in found.collect()) == expected(rows, top, 12)
+    found = phrases.collocations(spark, documents, top=top, least_count=12, longest=longest)
+    assert sorted(tuple(r) for r in found.collect()) == expected(rows, top, 12, longest)
 
 
 def test_no_documents_and_no_frequent_phrase(spark):

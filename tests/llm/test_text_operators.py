@@ -109,18 +109,19 @@ def test_running_totals_of_long_lists(spark):
     assert totals == np.cumsum(range(1, 2501)).tolist()
 
 
-def test_near_duplicates_equal_brute_force(spark, documents):
+@pytest.mark.parametrize("width, percent", [(5, 80), (4, 85)])
+def test_near_duplicates_equal_brute_force(spark, documents, width, percent):
     sets = {}
     for r in documents.where("doc_id IS NOT NULL").collect():
         w = re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower())
-        sets[r.doc_id] = {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+        sets[r.doc_id] = {tuple(w[i : i + width]) for i in range(max(1, len(w) - width + 1))} if w else set()
     component = {i: i for i in sets}
     for _ in sets:
         for i, x in sets.items():
             for j, y in sets.items():
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
+                if x and y and 100 * len(x & y) >= percent * len(x | y):
                     component[i] = min(component[i], component[j])
-    got = similarity.near_duplicates(spark, documents).where("doc_id IS NOT NULL").collect()
+    got = similarity.near_duplicates(spark, documents, width, percent).where("doc_id IS NOT NULL").collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), component[i]) for i in sets}
 
 
