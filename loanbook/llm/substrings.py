@@ -25,13 +25,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.text import FACTOR, mixed, stored, window_hashes, word_hashes
+from loanbook.llm.text import FACTOR, BitTable, bit_table, mixed, stored, window_hashes, word_hashes
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 6
-#: Bits of the table of repeated anchors, as a power of two: 16 MB.
-TABLE_BITS = 27
-PATHS = "key long, doc_id long, start int, edges int, anchor long, path long, windows array<long>"
+PATHS = "key long, doc_id long, start int, edges int, anchor long, path long"
 
 
 def find_paths(texts: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -55,37 +53,28 @@ def find_paths(texts: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
         yield text + which.start, first - begins[text], edges, groups[anchor[first]], window_hashes(words, WINDOW_WORDS), first
 
 
-def repeated_anchors(spark: SparkSession, texts: DataFrame) -> np.ndarray:
-    """A table of bits, set for every anchor that occurs more than once."""
+def repeated_anchors(texts: DataFrame) -> BitTable:
+    """The table of every anchor that occurs more than once."""
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, _, _, anchor, _, _ in find_paths(batch.text.tolist()):
-                yield pd.DataFrame({"anchor": anchor.astype(np.int64)})
+                yield pd.DataFrame({"hash": anchor.astype(np.int64)})
 
-    counts = texts.select("text").mapInPandas(anchors, "anchor long").groupBy("anchor").count().where("count > 1")
-    slot = F.shiftrightunsigned("anchor", 64 - TABLE_BITS)
-    bits = F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - TABLE_BITS}) & 63 as int))"))
-    found = counts.groupBy(F.shiftright(slot, 6).cast("int").alias("place")).agg(bits.alias("bits")).toArrow()
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    table[found["place"].to_numpy()] = found["bits"].to_numpy()
-    return table.view(np.uint64)
+    return bit_table(texts.select("text").mapInPandas(anchors, "hash long").groupBy("hash").count().where("count > 1"))
 
 
 def repeated_paths(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """The paths of all texts whose anchor may occur elsewhere."""
-    table = spark.sparkContext.broadcast(repeated_anchors(spark, texts))  # fixed size
+    """The paths of all texts whose anchor may occur elsewhere; a hash stands for their windows."""
+    table = spark.sparkContext.broadcast(repeated_anchors(texts))  # fixed size
 
     def paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             key, doc_id = batch["key"].to_numpy(), batch["doc_id"].astype("Int64")
             for text, start, edges, anchor, windows, first in find_paths(batch.text.tolist()):
-                slot = anchor >> np.uint64(64 - TABLE_BITS)
-                hit = (table.value[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+                hit = table.value.has(anchor)
                 text, start, edges, anchor, first = (x[hit] for x in (text, start, edges, anchor, first))
-                ends = windows[first + edges - 1]
-                path = mixed((windows[first] * FACTOR + ends) * FACTOR + edges.astype(np.uint64))
-                signed = windows.astype(np.int64)
+                path = mixed((windows[first] * FACTOR + windows[first + edges - 1]) * FACTOR + edges.astype(np.uint64))
                 yield pd.DataFrame(
                     {
                         "key": key[text],
@@ -94,38 +83,66 @@ def repeated_paths(spark: SparkSession, texts: DataFrame) -> DataFrame:
                         "edges": edges.astype(np.int32),
                         "anchor": anchor.astype(np.int64),
                         "path": path.astype(np.int64),
-                        "windows": [signed[a : a + n] for a, n in zip(first.tolist(), edges.tolist(), strict=True)],
                     }
                 )
 
     return stored(spark, texts.mapInPandas(paths, PATHS), "paths")
 
 
-def repeated_windows(spark: SparkSession, paths: DataFrame) -> DataFrame:
+def place_hash(key: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A hash of a path's place: its text and first word."""
+    return mixed(key.view(np.uint64) * FACTOR + start.astype(np.uint64))
+
+
+def windows_at(spark: SparkSession, texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The places (key, start) of paths with the hashes of their `windows`."""
+
+    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"hash": place_hash(batch["key"].to_numpy(), batch["start"].to_numpy()).view(np.int64)})
+
+    table = spark.sparkContext.broadcast(bit_table(places.select("key", "start").mapInPandas(hashes, "hash long")))  # fixed size
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            key = batch["key"].to_numpy()
+            for text, start, edges, _, every, first in find_paths(batch.text.tolist()):
+                hit = table.value.has(place_hash(key[text], start))
+                text, start, edges, first, signed = text[hit], start[hit], edges[hit], first[hit], every.astype(np.int64)
+                found = [signed[a : a + n] for a, n in zip(first.tolist(), edges.tolist(), strict=True)]
+                yield pd.DataFrame({"key": key[text], "start": start.astype(np.int32), "windows": found})
+
+    found = texts.select("key", "text").mapInPandas(windows, "key long, start int, windows array<long>").dropDuplicates(["key", "start"])
+    return found.join(places, ["key", "start"])
+
+
+def repeated_windows(spark: SparkSession, texts: DataFrame) -> DataFrame:
     """Per document key, where paths start (`starts`) and which of their windows occur earlier (`masks`, as bits).
 
-    The verdicts are stored before paths look them up: adaptive execution splits a
-    very frequent path over many tasks only where no aggregation shares the join's stage.
+    Windows are only looked up where different paths meet at one anchor, and for one
+    occurrence of each of these. The verdicts are stored before paths look them up: adaptive execution
+    splits a very frequent path over many tasks only where no aggregation shares the join's stage.
     """
-    source = F.struct("doc_id", "start")
+    paths = repeated_paths(spark, texts)
     kinds = paths.groupBy("path").agg(
-        F.min(source).alias("source"),
-        F.any_value("anchor").alias("anchor"),
-        F.any_value("windows").alias("windows"),
-        F.count("*").alias("n"),
+        F.min(F.struct("doc_id", "start", "key")).alias("source"), F.any_value("anchor").alias("anchor"), F.count("*").alias("n")
     )
+    kinds = stored(spark, kinds, "path-kinds")
     meeting = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
-    edges = kinds.join(meeting, "anchor").select("path", "source", F.posexplode("windows").alias("place", "window"))
-    edges = edges.select("path", "place", "window", F.struct("source.doc_id", (F.col("source.start") + F.col("place")).alias("start")).alias("own"))
+    places = stored(spark, kinds.join(meeting, "anchor").select("path", "source.*"), "meeting-paths")
+    edges = windows_at(spark, texts, places).select("path", "doc_id", "start", F.posexplode("windows").alias("place", "window"))
+    edges = stored(spark, edges.select("path", "place", "window", F.struct("doc_id", (F.col("start") + F.col("place")).alias("start")).alias("own")), "edges")
     earliest = edges.groupBy("window").agg(F.min("own").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = edges.join(earliest, "window").where("first < own")
     masks = later.groupBy("path").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("mask"))
-    verdicts = kinds.select("path", "source", "n").join(masks, "path", "left").where("n > 1 OR mask IS NOT NULL").drop("n")
+    source = F.struct("source.doc_id", "source.start").alias("source")
+    verdicts = kinds.join(masks, "path", "left").where("n > 1 OR mask IS NOT NULL").select("path", source, "mask")
     verdicts = stored(spark, verdicts, "verdicts")
-    judged = paths.select("key", "path", "start", "edges", source.alias("own")).join(verdicts, "path")
+    judged = paths.select("key", "path", "start", "edges", F.struct("doc_id", "start").alias("own")).join(verdicts, "path")
     mask = F.when(F.col("own").eqNullSafe(F.col("source")), F.coalesce("mask", F.lit(0))).otherwise(F.expr("shiftleft(1L, edges) - 1"))
     marked = judged.select("key", F.struct("start", mask.alias("mask")).alias("mark")).where("mark.mask <> 0")
-    return marked.groupBy("key").agg(F.collect_set("mark").alias("marks")).select("key", F.col("marks.start").alias("starts"), F.col("marks.mask").alias("masks"))
+    marks = marked.groupBy("key").agg(F.collect_set("mark").alias("marks"))
+    return stored(spark, marks.select("key", F.col("marks.start").alias("starts"), F.col("marks.mask").alias("masks")), "marks")
 
 
 def covered(count: int, starts: np.ndarray, masks: np.ndarray) -> np.ndarray:
@@ -146,7 +163,12 @@ def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64("doc_id", text).alias("key"))
-    marks = repeated_windows(spark, repeated_paths(spark, texts))
+    marks = repeated_windows(spark, texts)
+    table = spark.sparkContext.broadcast(bit_table(marks.select(F.col("key").alias("hash"))))  # fixed size
+
+    @F.pandas_udf("boolean")
+    def affected(keys: pd.Series) -> pd.Series:
+        return pd.Series(table.value.has(keys.to_numpy().view(np.uint64)))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -163,5 +185,8 @@ def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
             out.insert(0, "doc_id", batch.doc_id.astype("Int64").array)
             yield out
 
-    joined = texts.join(marks, "key", "left").select("doc_id", "text", "starts", "masks")
-    return joined.mapInPandas(remove, "doc_id long, n_words long, n_removed long, text string")
+    # only texts that lose words are moved to their marks
+    columns = ["doc_id", "text", "starts", "masks"]
+    touched = texts.where(affected("key")).join(marks, "key", "left").select(columns)
+    whole = texts.where(~affected("key")).select("doc_id", "text", *[F.lit(None).cast("array<long>").alias(c) for c in columns[2:]])
+    return touched.union(whole).mapInPandas(remove, "doc_id long, n_words long, n_removed long, text string")
