@@ -79,6 +79,16 @@ class BitTable:
     def __init__(self, bits: np.ndarray):
         self.bits = bits
 
+    def __getstate__(self) -> tuple[np.ndarray, np.ndarray]:
+        """Only the filled words, so that a sparse table is sent to tasks as a small one."""
+        places = np.flatnonzero(self.bits)
+        return places.astype(np.int32), self.bits[places]
+
+    def __setstate__(self, state: tuple[np.ndarray, np.ndarray]) -> None:
+        places, words = state
+        self.bits = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
+        self.bits[places] = words
+
     def has(self, hashes: np.ndarray) -> np.ndarray:
         slot = hashes >> np.uint64(64 - TABLE_BITS)
         return (self.bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
