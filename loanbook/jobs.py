@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.config import UTC, RiskConfig
-from loanbook.operators import analytics, history, monitoring, prediction, provisions, quality, reporting, staging
+from loanbook.operators import analytics, arrears, drift, history, monitoring, prediction, provisions, quality, reporting, staging
 from loanbook.operators.features import monthly_payments
 from loanbook.plans import loads, report_store
 from loanbook.plans.build import StagedFeeds, features, report, stage
@@ -405,6 +405,39 @@ def audit_restatement_extract(spark: SparkSession, source_dir: str, cfg: RiskCon
     return provisions.restatements(balances, cfg.restatement_months)
 
 
+def _current_payments(spark: SparkSession, source_dir: str, cfg: RiskConfig) -> DataFrame:
+    return analytics.latest_payment_versions(staging.clean_payments(load_feeds(spark, source_dir).payments, cfg, keep_received_at=True))
+
+
+@job
+def account_arrears_ledger(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT_CFG) -> DataFrame:
+    """Every account's unpaid minimum payments carried forward by month, beside its delivered days past due."""
+    return arrears.arrears_ledger(_monthly_statements(spark, source_dir, cfg), _current_payments(spark, source_dir, cfg))
+
+
+@job
+def charge_off_recoveries(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT_CFG) -> DataFrame:
+    """What charged-off accounts still paid, per charge-off quarter and months since, and the loss that remains."""
+    return arrears.charge_off_recoveries(_monthly_statements(spark, source_dir, cfg), _current_payments(spark, source_dir, cfg))
+
+
+@job
+def feature_drift_report(
+    spark: SparkSession, source_dir: str, learn_until: dt.date = LEARN_UNTIL, cfg: RiskConfig = DEFAULT_CFG
+) -> DataFrame:
+    """How far each risk feature has moved from the months that the charge-off model learned from."""
+    path = f"{new_work_dir(spark, 'feature-drift')}/features"
+    wanted = features(_staged(spark, source_dir, cfg)).select("snapshot_month", *drift.NUMBERS, *drift.NAMES)
+    write_table(wanted, path)
+    return drift.feature_drift(read_table(spark, path, schema=wanted.schema), learn_until)
+
+
+@job
+def delinquency_change_drivers(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT_CFG) -> DataFrame:
+    """Which products, provinces and risk labels moved the past-due rate over a year."""
+    return drift.delinquency_drivers(report(_staged(spark, source_dir, cfg)))
+
+
 # Dashboard datasets
 
 

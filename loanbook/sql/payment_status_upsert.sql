@@ -1,21 +1 @@
-SELECT payment_id, account_id, payment_date, payment_amount_cad, payment_method, payment_status,
-    is_settled, is_returned, is_pending, is_nsf_return, payment_month, received_at
-FROM (
-    SELECT *, row_number() OVER (
-        PARTITION BY payment_id
-        ORDER BY received_at DESC, payment_status DESC NULLS LAST, account_id DESC NULLS LAST,
-            payment_date DESC NULLS LAST, payment_amount_cad DESC NULLS LAST, payment_method DESC NULLS LAST,
-            is_settled DESC NULLS LAST, is_returned DESC NULLS LAST, is_pending DESC NULLS LAST,
-            is_nsf_return DESC NULLS LAST, payment_month DESC NULLS LAST
-    ) AS rn
-    FROM (
-        SELECT payment_id, account_id, payment_date, CAST(payment_amount_cad AS DECIMAL(12, 2)) AS payment_amount_cad,
-            lower(payment_method) AS payment_method, lower(payment_status) AS payment_status,
-            lower(payment_status) = 'settled' AS is_settled, lower(payment_status) = 'returned' AS is_returned,
-            lower(payment_status) = 'pending' AS is_pending,
-            lower(payment_status) = 'returned' AND lower(payment_method) = 'eft' AS is_nsf_return,
-            CAST(date_trunc('month', payment_date) AS DATE) AS payment_month,
-            CAST(timezone('UTC', received_at) AS TIMESTAMP) AS received_at
-        FROM raw_payments WHERE payment_id IS NOT NULL
-    )
-) WHERE rn = 1
+SELECT * FROM current_payments

@@ -266,6 +266,7 @@ statements_received AS (
         days_past_due,
         CAST(statement_balance_cad AS DECIMAL(12, 2)) AS statement_balance_cad,
         CAST(credit_limit_cad AS DECIMAL(12, 2)) AS credit_limit_cad,
+        CAST(minimum_payment_cad AS DECIMAL(12, 2)) AS minimum_payment_cad,
         CASE
             WHEN days_past_due IS NULL OR days_past_due < 0 THEN 'unknown'
             WHEN days_past_due = 0 THEN 'current'
@@ -293,6 +294,91 @@ monthly_statements AS (
     QUALIFY row_number() OVER (
         PARTITION BY account_id, month
         ORDER BY received_at DESC, balance_id DESC, days_past_due DESC NULLS LAST,
-            statement_balance_cad DESC NULLS LAST, credit_limit_cad DESC NULLS LAST
+            statement_balance_cad DESC NULLS LAST, credit_limit_cad DESC NULLS LAST, minimum_payment_cad DESC NULLS LAST
     ) = 1
+),
+current_payments AS (
+    SELECT payment_id, account_id, payment_date, payment_amount_cad, payment_method, payment_status,
+        is_settled, is_returned, is_pending, is_nsf_return, payment_month, received_at
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY payment_id
+            ORDER BY received_at DESC, payment_status DESC NULLS LAST, account_id DESC NULLS LAST,
+                payment_date DESC NULLS LAST, payment_amount_cad DESC NULLS LAST, payment_method DESC NULLS LAST,
+                is_settled DESC NULLS LAST, is_returned DESC NULLS LAST, is_pending DESC NULLS LAST,
+                is_nsf_return DESC NULLS LAST, payment_month DESC NULLS LAST
+        ) AS rn
+        FROM (
+            SELECT payment_id, account_id, payment_date, CAST(payment_amount_cad AS DECIMAL(12, 2)) AS payment_amount_cad,
+                lower(payment_method) AS payment_method, lower(payment_status) AS payment_status,
+                lower(payment_status) = 'settled' AS is_settled, lower(payment_status) = 'returned' AS is_returned,
+                lower(payment_status) = 'pending' AS is_pending,
+                lower(payment_status) = 'returned' AND lower(payment_method) = 'eft' AS is_nsf_return,
+                CAST(date_trunc('month', payment_date) AS DATE) AS payment_month,
+                CAST(timezone('UTC', received_at) AS TIMESTAMP) AS received_at
+            FROM raw_payments WHERE payment_id IS NOT NULL
+        )
+    ) WHERE rn = 1
+),
+settled_by_month AS (
+    SELECT account_id, payment_month AS month, coalesce(sum(payment_amount_cad), 0) AS settled_cad
+    FROM current_payments
+    WHERE is_settled
+    GROUP BY account_id, payment_month
+),
+feature_values AS (
+    -- the months up to October 2023 together have the month NULL
+    SELECT CASE WHEN snapshot_month >= DATE '2023-11-01' THEN CAST(date_trunc('month', snapshot_month) AS DATE) END AS month,
+        unnest([
+            {'feature': 'statement_balance_cad', 'value': CAST(statement_balance_cad AS DECIMAL(24, 4)), 'name': NULL},
+            {'feature': 'utilization_rate', 'value': CAST(utilization_rate AS DECIMAL(24, 4)), 'name': NULL},
+            {'feature': 'utilization_delta_mom', 'value': CAST(utilization_delta_mom AS DECIMAL(24, 4)), 'name': NULL},
+            {'feature': 'days_past_due', 'value': CAST(days_past_due AS DECIMAL(24, 4)), 'name': NULL},
+            {'feature': 'monthly_settled_amount', 'value': CAST(monthly_settled_amount AS DECIMAL(24, 4)), 'name': NULL},
+            {'feature': 'monthly_return_count', 'value': CAST(monthly_return_count AS DECIMAL(24, 4)), 'name': NULL},
+            {'feature': 'nsf_trailing_3m', 'value': CAST(nsf_trailing_3m AS DECIMAL(24, 4)), 'name': NULL},
+            {'feature': 'product_type', 'value': NULL, 'name': product_type},
+            {'feature': 'roll_direction', 'value': NULL, 'name': roll_direction}
+        ], recursive := true)
+    FROM features
+),
+feature_bounds AS (
+    SELECT DISTINCT feature, value AS bound
+    FROM (
+        SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY value) AS n, count(*) OVER (PARTITION BY feature) AS total
+        FROM feature_values
+        WHERE month IS NULL AND value IS NOT NULL
+    )
+    WHERE n IN ((total + 9) // 10, (2 * total + 9) // 10, (3 * total + 9) // 10, (4 * total + 9) // 10, (5 * total + 9) // 10,
+        (6 * total + 9) // 10, (7 * total + 9) // 10, (8 * total + 9) // 10, (9 * total + 9) // 10)
+),
+feature_bins AS (
+    SELECT feature, month, bin, count(*) / sum(count(*)) OVER (PARTITION BY feature, month) AS share
+    FROM (
+        SELECT feature, month, coalesce(
+            'name ' || name,
+            CASE WHEN value IS NOT NULL THEN
+                (SELECT count(*) FROM feature_bounds AS b WHERE b.feature = v.feature AND b.bound < v.value) END::VARCHAR,
+            'missing'
+        ) AS bin
+        FROM feature_values AS v
+    )
+    GROUP BY feature, month, bin
+),
+segment_rates AS (
+    SELECT month, CAST(month + INTERVAL 1 YEAR AS DATE) AS next_year, dimension, segment,
+        count(*) / sum(count(*)) OVER (PARTITION BY month, dimension) AS share,
+        count(*) FILTER (WHERE late) / count(*) AS rate,
+        sum(count(*) FILTER (WHERE late)) OVER (PARTITION BY month, dimension) / sum(count(*)) OVER (PARTITION BY month, dimension)
+            AS overall
+    FROM (
+        SELECT CAST(date_trunc('month', snapshot_month) AS DATE) AS month, dpd_bucket NOT IN ('current', 'unknown') AS late,
+            unnest([
+                {'dimension': 'product_type', 'segment': product_type},
+                {'dimension': 'province_code', 'segment': province_code},
+                {'dimension': 'credit_score_risk_label', 'segment': credit_score_risk_label}
+            ], recursive := true)
+        FROM credit_report
+    )
+    GROUP BY month, dimension, segment
 )
