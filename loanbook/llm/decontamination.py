@@ -1,7 +1,8 @@
 """Benchmark items that leaked into training documents, edited copies included.
 
-Each benchmark item has seeds: runs of three words. An item is compared with every text
-that has one of them, so neither an edited copy nor a common phrase is passed over. The
+Each benchmark item has seeds: three words in a row, or with one word left out between
+them. An item is compared with every text that has one of them in either form, so neither a
+changed, missing or added word every few words nor a common phrase hides a copy. The
 passage around the seeds is scored against the item by Smith-Waterman alignment of words.
 The score is the aligned share of the item, from 0 to 1. It can't exceed the share of the
 item's words that the passage has at all, which settles most comparisons without aligning.
@@ -23,7 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SEED_WORDS = 3
+#: Where a seed's second and third words stand after its first.
+SEED_STEPS = ((1, 2), (1, 3), (2, 3))
 LEAST_SCORE = 0.5
 BLOCK_ITEMS = 20_000
 #: Word numbers stay below this, so that a seed is one exact 64-bit number.
@@ -38,12 +40,16 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode().translate(SPACED).split()
 
 
-def seeds_of(words: np.ndarray) -> np.ndarray:
-    """The seed that starts at each word, or -1 where a word is unknown."""
-    if len(words) < SEED_WORDS:
-        return np.zeros(0, np.int64)
-    a, b, c = words[:-2], words[1:-1], words[2:]
-    return np.where((a >= 0) & (b >= 0) & (c >= 0), (a * MOST_WORDS + b) * MOST_WORDS + c, -1)
+def seeds_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All seeds of known words, and the place of each one's first word. Unknown words are -1."""
+    seeds, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for second, third in SEED_STEPS:
+        n = max(len(words) - third, 0)
+        a, b, c = words[:n], words[second : second + n], words[third:]
+        at = np.flatnonzero((a >= 0) & (b >= 0) & (c >= 0))
+        seeds.append((a[at] * MOST_WORDS + b[at]) * MOST_WORDS + c[at])
+        places.append(at)
+    return np.concatenate(seeds), np.concatenate(places)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
@@ -100,11 +106,11 @@ class BenchmarkBlock:
         if len(words) >= MOST_WORDS:
             raise ValueError("a block of the benchmark has too many different words; use smaller blocks")
         own = [seeds_of(numbers) for numbers in items]
-        every = np.concatenate([np.zeros(0, np.int64), *own])
+        every = np.concatenate([np.zeros(0, np.int64), *(seeds for seeds, _ in own)])
         order = np.argsort(every, kind="stable")
         seeds, first = np.unique(every[order], return_index=True)
-        holders = np.repeat(np.arange(len(own)), [len(x) for x in own])
-        places = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(x)) for x in own)])
+        holders = np.repeat(np.arange(len(own)), [len(seeds) for seeds, _ in own])
+        places = np.concatenate([np.zeros(0, np.int64), *(at for _, at in own)])
         return cls(
             words,
             [item_id for item_id, _ in rows],
@@ -118,10 +124,9 @@ class BenchmarkBlock:
 
     def candidates(self, numbers: np.ndarray, least: float) -> Iterator[tuple[int, list[int]]]:
         """Items that share a seed and enough words with a text, each with the places where it may start."""
-        seeds = seeds_of(numbers)
-        at = np.flatnonzero(seeds >= 0)
-        near = np.minimum(np.searchsorted(self.seeds, seeds[at]), len(self.seeds) - 1)
-        same = self.seeds[near] == seeds[at]
+        seeds, at = seeds_of(numbers)
+        near = np.minimum(np.searchsorted(self.seeds, seeds), len(self.seeds) - 1)
+        same = self.seeds[near] == seeds
         at, near = at[same], near[same]
         if not len(at):
             return

@@ -3,7 +3,9 @@
 A listed rule names a host and a path prefix and fits all subdomains; the
 longest fitting rule decides. For other URLs, Spark's FP-growth mines
 combinations of URL tokens from labelled pages. A combination that is frequent
-enough and mostly labelled bad becomes a rule. Rules are matched through an
+enough and mostly labelled bad becomes a rule, unless chance explains it: as
+thousands of combinations are tried, the share of bad pages must lie far above
+the overall one for the number of pages seen. Rules are matched through an
 index on their rarest token, over distinct token sets, so that a token on a
 third of all pages costs no more than one row per token set.
 
@@ -25,6 +27,10 @@ BAD = "label:bad"
 #: Least share of the labelled pages that have a combination, and of those the share labelled bad.
 LEAST_SUPPORT = 0.002
 LEAST_CONFIDENCE = 0.6
+#: Standard errors between a combination's share of bad pages and the overall share.
+CERTAINTY = 5.0
+#: Pages with the same tokens are dealt over this many keys.
+SPREAD = 16
 
 
 @dataclass(frozen=True)
@@ -56,15 +62,27 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.sort_array(F.array_distinct(F.array_remove(F.array_remove(F.concat(labels, parts), "host:"), "path:")))
 
 
+def least_likely_share(share: Column, pages: Column, errors: float = CERTAINTY) -> Column:
+    """The lower end of the Wilson score interval of a share seen on some pages."""
+    square = errors * errors
+    spread = F.sqrt(share * (1 - share) / pages + square / (4 * pages * pages))
+    return (share + square / (2 * pages) - errors * spread) / (1 + square / pages)
+
+
 def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE) -> DataFrame:
     """Token combinations (`tokens`, `confidence`, `key`) that mark bad pages.
 
     `labelled` has `tokens` and a boolean `bad`. `key` is the combination's
-    rarest token. A rule is dropped when one with fewer tokens is as sure.
+    rarest token. A rule is dropped when one with fewer tokens is as sure, or
+    when its share of bad pages may be the overall one.
     """
     items = labelled.select(F.when(F.col("bad"), F.array_append("tokens", BAD)).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items.where(F.size("items") > 0))
-    mined = model.associationRules.where(F.array_contains("consequent", BAD)).select(F.sort_array("antecedent").alias("tokens"), "confidence")
+    items = items.where(F.size("items") > 0)
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
+    pages = F.col("support") * F.lit(items.count()) / F.col("confidence")  # those that have the combination
+    overall = F.col("confidence") / F.col("lift")
+    sure = model.associationRules.where(F.array_contains("consequent", BAD) & (least_likely_share(F.col("confidence"), pages) > overall))
+    mined = sure.select(F.sort_array("antecedent").alias("tokens"), "confidence")
     part = F.explode(F.when(F.size("tokens") > 1, F.transform("tokens", lambda t: F.array_remove("tokens", t))))
     shorter = mined.select("tokens", F.col("confidence").alias("_own"), part.alias("_part"))
     known = mined.select(F.col("tokens").alias("_part"), F.col("confidence").alias("_sure"))
@@ -91,6 +109,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, listed: tuple[ListedRule, ..
     hits = sets.select("_tokens", F.explode("_tokens").alias("key")).join(rules, "key")
     hits = hits.where(F.size(F.array_except("_rule", "_tokens")) == 0)
     blocked = hits.groupBy("_tokens").agg(F.max("confidence").alias("confidence"))
+    blocked = blocked.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
 
     # the longest place first, so that the first rule that fits decides
     ordered = sorted(listed, key=lambda r: -len(r.place))
@@ -101,6 +120,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, listed: tuple[ListedRule, ..
         ),
         F.lit(None).cast("struct<place string, verdict string>"),
     )
-    judged = tokens.join(blocked, "_tokens", "left").withColumn("_listed", fitting)
+    parted = tokens.withColumn("_part", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)).cast("int"))
+    judged = parted.join(blocked, ["_tokens", "_part"], "left").withColumn("_listed", fitting)
     verdict = F.coalesce("_listed.verdict", F.when(F.col("confidence").isNotNull(), "block").otherwise("allow"))
     return judged.select(*columns, "host", "path", F.col("_listed.place").alias("rule"), "confidence", verdict.alias("verdict"))

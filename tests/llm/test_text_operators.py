@@ -170,6 +170,13 @@ def test_listed_and_mined_url_rules(spark):
     assert out[200] == out[201] == ("", "", None, "allow") and out[0][2:] == ("net/", "allow")
 
 
+def test_labels_that_do_not_depend_on_the_url_give_no_rule(spark):
+    draw = random.Random(11)
+    for n in (30, 300, 3000):
+        rows = [([f"host:h{draw.randrange(12)}", f"path:p{draw.randrange(12)}", f"path:q{draw.randrange(40)}"], draw.random() < 0.3) for _ in range(n)]
+        assert urls.mine_rules(spark.createDataFrame(rows, "tokens array<string>, bad boolean")).isEmpty()
+
+
 def test_main_text_skips_everything_around_the_article():
     page = """<header><h1>Site</h1></header><nav><li>Menu</nav><div class="cookie-notice">We use, cookies</div>
     <div><div class="text"><h2>T &eacute;</h2><p>First, with<br>a wo<b>r</b>d, and more, of it.<p>Second, too.</div>
@@ -215,6 +222,37 @@ def test_much_edited_copies_are_found_beside_verbatim_ones(spark):
         assert {r.doc_id: [x.item_id for x in r.leaks] for r in found} == {i: [7] for i in range(len(rows))}
 
 
+def test_edited_copies_found_as_by_aligning_every_pair(spark):
+    """Words are changed, left out or added at random or at every k-th word; copies of regular edits are all found."""
+    draw = random.Random(12)
+    items = [prose(900 + i, 40).split() for i in range(30)]
+
+    def edited(words, how, hit):
+        kept = {"change": lambda w: ["changed"], "drop": lambda w: [], "add": lambda w: [w, "added"]}
+        return " ".join(x for i, w in enumerate(words) for x in (kept[how](w) if hit(i) else [w]))
+
+    texts, regular = [], set()
+    for k, words in enumerate(items):
+        for how in ("change", "drop", "add"):
+            for every in (3, 4) if how != "add" else (2, 3):
+                regular.add((len(texts), k))
+                texts.append(edited(words, how, lambda i, every=every: i % every == every - 1))
+            texts.append(edited(words, how, lambda i: draw.random() < 0.3))
+    rows = [(i, f"{prose(i, 30)} {text} {prose(i + 1, 30)}", None) for i, text in enumerate(texts)]
+    benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(items)], "item_id long, text string")
+    leaks = decontamination.with_leaks(spark, spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    found = {(r.doc_id, x.item_id) for r in leaks for x in r.leaks}
+
+    numbers: dict[str, int] = {}
+    coded = [np.array([numbers.setdefault(w, len(numbers)) for w in words]) for words in items]
+    true = set()
+    for i, text, _ in rows:
+        passage = np.array([numbers.setdefault(w, len(numbers)) for w in text.split()])
+        true |= {(i, k) for k, item in enumerate(coded) if decontamination.align(item, passage)[0] >= decontamination.LEAST_SCORE}
+    assert found <= true and regular & true <= found
+    assert len(true) > 200 and len(found) >= 0.97 * len(true)
+
+
 def test_maximal_segments_equal_the_definition():
     draw = random.Random(3)
     for _ in range(300):
