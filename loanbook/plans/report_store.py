@@ -117,17 +117,20 @@ def drift(incremental: DataFrame, full: DataFrame, ignore: tuple[str, ...] = ("_
     """Account-months where an incrementally refreshed report differs from a full rebuild.
 
     side: 'incremental_only', 'full_only', 'repeated' (a snapshot_id occurring
-    more than once on a side), or 'both' with the differing columns listed.
+    more than once on a side), or 'both' with the differing columns listed. A
+    snapshot_id stands for an account and a month, so rows meet by account: a report
+    just built lies that way already and only the stored one is moved.
     """
-    cols = sorted({*incremental.columns, *full.columns} - {"snapshot_id", *ignore})
+    cols = sorted({*incremental.columns, *full.columns} - {"snapshot_id", "account_id", *ignore})
+    keys = ["account_id", "snapshot_id"]
 
     def side(df: DataFrame, tag: str) -> DataFrame:
         fields = [F.col(c) if c in df.columns else F.lit(None).alias(c) for c in cols]
-        return df.groupBy("snapshot_id").agg(
+        return df.groupBy(*keys).agg(
             F.count(F.lit(1)).alias(f"{tag}_n"), F.first(F.struct(*fields)).alias(f"{tag}_r")
         )
 
-    j = side(incremental, "i").join(side(full, "f"), "snapshot_id", "full")
+    j = side(incremental.repartition("account_id"), "i").join(side(full, "f"), keys, "full")
     diffs = F.array_compact(
         F.array(*[F.when(~F.col(f"i_r.{c}").eqNullSafe(F.col(f"f_r.{c}")), F.lit(c)) for c in cols])
     )

@@ -1,12 +1,13 @@
 """Stored report: full build, incremental refresh, restatement and drift, on real Parquet."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from loanbook.config import UTC, RiskConfig
 from loanbook.operators.features import account_monthly_features
-from loanbook.operators.reporting import credit_report
+from loanbook.operators.reporting import borrower_exposure_summary, credit_report
 from loanbook.plans import report_store
 from loanbook.plans.build import report, stage
 from loanbook.sources.feeds import load_feeds, received_before
@@ -100,3 +101,21 @@ def test_report_from_feeds_equals_report_from_features(spark, odd):
     s = stage(load_feeds(spark, odd))
     via_features = credit_report(account_monthly_features(s.balances, s.payments, s.accounts), s.borrowers, s.bands)
     assert rows_of_spark(via_features) == rows_of_spark(report(s))
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tasks_hold_a_small_part_of_a_large_feed(spark, sf0001):
+    plan = plan_of(borrower_exposure_summary(report(stage(load_feeds(spark, sf0001)))))
+    started = {int(n) for n in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ENSURE", plan)}
+    assert started and min(started) >= 400
+
+
+def test_drift_moves_no_row_of_the_rebuilt_report(spark, sf0001, scratch):
+    staged = stage(load_feeds(spark, sf0001))
+    stored = report_store.full_build(staged, f"{scratch}/report")
+    found = report_store.drift(stored, report(staged))
+    assert "hashpartitioning(snapshot_id" not in plan_of(found) and "hashpartitioning(account_id#" in plan_of(found)
+    assert {r.side for r in found.collect()} <= {"repeated"}
