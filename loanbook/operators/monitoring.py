@@ -51,7 +51,7 @@ def portfolio_by_month(balances: DataFrame, accounts: DataFrame, cfg: RiskConfig
     lgd = F.lit(Decimal(cfg.loss_given_charge_off))
     co_loss = F.when(F.col("dpd_bucket") == "charge_off", F.col("statement_balance_cad") * lgd).otherwise(F.lit(0))
     return (
-        j.groupBy(month_text("snapshot_month").alias("month"), "product_type", "dpd_bucket")
+        j.groupBy(F.trunc("snapshot_month", "month").alias("month"), "product_type", "dpd_bucket")
         .agg(
             F.count_distinct("account_id").alias("account_count"),
             F.round(F.sum("statement_balance_cad"), 2).cast("decimal(38,2)").alias("total_balance_cad"),
@@ -62,7 +62,7 @@ def portfolio_by_month(balances: DataFrame, accounts: DataFrame, cfg: RiskConfig
             F.round(F.sum(co_loss), 2).cast("decimal(38,2)").alias("estimated_loss_cad"),
         )
         .select(
-            "month",
+            month_text("month").alias("month"),
             "product_type",
             "dpd_bucket",
             "account_count",
@@ -85,13 +85,14 @@ def delinquency_trend(balances: DataFrame, cfg: RiskConfig = RiskConfig()) -> Da
     b = balances.where(F.col("snapshot_month") >= F.lit(cfg.trend_dashboard_since))
     bucket = F.col("dpd_bucket")
     flags = [F.max(bucket.isin(*labels).cast("int")).alias(name) for name, labels in TREND_BANDS.items()]
-    per_account = b.groupBy(month_text("snapshot_month").alias("month"), "account_id").agg(
+    per_account = b.groupBy(F.trunc("snapshot_month", "month").alias("month"), "account_id").agg(
         *flags, F.max((bucket != "current").cast("int")).alias("__not_current")
     )
     sums = [F.sum(name).cast("bigint").alias(name) for name in TREND_BANDS]
     return (
         per_account.groupBy("month")
         .agg(*sums, F.count(F.lit(1)).alias("total_accounts"), F.sum("__not_current").alias("__nc"))
+        .withColumn("month", month_text("month"))
         .withColumn("delinquency_rate_pct", rounded_ratio("__nc", "total_accounts", 2, 100))
         .select(*TREND_COLUMNS)
         .orderBy("month")
@@ -157,8 +158,9 @@ def nsf_trend(payments: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
     # the date's own bound follows from the month's, and reaches the scan
     p = payments.where((F.col("payment_month") >= since) & (F.col("payment_date") >= since))
     return (
-        p.groupBy(month_text("payment_month").alias("month"))
+        p.groupBy("payment_month")
         .agg(F.count(F.lit(1)).alias("total_payments"), F.count_if("is_nsf_return").alias("nsf_count"))
+        .select(month_text("payment_month").alias("month"), "total_payments", "nsf_count")
         .withColumn("nsf_rate_pct", rounded_ratio("nsf_count", "total_payments", 3, 100))
         .orderBy("month")
     )

@@ -1,8 +1,8 @@
 """Data-quality checks.
 
 Each check returns the violating rows (a check passes when it returns none).
-`quality_report` runs the whole suite and returns one row per check with its
-failure count; row-level checks of one table share a single aggregation.
+`failing_rows` runs the whole suite, with one pass for all row-level checks of a
+table; `quality_report` counts what it found, one row per check.
 """
 
 from __future__ import annotations
@@ -133,50 +133,33 @@ REPORT_ROW_CHECKS = [
 ]
 
 
-def _row(check: str, table: str, column: str, failures: Column) -> Column:
-    return F.struct(
-        F.lit(check).alias("check_name"),
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        failures.cast("bigint").alias("failures"),
-    )
-
+def all_checks() -> list[tuple[str, str, str]]:
+    """Every check as (check_name, table_name, column_name)."""
+    return [
+        *[("unique", table, column) for table, column in UNIQUE_CHECKS],
+        *[("not_null", table, column) for table, column in NOT_NULL_CHECKS],
+        *[("accepted_values", table, column) for table, column, _ in ACCEPTED_VALUE_CHECKS],
+        *[("relationships", table, column) for table, column, _, _ in RELATIONSHIP_CHECKS],
+        *[(check, "credit_report", column) for check, column, _ in REPORT_ROW_CHECKS],
+    ]
 
-def _one_row(df: DataFrame, check: str, table: str, column: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(check).alias("check_name"),
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.col("failures").cast("bigint"),
-    )
 
+def quality_report(inputs: QualityInputs, failing: DataFrame | None = None) -> DataFrame:
+    """All 32 checks: one row per check with its failure count and pass flag.
 
-def quality_report(inputs: QualityInputs) -> DataFrame:
-    """All 32 checks: one row per check with its failure count and pass flag."""
-    tables = inputs.tables()
-    parts: list[DataFrame] = []
-    # Row-level checks: one aggregation per table, unpivoted into rows.
-    for table, df in tables.items():
-        rows: list[Column] = []
-        for t, col in NOT_NULL_CHECKS:
-            if t == table:
-                rows.append(_row("not_null", t, col, F.count_if(F.col(col).isNull())))
-        for t, col, values in ACCEPTED_VALUE_CHECKS:
-            if t == table:
-                bad = F.when(F.col(col).isNotNull() & ~F.col(col).isin(*values), F.col(col))
-                rows.append(_row("accepted_values", t, col, F.count_distinct(bad)))
-        if table == "credit_report":
-            rows += [_row(check, table, column, F.count_if(F.expr(failed))) for check, column, failed in REPORT_ROW_CHECKS]
-        if rows:
-            parts.append(df.agg(F.array(*rows).alias("r")).select(F.inline("r")))
-    for table, col in UNIQUE_CHECKS:
-        parts.append(_one_row(check_unique(tables[table], col), "unique", table, col))
-    for child, col, parent, field in RELATIONSHIP_CHECKS:
-        parts.append(_one_row(check_relationship(tables[child], col, tables[parent], field), "relationships", child, col))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0).orderBy("check_name", "table_name", "column_name")
+    Counts the rows of `failing_rows`; pass them as `failing` where they are stored, so
+    that the tables are not searched again. Of unaccepted values each counts once.
+    """
+    found = failing_rows(inputs) if failing is None else failing
+    columns = sorted({column for _, column, _ in ACCEPTED_VALUE_CHECKS})
+    value = F.coalesce(*[F.when(F.col("column_name") == c, F.get_json_object("row_json", f"$.{c}")) for c in columns])
+    accepted = F.col("check_name") == "accepted_values"
+    keys = ["check_name", "table_name", "column_name"]
+    counts = found.groupBy(*keys).agg(F.count("*").alias("rows"), F.count_distinct(F.when(accepted, value)).alias("values"))
+    checks = found.sparkSession.createDataFrame(all_checks(), "check_name string, table_name string, column_name string")
+    failures = F.coalesce(F.when(accepted, F.col("values")).otherwise(F.col("rows")), F.lit(0)).alias("failures")
+    out = checks.join(counts, keys, "left").select(*keys, failures)
+    return out.withColumn("passed", F.col("failures") == 0).orderBy(*keys)
 
 
 def failing_rows(inputs: QualityInputs) -> DataFrame:
@@ -201,7 +184,9 @@ def failing_rows(inputs: QualityInputs) -> DataFrame:
             failures += [(F.expr(failed), check, column) for check, column, failed in REPORT_ROW_CHECKS]
         if failures:
             tags = [F.when(bad, F.struct(F.lit(check).alias("check_name"), F.lit(c).alias("column_name"))) for bad, check, c in failures]
-            tagged = df.select(F.array_compact(F.array(*tags)).alias("failed"), F.struct(*df.columns).alias("row")).where(F.size("failed") > 0)
+            # few rows fail, so only these are tagged
+            failed = df.where(functools.reduce(Column.__or__, [bad for bad, _, _ in failures]))
+            tagged = failed.select(F.array_compact(F.array(*tags)).alias("failed"), F.struct(*df.columns).alias("row"))
             found = tagged.select(F.inline("failed"), F.to_json("row").alias("row_json"))
             parts.append(found.select("check_name", F.lit(table).alias("table_name"), "column_name", "row_json"))
     return functools.reduce(DataFrame.union, parts)

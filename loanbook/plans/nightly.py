@@ -89,7 +89,7 @@ class Warehouse:
         summary = read_summary(self.spark, f"{self.root}/portfolio_risk_summary")
         inputs = QualityInputs(staged.borrowers, staged.accounts, staged.balances, staged.payments, report, summary, staged.bands)
         write_table(failing_rows(inputs), f"{own}/failing_rows")
-        write_table(quality_report(inputs), f"{self.root}/data_quality_report")
+        write_table(quality_report(inputs, read_table(self.spark, f"{own}/failing_rows")), f"{self.root}/data_quality_report")
 
 
 def dashboard(s: StagedFeeds) -> DataFrame:

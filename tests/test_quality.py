@@ -70,3 +70,17 @@ def test_injected_defects_are_caught(spark, clean):
     kept = quality.failing_rows(dirty).collect()
     assert sorted((r.check_name, r.table_name, r.column_name) for r in kept) == sorted(got)
     assert [json.loads(r.row_json)["province_code"] for r in kept if r.check_name == "accepted_values"] == [" ON"]
+
+
+def test_report_counts_stored_failing_rows(spark):
+    rows = [
+        ("accepted_values", "staged_borrowers", "province_code", '{"borrower_id":"1","province_code":" ON"}'),
+        ("accepted_values", "staged_borrowers", "province_code", '{"borrower_id":"2","province_code":" ON"}'),
+        ("accepted_values", "staged_borrowers", "province_code", '{"borrower_id":"3","province_code":""}'),
+        ("not_null", "staged_borrowers", "province_code", '{"borrower_id":"4"}'),
+        ("not_null", "staged_borrowers", "province_code", '{"borrower_id":"5"}'),
+    ]
+    failing = spark.createDataFrame(rows, "check_name string, table_name string, column_name string, row_json string")
+    found = quality.quality_report(None, failing).collect()  # the tables are not searched again
+    assert len(found) == 32 and sum(r.passed for r in found) == 30
+    assert {(r.check_name, r.failures) for r in found if r.failures} == {("accepted_values", 2), ("not_null", 2)}
