@@ -106,11 +106,16 @@ def dashboard(s: StagedFeeds) -> DataFrame:
 def unchanged_rows(before: DataFrame, after: DataFrame, ignored: Sequence[str] = LOAD_COLUMNS) -> DataFrame:
     """How many rows of `before` are in `after` too (`rows_unchanged`), repeated rows paired one to one.
 
-    NULL equals NULL, and floats may differ by 1e-9. Equal rows are counted before they are compared.
+    NULL equals NULL, and floats may differ by 1e-9. Equal rows are counted first. Only
+    tables with floats are joined; others are counted together, which moves each row once.
     """
     kinds = {name: kind for name, kind in before.dtypes if name not in ignored}
     floats = [name for name, kind in kinds.items() if kind in ("float", "double")]
     exact = [name for name in kinds if name not in floats]
+    if not floats:
+        sides = [t.select(*kinds, F.lit(x).alias("__x"), F.lit(1 - x).alias("__y")) for t, x in ((before, 1), (after, 0))]
+        rows = sides[0].union(sides[1]).groupBy(*kinds).agg(F.sum("__x").alias("__x"), F.sum("__y").alias("__y"))
+        return rows.agg(F.coalesce(F.sum(F.least("__x", "__y")), F.lit(0)).alias("rows_unchanged"))
 
     def counted(table: DataFrame, side: str) -> DataFrame:
         named = table.select(*[F.col(c).alias(f"{side}_{c}") for c in kinds])

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from dataclasses import replace
+from decimal import Decimal
 
 import pytest
 
@@ -25,6 +26,16 @@ def test_unchanged_rows_pair_one_to_one(spark):
     assert nightly.unchanged_rows(before, after).first()[0] == 3
 
 
+def test_rows_without_floats_are_paired_without_a_join(spark):
+    schema = "k string, n decimal(10,2), _loaded_at string"
+    before = spark.createDataFrame([("a", Decimal(1), "1"), ("a", Decimal(1), "1"), (None, None, "1"), ("b", Decimal(2), "1")], schema)
+    after = spark.createDataFrame([("a", Decimal(1), "2"), (None, None, "2"), (None, None, "2"), ("b", Decimal(3), "2")], schema)
+    found = nightly.unchanged_rows(before, after)
+    assert found.first()[0] == 2
+    assert nightly.unchanged_rows(before.limit(0), after).first()[0] == 0
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_summary_follows_the_months_that_the_report_changed(spark, sf0001, scratch):
     feeds = load_feeds(spark, sf0001)
     report, summary = f"{scratch}/report", f"{scratch}/summary"
