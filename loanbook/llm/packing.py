@@ -16,7 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +28,8 @@ END_OF_TEXT = 0
 #: Pieces numbered by one task at a time, on average; a common length is spread over many such groups.
 GROUP_ROWS = 20_000
 LEAST_GROUPS = 128
+#: Documents whose ids a task holds at a time.
+HELD_DOCUMENTS = 1000
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 RUNS = "length long, first_item long, items long, per_sequence long, first_sequence long, run_offset long"
@@ -41,25 +43,27 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPA
     piece. A null text counts as empty: one piece with the end mark alone.
     """
     end = np.uint32(END_OF_TEXT).astype("<u4").tobytes()
+    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(tokenizer_file)
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch.doc_id, bpe.encode(batch.text.tolist()), strict=True):
-                ids += end
-                total = len(ids) // 4
-                stops = range((total - 1) % capacity + 1, total + 1, capacity)
-                for piece, stop in enumerate(stops):
-                    start = max(0, stop - capacity) if piece else 0
-                    rows.append((doc_id, piece, start, stop - start, ids[start * 4 : stop * 4]))
-            frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-            frame["doc_id"] = frame.doc_id.astype("Int64")
-            yield frame
+            for first in range(0, batch.num_rows, HELD_DOCUMENTS):
+                some = batch.slice(first, HELD_DOCUMENTS)
+                rows = []
+                for doc_id, ids in zip(some["doc_id"].to_pylist(), bpe.encode(some["text"].to_pylist()), strict=True):
+                    ids += end
+                    total = len(ids) // 4
+                    stops = range((total - 1) % capacity + 1, total + 1, capacity)
+                    for piece, stop in enumerate(stops):
+                        start = max(0, stop - capacity) if piece else 0
+                        rows.append((doc_id, piece, start, stop - start, ids[start * 4 : stop * 4]))
+                columns = [pa.array(column, field.type) for column, field in zip(zip(*rows, strict=True), schema, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
         bpe.forget()
 
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(cut, PIECES)
+    return texts.mapInArrow(cut, PIECES)
 
 
 def packing_runs(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, ...]]:

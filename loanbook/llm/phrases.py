@@ -41,8 +41,10 @@ MARKS = ".,;:!?\n\x0b\x0c\r"
 BREAK = b"\xff"  # a byte that no UTF-8 text holds
 TRANSLATION = bytes(0xFF if chr(b) in MARKS else 0x20 if b == 0x09 else b for b in range(256))
 #: Words of running text, and distinct words, that a task holds at a time.
-HELD_WORDS = 1_000_000
+HELD_WORDS = 400_000
 HELD_DISTINCT_WORDS = 300_000
+#: Texts whose words a task encodes at a time.
+HELD_TEXTS = 1000
 ID_BYTES = 8
 RESULT = "lang string, rank long, phrase string, a long, l long, r long, n long, score long"
 
@@ -94,7 +96,7 @@ def encode(documents: DataFrame, frequent: Broadcast) -> DataFrame:
 
     def codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, WordHashes] = {}
-        for batch in batches:
+        for batch in (b.slice(i, HELD_TEXTS) for b in batches for i in range(0, b.num_rows, HELD_TEXTS)):
             parts = []
             for lang, text in texts_by_language(batch):
                 hashes = known.get(lang)

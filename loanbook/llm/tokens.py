@@ -119,7 +119,7 @@ class BytePairEncoder:
         data, ends = ids.astype("<u4").tobytes(), (np.cumsum(counts) * 4).tolist()
         found = {x: data[a:b] for x, a, b in zip(pre_tokens, [0, *ends], ends, strict=False)} | {"": b""}
         for chunk, part in zip(chunks, parts, strict=True):
-            self.known[chunk] = b"".join([found[x] for x in part])
+            self.known[chunk] = found[part[0]] + found[part[1]] if len(part) == 2 else b"".join([found[x] for x in part])
 
     def chunks(self, text: str) -> list[str]:
         if self.special_pattern and any(s in text for s in self.special):
@@ -135,12 +135,12 @@ class BytePairEncoder:
             group.append(self.chunks(text))
             held += len(text)
             if held >= GROUP_CHARS or i == len(texts) - 1:
-                new = set().union(*group).difference(self.known)
+                present = set().union(*group)
+                new = present.difference(self.known)
                 self.held += sum(map(len, new))
-                if self.held > REMEMBERED_CHARS:
-                    self.forget()
-                    new = set().union(*group)
-                    self.held = sum(map(len, new))
+                if self.held > REMEMBERED_CHARS:  # keep what these texts use, which has the frequent words
+                    self.known = {chunk: self.known[chunk] for chunk in present.difference(new)}
+                    self.held = sum(map(len, present))
                 for s, k in self.special.items():
                     if s in new:
                         new.discard(s)

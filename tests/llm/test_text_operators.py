@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanbook.llm import decontamination, packing, pii, quality, similarity, substrings, toxicity, urls
+from loanbook.llm import decontamination, packing, pii, quality, similarity, substrings, tokens, toxicity, urls
 from loanbook.llm.html import main_text
 from loanbook.llm.jobs import tokenizer_file
 from loanbook.llm.tokens import BytePairEncoder, token_count
@@ -316,3 +316,13 @@ def test_near_copies_are_dropped_by_text_not_by_number_alone(spark):
     rows = [(1, copied, None), (2, copied, None), (2, clean, None), (3, f"{clean} end", None), (4, None, None), (None, copied, None), (1, copied, None)]
     left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert {(r.doc_id, r.text) for r in left} == {(1, copied), (2, clean), (4, None), (None, copied)} and len(left) == 4
+
+
+def test_frequent_chunks_stay_remembered_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_CHARS", 40)
+    own, learned = BytePairEncoder(tokenizer_file()), []
+    learn = own.learn
+    monkeypatch.setattr(own, "learn", lambda chunks: (learned.extend(chunks), learn(chunks)))
+    for i in range(20):
+        list(own.encode([f"often number{i}"]))
+    assert learned.count("often") == 1 and len(own.known) < 20
