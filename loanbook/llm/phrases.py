@@ -31,7 +31,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm.text import BitTable, WordHashes, bit_table, stored, window_hashes
+from loanbook.llm.text import BitTable, bit_table, few_texts, hashes_of, stored, window_hashes
 
 LEAST_COUNT = 100
 LONGEST = 5
@@ -43,8 +43,6 @@ TRANSLATION = bytes(0xFF if chr(b) in MARKS else 0x20 if b == 0x09 else b for b
 #: Words of running text, and distinct words, that a task holds at a time.
 HELD_WORDS = 400_000
 HELD_DISTINCT_WORDS = 300_000
-#: Texts whose words a task encodes at a time.
-HELD_TEXTS = 1000
 ID_BYTES = 8
 RESULT = "lang string, rank long, phrase string, a long, l long, r long, n long, score long"
 
@@ -95,18 +93,13 @@ def encode(documents: DataFrame, frequent: Broadcast) -> DataFrame:
     """Each text as `words`: the hashes of its frequent words, runs of anything else being one 0."""
 
     def codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, WordHashes] = {}
-        for batch in (b.slice(i, HELD_TEXTS) for b in batches for i in range(0, b.num_rows, HELD_TEXTS)):
+        for batch in few_texts(batches):
             parts = []
             for lang, text in texts_by_language(batch):
-                hashes = known.get(lang)
-                if hashes is None:
-                    hashes = known[lang] = WordHashes(language_seed(lang))
-                    hashes[BREAK] = 0
-                words = pieces(text)
-                if BREAK not in hashes:  # it started afresh
-                    hashes[BREAK] = 0
-                parts.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
+                seed = language_seed(lang)
+                own = hashes_of(pieces(text), seed)
+                own[own == np.uint64(xxhash.xxh3_64_intdigest(BREAK, seed))] = 0
+                parts.append(own)
             if not parts:
                 continue
             flat = np.concatenate(parts)

@@ -17,21 +17,43 @@ rows (same doc_id and text) have the same coordinates, so none removes the other
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import compress
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.text import FACTOR, BitTable, bit_table, mixed, stored, window_hashes, word_hashes
+from loanbook.llm.text import FACTOR, BitTable, bit_table, few_texts, mixed, stored, window_hashes, word_hashes
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 6
+#: Windows whose anchors are sought at a time; their places fit in the low bits of a hash.
+PLACES = 1 << 18
+PLACE_BITS = 20
 PATHS = "key long, doc_id long, start int, edges int, anchor long, path long"
 
 
+def anchors_of(groups: np.ndarray) -> np.ndarray:
+    """For each window, where its first word group with the smallest hash begins; a hash's lowest bits don't count."""
+    width = WINDOW_WORDS - ANCHOR_WORDS + 1
+    low = np.uint64((1 << PLACE_BITS) - 1)
+    anchors = np.empty(len(groups) - width + 1, np.int64)
+    for first in range(0, len(anchors), PLACES):
+        least = groups[first : first + PLACES + width - 1] & ~low
+        least |= np.arange(len(least), dtype=np.uint64)
+        size = 1
+        while size < width:
+            step = min(size, width - size)
+            least = np.minimum(least[:-step], least[step:])
+            size += step
+        anchors[first : first + len(least)] = (least & low).astype(np.int64) + first
+    return anchors
+
+
 def find_paths(texts: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
     """For groups of texts: each path's text, first word, number of windows and anchor, and all window hashes with the paths' places in them."""
     for which, words, begins in word_hashes(texts):
@@ -39,9 +61,8 @@ def find_paths(texts: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
         if count < 1:
             continue
         groups = window_hashes(words, ANCHOR_WORDS)
-        each = np.lib.stride_tricks.sliding_window_view(groups, WINDOW_WORDS - ANCHOR_WORDS + 1)
         at = np.arange(count)
-        anchor = at + each.argmin(axis=1)
+        anchor = anchors_of(groups)
         owner = np.repeat(np.arange(len(begins) - 1), np.diff(begins))[:count]
         inside = np.flatnonzero(at + WINDOW_WORDS <= begins[owner + 1])
         if not len(inside):
@@ -56,37 +77,30 @@ def find_paths(texts: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
 def repeated_anchors(texts: DataFrame) -> BitTable:
     """The table of every anchor that occurs more than once."""
 
-    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, _, _, anchor, _, _ in find_paths(batch.text.tolist()):
-                yield pd.DataFrame({"hash": anchor.astype(np.int64)})
+    def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_texts(batches):
+            for _, _, _, anchor, _, _ in find_paths(batch["text"].to_pylist()):
+                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64))], ["hash"])
 
-    return bit_table(texts.select("text").mapInPandas(anchors, "hash long").groupBy("hash").count().where("count > 1"))
+    return bit_table(texts.select("text").mapInArrow(anchors, "hash long").groupBy("hash").count().where("count > 1"))
 
 
 def repeated_paths(spark: SparkSession, texts: DataFrame) -> DataFrame:
     """The paths of all texts whose anchor may occur elsewhere; a hash stands for their windows."""
     table = spark.sparkContext.broadcast(repeated_anchors(texts))  # fixed size
 
-    def paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            key, doc_id = batch["key"].to_numpy(), batch["doc_id"].astype("Int64")
-            for text, start, edges, anchor, windows, first in find_paths(batch.text.tolist()):
+    def paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_texts(batches):
+            for text, start, edges, anchor, windows, first in find_paths(batch["text"].to_pylist()):
                 hit = table.value.has(anchor)
                 text, start, edges, anchor, first = (x[hit] for x in (text, start, edges, anchor, first))
                 path = mixed((windows[first] * FACTOR + windows[first + edges - 1]) * FACTOR + edges.astype(np.uint64))
-                yield pd.DataFrame(
-                    {
-                        "key": key[text],
-                        "doc_id": doc_id.iloc[text].array,
-                        "start": start.astype(np.int32),
-                        "edges": edges.astype(np.int32),
-                        "anchor": anchor.astype(np.int64),
-                        "path": path.astype(np.int64),
-                    }
-                )
+                own = [batch[name].take(pa.array(text)) for name in ("key", "doc_id")]
+                places = [pa.array(x.astype(np.int32)) for x in (start, edges)]
+                yield pa.RecordBatch.from_arrays([*own, *places, *(pa.array(x.view(np.int64)) for x in (anchor, path))], names)
 
-    return stored(spark, texts.mapInPandas(paths, PATHS), "paths")
+    names = ["key", "doc_id", "start", "edges", "anchor", "path"]
+    return stored(spark, texts.mapInArrow(paths, PATHS), "paths")
 
 
 def place_hash(key: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -97,22 +111,25 @@ def place_hash(key: np.ndarray, start: np.ndarray) -> np.ndarray:
 def windows_at(spark: SparkSession, texts: DataFrame, places: DataFrame) -> DataFrame:
     """The places (key, start) of paths with the hashes of their `windows`."""
 
-    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"hash": place_hash(batch["key"].to_numpy(), batch["start"].to_numpy()).view(np.int64)})
+            found = place_hash(batch["key"].to_numpy(), batch["start"].to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["hash"])
 
-    table = spark.sparkContext.broadcast(bit_table(places.select("key", "start").mapInPandas(hashes, "hash long")))  # fixed size
+    table = spark.sparkContext.broadcast(bit_table(places.select("key", "start").mapInArrow(hashes, "hash long")))  # fixed size
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_texts(batches):
             key = batch["key"].to_numpy()
-            for text, start, edges, _, every, first in find_paths(batch.text.tolist()):
+            for text, start, edges, _, every, first in find_paths(batch["text"].to_pylist()):
                 hit = table.value.has(place_hash(key[text], start))
-                text, start, edges, first, signed = text[hit], start[hit], edges[hit], first[hit], every.astype(np.int64)
-                found = [signed[a : a + n] for a, n in zip(first.tolist(), edges.tolist(), strict=True)]
-                yield pd.DataFrame({"key": key[text], "start": start.astype(np.int32), "windows": found})
+                text, start, edges, first = (x[hit] for x in (text, start, edges, first))
+                ends = np.r_[0, np.cumsum(edges)]
+                own = every[np.repeat(first - ends[:-1], edges) + np.arange(ends[-1])].view(np.int64)
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(own))
+                yield pa.RecordBatch.from_arrays([pa.array(key[text]), pa.array(start.astype(np.int32)), lists], ["key", "start", "windows"])
 
-    found = texts.select("key", "text").mapInPandas(windows, "key long, start int, windows array<long>").dropDuplicates(["key", "start"])
+    found = texts.select("key", "text").mapInArrow(windows, "key long, start int, windows array<long>").dropDuplicates(["key", "start"])
     return found.join(places, ["key", "start"])
 
 
@@ -170,23 +187,24 @@ def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     def affected(keys: pd.Series) -> pd.Series:
         return pd.Series(table.value.has(keys.to_numpy().view(np.uint64)))
 
-    def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for value, starts, masks in zip(batch.text, batch.starts, batch.masks, strict=True):
+    def remove(batches: Iterable[pa.RecordBatch], marked: bool) -> Iterator[pa.RecordBatch]:
+        for batch in few_texts(batches):
+            if not marked:
+                batch = batch.filter(pa.array(~table.value.has(batch["key"].to_numpy().view(np.uint64))))
+            n_words, n_removed, left = [], [], []
+            for i, value in enumerate(batch["text"].to_pylist()):
                 words, gone = value.encode().split(), 0
-                total = len(words)
-                if starts is not None:
-                    away = covered(total, np.asarray(starts, np.int64), np.asarray(masks, np.int64))
+                n_words.append(len(words))
+                if marked and (starts := batch["starts"][i].values) is not None:
+                    away = covered(len(words), starts.to_numpy(), batch["masks"][i].values.to_numpy())
                     gone = int(away.sum())
                     words = compress(words, (~away).tolist())
-                rows.append((total, gone, b" ".join(words).decode()))
-            out = pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
-            out.insert(0, "doc_id", batch.doc_id.astype("Int64").array)
-            yield out
+                n_removed.append(gone)
+                left.append(b" ".join(words).decode())
+            counts = [pa.array(n, pa.int64()) for n in (n_words, n_removed)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *counts, pa.array(left, pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
     # only texts that lose words are moved to their marks
-    columns = ["doc_id", "text", "starts", "masks"]
-    touched = texts.where(affected("key")).join(marks, "key", "left").select(columns)
-    whole = texts.where(~affected("key")).select("doc_id", "text", *[F.lit(None).cast("array<long>").alias(c) for c in columns[2:]])
-    return touched.union(whole).mapInPandas(remove, "doc_id long, n_words long, n_removed long, text string")
+    result = "doc_id long, n_words long, n_removed long, text string"
+    touched = texts.where(affected("key")).join(marks, "key", "left").select("doc_id", "text", "starts", "masks")
+    return touched.mapInArrow(partial(remove, marked=True), result).union(texts.mapInArrow(partial(remove, marked=False), result))

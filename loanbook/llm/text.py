@@ -6,18 +6,20 @@ so that numpy works on all of them at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.session import new_work_dir
 
-#: Bytes of words whose hashes are remembered at a time.
-REMEMBERED_BYTES = 8_000_000
-GROUP_CHARS = 4_000_000
+#: Texts, and characters of them, that a task takes out of a batch at a time, which bounds a Python worker's memory.
+HELD_TEXTS = 1000
+GROUP_CHARS = 2_000_000
 #: Bits of a table of hashes, as a power of two: 16 MB.
 TABLE_BITS = 27
 #: Odd multipliers of 64-bit hash mixing.
@@ -25,33 +27,24 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-class WordHashes(dict):
-    """Remembers the hashes of words; starts afresh when their bytes have grown many."""
+def few_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in short batches."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, HELD_TEXTS):
+            yield batch.slice(first, HELD_TEXTS)
 
-    def __init__(self, seed: int = 0):
-        super().__init__()
-        self.seed, self.held = seed, 0
 
-    def __missing__(self, word: bytes) -> int:
-        self.held += len(word)
-        if self.held > REMEMBERED_BYTES:
-            self.clear()
-            self.held = len(word)
-        value = self[word] = xxhash.xxh3_64_intdigest(word, self.seed)
-        return value
+def hashes_of(words: list[bytes], seed: int = 0) -> np.ndarray:
+    """The words' hashes. Hashing a word again is faster than to look it up among many, and holds no memory."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words, repeat(seed)), np.uint64, len(words))
 
 
 def word_hashes(texts: list[str], lower: bool = False) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For each group of texts: which ones, all their word hashes, and where each text begins and the last ends.
-
-    What it remembers goes with the call, so a reused Python worker keeps nothing.
-    """
+    """For each group of texts: which ones, all their word hashes, and where each text begins and the last ends."""
     first, held, parts = 0, 0, []
-    known = WordHashes()
     for i, text in enumerate(texts):
         data = text.encode()
-        words = (data.lower() if lower else data).split()
-        parts.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
+        parts.append(hashes_of((data.lower() if lower else data).split()))
         held += len(text)
         if held >= GROUP_CHARS or i == len(texts) - 1:
             yield slice(first, i + 1), np.concatenate(parts), np.cumsum([0, *map(len, parts)])
@@ -65,11 +58,20 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """The hash of the `width` words from each position on; shorter by width - 1."""
+    """The hash of the `width` words from each position on; shorter by width - 1.
+
+    The sum of a window is put together from those of windows of 1, 2, 4... words.
+    """
     count = max(0, len(words) - width + 1)
     total = np.zeros(count, np.uint64)
-    for i in range(width):
-        total = total * FACTOR + words[i : i + count]
+    block, size, factor, done = words, 1, int(FACTOR), 0
+    while count and size <= width:
+        if width & size:
+            total = total * np.uint64(factor) + block[done : done + count]
+            done += size
+        if 2 * size <= width:
+            block = block[:-size] * np.uint64(factor) + block[size:]
+        size, factor = 2 * size, factor * factor % 2**64
     return mixed(total)
 
 

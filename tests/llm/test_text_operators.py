@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 from loanbook.llm import decontamination, packing, pii, quality, similarity, substrings, tokens, toxicity, urls
 from loanbook.llm.html import main_text
 from loanbook.llm.jobs import tokenizer_file
+from loanbook.llm.text import word_hashes
 from loanbook.llm.tokens import BytePairEncoder, token_count
 
 SCHEMA = "doc_id long, text string, source string"
@@ -140,6 +142,17 @@ def test_repeated_passages_equal_brute_force(spark, documents):
     assert {r.doc_id: r.text for r in left} == expected
 
 
+def test_hashing_words_holds_little_memory():
+    texts = [" ".join(f"word{i}x{k}" for k in range(8_000)) for i in range(40)]
+    tracemalloc.start()
+    try:
+        for _ in word_hashes(texts):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 12_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_quality_statistics_and_recurring_lines(spark):
     footer = "all rights of this page are reserved by the owner " * 6
     rows = [(i, f"{prose(i, 60)}\n{footer}", "a") for i in range(6)] + [(9, f"{prose(9, 20)}\n{footer}", "a")]
