@@ -41,8 +41,8 @@ MARKS = ".,;:!?\n\x0b\x0c\r"
 BREAK = b"\xff"  # a byte that no UTF-8 text holds
 TRANSLATION = bytes(0xFF if chr(b) in MARKS else 0x20 if b == 0x09 else b for b in range(256))
 #: Words of running text, and distinct words, that a task holds at a time.
-HELD_WORDS = 400_000
-HELD_DISTINCT_WORDS = 300_000
+HELD_WORDS = 800_000
+HELD_DISTINCT_WORDS = 150_000
 ID_BYTES = 8
 RESULT = "lang string, rank long, phrase string, a long, l long, r long, n long, score long"
 
@@ -77,7 +77,7 @@ def count_words(documents: DataFrame) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = defaultdict(Counter)
-        for batch in batches:
+        for batch in few_texts(batches):
             for lang, text in texts_by_language(batch):
                 counts[lang].update(pieces(text))
             if sum(map(len, counts.values())) > HELD_DISTINCT_WORDS:
@@ -118,7 +118,7 @@ def encode(documents: DataFrame, frequent: Broadcast) -> DataFrame:
 def running_text(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The word hashes of many texts in one array, a 0 between them."""
     parts, held = [np.zeros(1, np.uint64)], 1
-    for batch in batches:
+    for batch in few_texts(batches):
         parts.append(batch["words"].flatten().to_numpy(zero_copy_only=False).view(np.uint64))
         held += len(parts[-1])
         if held > HELD_WORDS:

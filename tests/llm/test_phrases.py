@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from loanbook.llm import phrases
@@ -72,3 +73,9 @@ def test_scores_of_large_counts_are_exact(spark):
     found = spark.createDataFrame([("en", total, bytearray(b"1" * 8 + b"2" * 8), a)], "lang string, total long, phrase binary, a long")
     counts = spark.createDataFrame([(bytearray(b"1" * 8), left), (bytearray(b"2" * 8), right)], "phrase binary, n long")
     assert phrases.weakest_cut(found, counts, 2).first().score == 1000 * a * total // (left * right)
+
+
+def test_running_text_of_a_long_batch_comes_in_parts():
+    words = pa.array([[1] * 100] * 20_000, pa.list_(pa.int64()))
+    parts = list(phrases.running_text([pa.RecordBatch.from_arrays([words], ["words"])]))
+    assert sum(int(x.sum()) for x in parts) == 2_000_000 and max(map(len, parts)) < 1_000_000
