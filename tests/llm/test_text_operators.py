@@ -3,7 +3,9 @@
 import os
 import random
 import re
+import sys
 import tracemalloc
+from itertools import product
 
 import numpy as np
 import pytest
@@ -44,6 +46,18 @@ def test_token_ids_equal_the_library():
     assert [np.frombuffer(x, "<u4").tolist() for x in own.encode(texts)] == expected
 
 
+def test_new_words_are_encoded_together():
+    words = ["".join(letters) for letters in product("abcdefghijklmnopqrstuvwxyz", repeat=3)]
+    own, calls = BytePairEncoder(tokenizer_file()), []
+    assert list(own.encode(["", ""])) == [b"", b""]
+    sys.setprofile(lambda frame, event, what: calls.append(event))
+    try:
+        list(own.encode([" ".join(words)]))
+    finally:
+        sys.setprofile(None)
+    assert sum(event in ("call", "c_call") for event in calls) < 2 * len(words)
+
+
 def test_token_count_of_null_and_empty(spark, documents):
     counts = documents.select("doc_id", token_count(F.col("text"), tokenizer_file()).alias("n")).where("doc_id IN (50, 51, 53)")
     assert {r.doc_id: r.n for r in counts.collect()} == {50: 0, 51: 0, 53: 1}
