@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.llm.text import use_short_batches
+
 #: Where a seed's second and third words stand after its first.
 SEED_STEPS = ((1, 2), (1, 3), (2, 3))
 LEAST_SCORE = 0.5
@@ -187,6 +189,7 @@ def with_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame,
 
     `benchmark` has item_id and text. Documents without a leak have an empty list.
     """
+    use_short_batches(spark)
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     blocks = -(-items.count() // BLOCK_ITEMS)
     found = []

@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.text import TABLE_BITS, BitTable, filled_table, mixed, stored, window_hashes, word_hashes
+from loanbook.llm.text import TABLE_BITS, BitTable, filled_table, mixed, stored, use_short_batches, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
@@ -255,6 +255,7 @@ def near_duplicates(
     spark: SparkSession, documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT
 ) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id reachable by links."""
+    use_short_batches(spark)
     documents = documents.select("doc_id", "text")
     every = stored(spark, profiles(spark, documents, width, percent), "profiles")
     filled = every.where("n > 0 AND doc_id IS NOT NULL")

@@ -20,6 +20,8 @@ from loanbook.session import new_work_dir
 #: Texts, and characters of them, that a task takes out of a batch at a time, which bounds a Python worker's memory.
 HELD_TEXTS = 1000
 GROUP_CHARS = 2_000_000
+#: Bytes of texts that Spark sends to a Python worker at a time. By itself it counts only rows.
+BATCH_BYTES = "4m"
 #: Bits of a table of hashes, as a power of two: 16 MB.
 TABLE_BITS = 27
 #: Odd multipliers of 64-bit hash mixing.
@@ -27,6 +29,11 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
+def use_short_batches(spark: SparkSession) -> None:
+    """From now on the session sends few texts at a time to Python, which bounds the memory of both sides."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def few_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in short batches."""
     for batch in batches:

@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.llm.text import use_short_batches
 from loanbook.session import new_work_dir
 
 TRAINING_ROWS = 20_000
@@ -147,6 +148,7 @@ def fit(spark: SparkSession, documents: DataFrame, labels: DataFrame, training_r
     Exact copies of a text count once. What reaches the driver is bounded by
     `training_rows`. Without both labels the model finds nothing toxic.
     """
+    use_short_batches(spark)
     folder = new_work_dir(spark, "toxicity-sample")
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)

@@ -8,6 +8,7 @@ import tracemalloc
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -167,6 +168,19 @@ def test_hashing_words_holds_little_memory():
         tracemalloc.stop()
 
 
+def test_long_texts_reach_python_in_short_batches(spark):
+    session = spark.newSession()  # with settings of its own
+    texts = session.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 1000).alias("text"))
+    decontamination.with_leaks(session, texts, session.createDataFrame([(1, "three other words")], "item_id long, text string"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    found = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 15_000_000 and max(found) < 5_000_000
+
+
 def test_quality_statistics_and_recurring_lines(spark):
     footer = "all rights of this page are reserved by the owner " * 6
     rows = [(i, f"{prose(i, 60)}\n{footer}", "a") for i in range(6)] + [(9, f"{prose(9, 20)}\n{footer}", "a")]
