@@ -8,7 +8,8 @@ r >= a, a cut after the first word gives 1000 * a * n / (l * r) <= 1000 * n / l,
 the count of its first word bounds the score of whatever a prefix may grow into.
 Once a language has enough surviving phrases, prefixes whose bound is below the
 lowest of these are dropped; each longer length raises that limit. Ties with the
-lowest one are kept.
+lowest one are kept. Only phrases that may be among the best are looked up in the
+texts again, to see whether they occur outside one longer phrase.
 
 Two passes over the texts count their words and store them as arrays of frequent
 words; all further passes read these arrays. Tasks add up counts before they are
@@ -44,6 +45,9 @@ TRANSLATION = bytes(0xFF if chr(b) in MARKS else 0x20 if b == 0x09 else b for b
 HELD_WORDS = 800_000
 HELD_DISTINCT_WORDS = 150_000
 ID_BYTES = 8
+#: Phrases looked up in the texts at first, as a multiple of those wanted, and how much each further portion grows.
+FIRST_PORTION = 2
+PORTION_GROWTH = 4
 RESULT = "lang string, rank long, phrase string, a long, l long, r long, n long, score long"
 
 
@@ -219,6 +223,33 @@ def weakest_cut(found: DataFrame, counts: DataFrame, width: int) -> DataFrame:
     return ends.groupBy("lang", "total", "phrase", "a").agg(best).select("lang", "total", "phrase", "a", "best.l", "best.r", "best.score")
 
 
+def reaching(scored: DataFrame, limits: DataFrame | None) -> DataFrame:
+    """Phrases whose score is not below the limit of their language, if it has one."""
+    if limits is None:
+        return scored
+    close = scored.join(limits.select("lang", "limit"), "lang", "left")
+    return close.where("limit IS NULL OR score >= limit").select(scored.columns)
+
+
+def best_free(spark: SparkSession, corpus: DataFrame, scored: DataFrame, width: int, top: int) -> DataFrame:
+    """Each language's `top` phrases by score, with all ties of the last, that occur outside one longer phrase.
+
+    Those not yet known to be `free` have `width` words. They are looked up in the texts from
+    the best one on, in growing portions, until no other can come in.
+    """
+    place = F.rank().over(Window.partitionBy("lang").orderBy(F.desc("score")))
+    reach = FIRST_PORTION * top
+    while True:
+        scored = stored(spark, scored.withColumn("place", place), "best-phrases")
+        if scored.where(F.col("place") <= top).where("NOT free").isEmpty():
+            return scored.where(F.col("place") <= top).drop("place")
+        wanted = scored.where(F.col("place") <= reach).where("NOT free").select("phrase")
+        seen = observe(spark, corpus, wanted, [width]).select("phrase", "enclosed")
+        looked = scored.drop("place").join(seen, "phrase", "left").where("enclosed IS NULL OR NOT enclosed")
+        scored = looked.withColumn("free", F.col("free") | F.col("enclosed").isNotNull()).drop("enclosed")
+        reach *= PORTION_GROWTH
+
+
 def collocations(
     spark: SparkSession, documents: DataFrame, top: int = TOP, least_count: int = LEAST_COUNT, longest: int = LONGEST
 ) -> DataFrame:
@@ -237,33 +268,30 @@ def collocations(
     corpus = stored(spark, encode(texts, frequent), "frequent-text")
 
     first = words.select(F.col("phrase").alias("first"), "lang", "total", F.col("n").alias("often"))
-    counts, scored, tables, pairs = words.select("phrase", "n"), None, [], None
+    counts, scored, limits, tables, pairs = words.select("phrase", "n"), None, None, [], None
     for width in range(2, longest + 1):
         some = count_phrases(corpus, width, tables).where(f"n >= {least_count}")
         found = stored(spark, some.withColumnRenamed("n", "a"), "phrases")
         if found.isEmpty():
             break
+        counts = counts.union(found)
+        known = found.withColumn("first", part("phrase", 0, 1)).join(first, "first")
+        own = weakest_cut(known, counts, width)
         # words and pairs are all counted; longer ends may belong to prefixes that were not grown
-        at = [0] * (width < longest) + list(range(1, width - 2))
-        if at:
-            ends = found.select(F.explode(F.array(*[part("phrase", i, width - i) for i in at])).alias("phrase")).distinct()
+        at = range(1, width - 2)
+        if at:  # cuts with such an end can only lower a score
+            likely = stored(spark, reaching(own, limits), "likely-phrases")
+            ends = likely.select(F.explode(F.array(*[part("phrase", i, width - i) for i in at])).alias("phrase")).distinct()
             wanted = ends.join(counts, "phrase", "left_anti")
             seen = stored(spark, observe(spark, corpus, wanted, [width - i for i in at]), "observed")
             counts = counts.union(seen.select("phrase", "n"))
+            own = weakest_cut(likely.select("lang", "total", "phrase", "a"), counts, width)
 
-        known = found.withColumn("first", part("phrase", 0, 1)).join(first, "first")
-        own = weakest_cut(known, counts, width)
-        if width < longest:
-            own = own.join(seen.where("enclosed").select("phrase"), "phrase", "left_anti").select(own.columns)
-        own = stored(spark, own, "scored")
-        scored = own if scored is None else scored.union(own)
-
-        best = Window.partitionBy("lang").orderBy(F.desc("score"), "phrase")
-        last = scored.withColumn("place", F.row_number().over(best)).where(F.col("place") <= top)
-        limits = last.where(F.col("place") == top).select("lang", F.col("score").alias("limit"))
-        scored = stored(spark, scored.join(limits, "lang", "left").where("limit IS NULL OR score >= limit").drop("limit"), "best-phrases")
+        own = reaching(own, limits).withColumn("free", F.lit(width == longest))
+        scored = best_free(spark, corpus, own if scored is None else scored.unionByName(own), width, top)
+        limits = scored.groupBy("lang").agg(F.min("score").alias("limit"), F.count("*").alias("n")).where(F.col("n") >= top)
         if width < longest:
-            hopeful = known.join(limits, "lang", "left").where("limit IS NULL OR (1000BD * total) div often >= limit")
+            hopeful = reaching(known.withColumn("score", F.expr("(1000BD * total) div often")), limits)
             # a phrase grows from a hopeful prefix, and its last two words must be frequent too
             pairs = pairs or spark.sparkContext.broadcast(phrase_table(found))
             tables = [(width, spark.sparkContext.broadcast(phrase_table(hopeful)), 0), (2, pairs, width - 1)]

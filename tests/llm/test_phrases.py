@@ -61,6 +61,21 @@ def test_phrases_equal_a_full_count(spark, rows, top, longest):
     assert sorted(tuple(r) for r in found.collect()) == expected(rows, top, 12, longest)
 
 
+def test_only_the_best_phrases_are_looked_up_again(spark, monkeypatch):
+    """Of 400 pairs that always stand alone, the rarest have the best scores."""
+    looked, observe = [], phrases.observe
+
+    def counted(spark, corpus, wanted, widths):
+        looked.append(wanted.count())
+        return observe(spark, corpus, wanted, widths)
+
+    monkeypatch.setattr(phrases, "observe", counted)
+    rows = [("en", f"a{i} b{i}. " * (3 + i % 50)) for i in range(400)]
+    found = phrases.collocations(spark, spark.createDataFrame(rows, "lang string, text string"), top=5, least_count=3)
+    assert sorted(tuple(r) for r in found.collect()) == expected(rows, 5, 3)
+    assert 0 < sum(looked) < 100
+
+
 def test_no_documents_and_no_frequent_phrase(spark):
     documents = spark.createDataFrame([("en", "a b"), (None, None)], "lang string, text string")
     assert phrases.collocations(spark, documents).count() == 0
